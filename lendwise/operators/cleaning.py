@@ -168,13 +168,17 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
+def upper_bounds_condition(limits: Mapping[str, float] = domain.UPPER_LIMITS) -> Column:
+    """True when every limited column is at or below its inclusive limit (NULL when one is NULL)."""
+    cond = F.lit(True)
+    for c, limit in limits.items():
+        cond = cond & (F.col(c) <= F.lit(limit))
+    return cond
+
+
 def filter_upper_bounds(df: DataFrame, limits: Mapping[str, float] = domain.UPPER_LIMITS) -> DataFrame:
     """Keep rows at or below every inclusive upper limit; a NULL in a limited column removes the row."""
-    cond = None
-    for c, limit in limits.items():
-        term = F.col(c) <= F.lit(limit)
-        cond = term if cond is None else cond & term
-    return df.filter(cond) if cond is not None else df
+    return df.filter(upper_bounds_condition(limits))
 
 
 def columns_of_type(df: DataFrame, types: Iterable[type]) -> list[str]:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendwise import domain, session
 from lendwise.functions import hashing, parsing
-from lendwise.operators import cleaning
+from lendwise.operators import cleaning, features, profiling
 from lendwise.plans import prepare
 from lendwise.sources import tables
 
@@ -163,7 +164,7 @@ def split_history_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cleaning_stage_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Run the prepare job; returns the row counts it observed at each stage."""
+    """Run the prepare job; returns the row counts of each stage from the same run."""
     out = _prepare(spark, base)
     return tables.read_parquet(spark, out.stage_counts)
 
@@ -254,3 +255,65 @@ def sample_loans_fixed_size(spark: SparkSession, base: str) -> DataFrame:
         parsing.lenient_double("loan_amnt").alias("loan_amnt"),
         domain.LABEL)
     return sample_rows(df, domain.SAMPLE_SIZE, domain.SEED, ["id", "extracted_at"])
+
+
+# --- exploration of the cleaned loans -----------------------------------------------------------
+
+def _correlation_inputs(cleaned: DataFrame) -> list[str]:
+    return profiling.numeric_columns(cleaned, exclude=[domain.LABEL, "id"])
+
+
+def correlations_with_label(cleaned: DataFrame) -> DataFrame:
+    return profiling.target_correlations(cleaned, domain.LABEL, _correlation_inputs(cleaned))
+
+
+def target_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson r of every numeric column of the cleaned loans with the label, over all rows."""
+    return correlations_with_label(cleaned_loans(spark, base))
+
+
+def shortlist(corrs: DataFrame, k: int = domain.TOP_NUMERIC_K,
+              exclude=domain.TOP_NUMERIC_EXCLUDED) -> DataFrame:
+    """Top ``k`` by absolute r, then near-duplicates removed (so fewer than ``k`` may remain)."""
+    top = features.top_by_abs(corrs.select("feature", "correlation"), k)
+    return top.filter(~F.col("feature").isin(*exclude))
+
+
+def top_correlated_features(spark: SparkSession, base: str) -> DataFrame:
+    """Shortlist of the numeric features most correlated with the label."""
+    return shortlist(target_correlations(spark, base)).select("feature", "correlation", "position")
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Pairwise r among the shortlisted features, on rows complete in all of them.
+
+    The shortlist is one row per feature, so collecting its names is bounded
+    by the column count.
+    """
+    cleaned = cleaned_loans(spark, base)
+    names = [r["feature"] for r in shortlist(correlations_with_label(cleaned)).orderBy("position").collect()]
+    return profiling.correlation_matrix(cleaned, names)
+
+
+CORRELATION_REPORT_SCHEMA = T.StructType([
+    T.StructField("feature", T.StringType()),
+    T.StructField("correlation", T.DoubleType()),
+])
+
+
+def correlation_report_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the label-correlation report as headed CSV and read it back with a declared schema."""
+    path = session.work_path(spark, "correlation_report")
+    report = target_correlations(spark, base).select("feature", "correlation")
+    tables.write_csv(report.coalesce(1), path)
+    return tables.read_csv(spark, path, CORRELATION_REPORT_SCHEMA)
+
+
+def find_binary_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Text columns of the cleaned loans that take exactly two values (NULL counts as one)."""
+    return features.binary_columns(cleaned_loans(spark, base))
+
+
+def find_multi_category_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Non-numeric cleaned-loan columns with more than two values, target-encoding candidates."""
+    return features.multi_category_columns(cleaned_loans(spark, base))

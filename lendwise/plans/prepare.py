@@ -11,17 +11,16 @@ Stages, in the order that changes the result:
 7. remove incomplete rows, then rows above the outlier limits;
 8. project the 20 served columns plus the key, parsing the issue month.
 
-The only action before the final writes is the sparse-column measurement,
-whose one result row is sized by the column count.  Row counts per stage are
-collected with ``observe`` during the same writes that publish the tables, so
-auditing costs no extra pass over the data.
+The only action before the writes is the sparse-column measurement, whose
+one result row is sized by the column count.  The complete rows are written
+once; every published table and stage count is derived from that write.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import domain, schemas
@@ -83,7 +82,6 @@ class CleanedLoans:
     complete: DataFrame
     cleaned: DataFrame
     rule: SparseRule
-    observations: dict[str, Observation] = field(default_factory=dict)
 
     @property
     def curated(self) -> DataFrame:
@@ -114,27 +112,16 @@ def impute_region_fills(df: DataFrame) -> DataFrame:
     return cleaning.fill_from_groups(df, stats, "region", median_of=median_of, mode_of=mode_of, bounded_groups=True)
 
 
-def clean_loans(raw: DataFrame, rule: SparseRule | None = None, observe: bool = False) -> CleanedLoans:
+def clean_loans(raw: DataFrame, rule: SparseRule | None = None) -> CleanedLoans:
     """Build the cleaning stages lazily; fits the sparse rule first unless one is given."""
     if rule is None:
         rule = fit_sparse_rule(raw)
     status_filtered = cleaning.exclude_open_statuses(raw)
     conformed = derive_model_columns(status_filtered, rule)
     imputed = impute_region_fills(conformed)
-    observations: dict[str, Observation] = {}
     complete = cleaning.drop_incomplete(imputed)
-    if observe:
-        observations["complete"] = Observation("complete")
-        complete = complete.observe(observations["complete"], F.count(F.lit(1)).alias("rows"))
     cleaned = cleaning.filter_upper_bounds(complete)
-    if observe:
-        observations["curated"] = Observation("curated")
-        cleaned = cleaned.observe(
-            observations["curated"],
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(domain.LABEL) == 0).alias("bad"),
-        )
-    return CleanedLoans(status_filtered, conformed, imputed, complete, cleaned, rule, observations)
+    return CleanedLoans(status_filtered, conformed, imputed, complete, cleaned, rule)
 
 
 def curate_projection(cleaned: DataFrame) -> DataFrame:
@@ -158,6 +145,7 @@ def split_by_date(curated: DataFrame, column: str = "issue_d",
 
 @dataclass
 class PrepareOutputs:
+    complete: str
     curated: str
     history: str
     holdout: str
@@ -168,49 +156,56 @@ class PrepareOutputs:
 
 
 STAGES = ("raw", "status_filtered", "complete", "curated", "curated_bad", "history", "holdout")
-
-
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+WITHIN_LIMITS = "within_limits"
 
 
 def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRule | None = None) -> PrepareOutputs:
     """Run the prepare job and publish its tables under ``out_dir``.
 
-    Writes ``curated``, ``history``, ``holdout``, ``stage_counts``,
-    ``sparse_rule`` (the fitted kept-column list) and ``cast_failures``.
+    The complete rows (after fills and row removal, before the outlier
+    limits) are written once, with a ``within_limits`` flag.  That write cuts
+    the lineage: the curated, history and holdout tables and every stage
+    count are then read from it with column-pruned scans instead of
+    recomputing the cleaning.  Writes ``complete``, ``curated``, ``history``,
+    ``holdout``, ``stage_counts``, ``sparse_rule`` (the fitted kept-column
+    list) and ``cast_failures``.
     """
     raw = tables.read_parquet(spark, raw_path, schemas.LOAN_HISTORY)
     if rule is None:
         rule = fit_sparse_rule(raw)
-    cl = clean_loans(raw, rule, observe=True)
+    cl = clean_loans(raw, rule)
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
-             ("curated", "history", "holdout", "stage_counts", "sparse_rule", "cast_failures")}
+             ("complete", "curated", "history", "holdout", "stage_counts", "sparse_rule", "cast_failures")}
 
     tables.write_parquet(rule.to_frame(spark).coalesce(1), paths["sparse_rule"], mode="overwrite")
-    tables.write_parquet(cl.curated, paths["curated"], mode="overwrite")
+    limits = cleaning.upper_bounds_condition()
+    tables.write_parquet(cl.complete.withColumn(WITHIN_LIMITS, F.coalesce(limits, F.lit(False))),
+                         paths["complete"], mode="overwrite")
+
+    complete = tables.read_parquet(spark, paths["complete"])
+    cleaned = complete.filter(F.col(WITHIN_LIMITS)).drop(WITHIN_LIMITS)
+    tables.write_parquet(curate_projection(cleaned), paths["curated"], mode="overwrite")
 
     curated = tables.read_parquet(spark, paths["curated"])
     history, holdout = split_by_date(curated)
-    history, obs_h = _observed(history, "history")
-    holdout, obs_o = _observed(holdout, "holdout")
     tables.write_parquet(history, paths["history"], mode="overwrite")
     tables.write_parquet(holdout, paths["holdout"], mode="overwrite")
 
-    curated_metrics = cl.observations["curated"].get
-    counts = {
-        "raw": rule.raw_rows,
-        "status_filtered": rule.filtered_rows,
-        "complete": cl.observations["complete"].get["rows"],
-        "curated": curated_metrics["rows"],
-        "curated_bad": curated_metrics["bad"],
-        "history": obs_h.get["rows"],
-        "holdout": obs_o.get["rows"],
-    }
-    stage_rows = [(s, int(counts[s])) for s in STAGES]
+    flag = F.col(WITHIN_LIMITS)
+    c = complete.agg(F.count(F.lit(1)).alias("complete"), F.count_if(flag).alias("curated"),
+                     F.count_if(flag & (F.col(domain.LABEL) == 0)).alias("curated_bad")).collect()[0]
+    cut = F.lit(domain.HISTORY_CUTOFF).cast("date")
+    s = curated.agg(F.count_if(F.col("issue_d") <= cut).alias("history"),
+                    F.count_if(F.col("issue_d") > cut).alias("holdout")).collect()[0]
+    counts = {"raw": rule.raw_rows, "status_filtered": rule.filtered_rows, **c.asDict(), **s.asDict()}
+    stage_rows = [(st, int(counts[st])) for st in STAGES]
     tables.write_parquet(spark.createDataFrame(stage_rows, "stage string, row_count long").coalesce(1),
                          paths["stage_counts"], mode="overwrite")
     tables.write_parquet(cleaning.cast_failures(raw), paths["cast_failures"], mode="overwrite")
     return PrepareOutputs(counts=counts, **paths)
+
+
+def cleaned_table(spark: SparkSession, out: PrepareOutputs) -> DataFrame:
+    """The published cleaned loans (complete and within the limits), with every column they carry."""
+    return tables.read_parquet(spark, out.complete).filter(F.col(WITHIN_LIMITS)).drop(WITHIN_LIMITS)
