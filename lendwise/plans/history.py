@@ -317,3 +317,54 @@ def find_binary_columns(spark: SparkSession, base: str) -> DataFrame:
 def find_multi_category_columns(spark: SparkSession, base: str) -> DataFrame:
     """Non-numeric cleaned-loan columns with more than two values, target-encoding candidates."""
     return features.multi_category_columns(cleaned_loans(spark, base))
+
+
+# --- reference SQL (DuckDB dialect) over the raw table, for tests -------------------------------
+
+_REGION_CASE = """CASE
+      WHEN addr_state IN ('CA','OR','UT','WA','CO','NV','AK','MT','HI','WY','ID') THEN 'west'
+      WHEN addr_state IN ('AZ','TX','NM','OK') THEN 'south west'
+      WHEN addr_state IN ('GA','NC','VA','FL','KY','SC','LA','AL','WV','DC','AR','DE','MS','TN') THEN 'south east'
+      WHEN addr_state IN ('IL','MO','MN','OH','WI','KS','MI','SD','IA','NE','IN','ND') THEN 'mid west'
+      WHEN addr_state IN ('CT','NY','PA','NJ','RI','MA','MD','VT','NH','ME') THEN 'north east'
+    END"""
+
+_FINISHED_LABELLED = """SELECT *,
+    CASE WHEN loan_status IN ('Charged Off', 'Default', 'Does not meet the credit policy. Status:Charged Off',
+                              'In Grace Period', 'Late (16-30 days)', 'Late (31-120 days)') THEN 0 ELSE 1 END
+      AS loan_describe_int
+  FROM loan_history
+  WHERE loan_status IS NOT NULL AND loan_status NOT IN ('Current', 'Oct-2015')"""
+
+LOAN_STATUS_COUNTS_SQL = "SELECT loan_status, count(*) AS n_rows FROM loan_history GROUP BY loan_status"
+
+BAD_RATE_BY_REGION_SQL = f"""
+SELECT region, count(*) AS n_loans, count(*) FILTER (WHERE loan_describe_int = 0) AS n_bad,
+       (count(*) FILTER (WHERE loan_describe_int = 0)) / count(*) AS bad_rate
+FROM (SELECT {_REGION_CASE} AS region, loan_describe_int FROM ({_FINISHED_LABELLED}))
+GROUP BY region
+"""
+
+BAD_RATE_BY_ISSUE_YEAR_SQL = f"""
+SELECT issue_year, count(*) AS n_loans, count(*) FILTER (WHERE loan_describe_int = 0) AS n_bad,
+       (count(*) FILTER (WHERE loan_describe_int = 0)) / count(*) AS bad_rate
+FROM (SELECT CASE WHEN regexp_full_match(issue_d, '[A-Za-z]{{3}}-[0-9]{{4}}')
+                  THEN CAST(year(try_strptime(issue_d, '%b-%Y')) AS INTEGER) END AS issue_year,
+             loan_describe_int
+      FROM ({_FINISHED_LABELLED}))
+GROUP BY issue_year
+"""
+
+RANKED_STATUS_COUNTS_SQL = f"""
+SELECT loan_status, n_rows,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, loan_status ASC) AS INTEGER) AS rank
+FROM (SELECT loan_status, count(*) AS n_rows FROM ({_FINISHED_LABELLED}) GROUP BY loan_status)
+"""
+
+LABEL_BALANCE_SQL = f"""
+SELECT loan_describe, n_rows, n_rows / sum(n_rows) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, loan_describe ASC) AS INTEGER) AS rank
+FROM (SELECT CASE WHEN loan_describe_int = 0 THEN 'bad loan' ELSE 'good loan' END AS loan_describe,
+             count(*) AS n_rows
+      FROM ({_FINISHED_LABELLED}) GROUP BY 1)
+"""

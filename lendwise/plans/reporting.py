@@ -76,3 +76,36 @@ def roc_auc_of_prediction_log(spark: SparkSession, base: str) -> DataFrame:
     """ROC AUC of the logged classes against known outcomes, retries counted each time."""
     report = predictions.scored_loan_report(_log(spark, base), _loans(spark, base))
     return predictions.exact_auc(spark, report, "prediction")
+
+
+# --- reference SQL (DuckDB dialect) over the log and served tables, for tests -------------------
+
+_REPORT_WITHOUT_RETRIES = """
+SELECT s.*, p.prediction
+FROM served_loans s
+JOIN (SELECT DISTINCT loan_data_id, CASE prediction WHEN '1.0' THEN 1 WHEN '0.0' THEN 0 END AS prediction,
+             created_at
+      FROM score_log
+      WHERE prediction IN ('1.0', '0.0') AND NOT isnan(loan_data_id) AND loan_data_id = floor(loan_data_id)) p
+  ON s.id = CAST(p.loan_data_id AS BIGINT)
+"""
+
+
+def _kpi_sql(by: str) -> str:
+    return f"""
+SELECT {by}, count(*) AS n_predictions, count(*) FILTER (WHERE prediction = 1) AS n_approved,
+       (count(*) FILTER (WHERE prediction = 1)) / count(*) AS approval_rate,
+       sum(loan_amnt) AS total_loan_amnt, avg(loan_amnt) AS avg_loan_amnt
+FROM ({_REPORT_WITHOUT_RETRIES}) GROUP BY {by}
+"""
+
+
+SCORING_KPIS_BY_REGION_SQL = _kpi_sql("region")
+SCORING_KPIS_BY_PURPOSE_SQL = _kpi_sql("purpose")
+SCORING_KPIS_BY_TERM_SQL = _kpi_sql("term")
+
+PREDICTION_CONFUSION_MATRIX_SQL = f"""
+SELECT loan_describe_int, prediction, count(*) AS n_rows
+FROM ({_REPORT_WITHOUT_RETRIES}) WHERE loan_describe_int IS NOT NULL
+GROUP BY loan_describe_int, prediction
+"""

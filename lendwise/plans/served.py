@@ -144,3 +144,43 @@ def p_good_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> D
     values = scored.agg(F.percentile_approx("p_good", qs, accuracy).alias("v"))
     return values.select(F.posexplode("v").alias("i", "value")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "value")
+
+
+# --- reference SQL (DuckDB dialect) over the served tables, for tests ---------------------------
+
+BAD_RATE_BY_TERM_AND_PURPOSE_SQL = """
+SELECT term, purpose, count(*) AS n_loans, count(*) FILTER (WHERE loan_describe_int = 0) AS n_bad,
+       (count(*) FILTER (WHERE loan_describe_int = 0)) / count(*) AS bad_rate
+FROM served_loans WHERE loan_describe_int IS NOT NULL
+GROUP BY term, purpose
+"""
+
+_DOUBLES = ("int_rate", "fico_range_low", "dti", "loan_amnt", "avg_cur_bal", "bc_open_to_buy")
+
+DROP_INCOMPLETE_LOANS_SQL = "SELECT * FROM served_loans WHERE " + " AND ".join(
+    [f"{c} IS NOT NULL" for c in domain.CURATED_COLUMNS] + [f"NOT isnan({c})" for c in _DOUBLES])
+
+_SCORABLE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in domain.NUMERIC_FEATURES)
+
+_MARGIN = ("(SELECT weight FROM model_weights WHERE feature = 'intercept') + "
+           + " + ".join(f"(SELECT weight FROM model_weights WHERE feature = '{c}') * CAST({c} AS DOUBLE)"
+                        for c in domain.NUMERIC_FEATURES)
+           + " + coalesce((SELECT weight FROM model_weights WHERE feature = 'term=' || s.term), 0.0)")
+
+SCORE_WITH_FIXED_WEIGHTS_SQL = f"""
+SELECT id, p_good, CASE WHEN p_good > 0.5 THEN 1 ELSE 0 END AS prediction
+FROM (SELECT id, 1.0 / (1.0 + exp(-({_MARGIN}))) AS p_good FROM served_loans s WHERE {_SCORABLE})
+"""
+
+FIXED_WEIGHT_AUC_SQL = f"""
+WITH scored AS (
+  SELECT loan_describe_int AS y, 1.0 / (1.0 + exp(-({_MARGIN}))) AS p
+  FROM served_loans s WHERE {_SCORABLE} AND loan_describe_int IS NOT NULL),
+per AS (SELECT p, count(*) FILTER (WHERE y = 1) AS g, count(*) FILTER (WHERE y = 0) AS b FROM scored GROUP BY p),
+cum AS (SELECT p, g, b, coalesce(sum(b) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS below FROM per)
+SELECT sum(g) AS n_good, sum(b) AS n_bad,
+       CASE WHEN sum(g) = 0 OR sum(b) = 0 THEN NULL
+            ELSE sum(g * (below + 0.5 * b)) / (sum(g) * sum(b)) END AS auc
+FROM cum
+"""
