@@ -18,6 +18,14 @@ from lendwise import domain
 # special words NaN / Infinity are not numbers here.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The only characters a plain decimal number can hold.  Spark's double cast
+# accepts exactly the plain decimal numbers among strings made of these
+# characters; every other form it accepts (NaN, Infinity, hex, a 'd' or 'f'
+# suffix, inner whitespace) contains some other character.  Checking the
+# alphabet with ``translate`` and letting the cast check the structure gives
+# the same result as matching DECIMAL_NUMBER, at a fraction of a regex's cost.
+NUMBER_CHARS = "0123456789.+-eE"
+
 # Month text such as 'Dec-2015': three letters, a hyphen and a four-digit year.
 MONTH_TEXT = r"^[A-Za-z]{3}-[0-9]{4}$"
 
@@ -29,7 +37,8 @@ def _col(c: str | Column) -> Column:
 def lenient_double(c: str | Column) -> Column:
     """Read text as a decimal number after trimming spaces; anything else is NULL."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    plain = F.length(F.translate(text, NUMBER_CHARS, "")) == 0
+    return F.when(plain, text.try_cast("double"))
 
 
 def lenient_int(c: str | Column) -> Column:

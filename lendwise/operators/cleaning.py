@@ -190,15 +190,22 @@ def columns_of_type(df: DataFrame, types: Iterable[type]) -> list[str]:
 NUMERIC_TYPES = (T.IntegerType, T.DoubleType)
 
 
+def conversion_specs(columns: Iterable[str], doubles: Iterable[str] = domain.DOUBLE_COLUMNS,
+                     ints: Iterable[str] = domain.INT_COLUMNS) -> list[tuple[str, Column]]:
+    """(column, lenient conversion) for every convertible column present, doubles first."""
+    present = set(columns)
+    specs = [(c, parsing.lenient_double(c)) for c in doubles if c in present]
+    specs += [(c, parsing.lenient_int(c)) for c in ints if c in present]
+    return specs
+
+
 def cast_failures(raw: DataFrame, doubles: Iterable[str] = domain.DOUBLE_COLUMNS,
                   ints: Iterable[str] = domain.INT_COLUMNS) -> DataFrame:
     """Per converted column: present raw values, and those the lenient conversion turns to NULL.
 
     One aggregation over the raw rows; the result has one row per column.
     """
-    present = set(raw.columns)
-    specs = [(c, parsing.lenient_double(c)) for c in doubles if c in present]
-    specs += [(c, parsing.lenient_int(c)) for c in ints if c in present]
+    specs = conversion_specs(raw.columns, doubles, ints)
     aggs = []
     for c, conv in specs:
         aggs.append(F.count(F.col(c)).alias(f"{c}__present"))

@@ -37,6 +37,8 @@ class SparseRule:
     threshold: float = domain.SPARSE_THRESHOLD
     raw_rows: int | None = None
     filtered_rows: int | None = None
+    # (column, present raw values, values the lenient conversion rejects), over all raw rows.
+    cast_failures: list[tuple[str, int, int]] | None = None
 
     @property
     def dropped(self) -> list[str]:
@@ -56,20 +58,30 @@ class SparseRule:
         return cls({r["column_name"]: r["null_fraction"] for r in df.collect()}, threshold)
 
 
-def fit_sparse_rule(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD) -> SparseRule:
+def fit_sparse_rule(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD,
+                    with_cast_failures: bool = False) -> SparseRule:
     """One aggregation over the raw rows: raw count, status-filtered count and NULL shares.
 
     NULL shares are measured over the status-filtered rows only, so the rule
-    sees exactly the rows the later stages see.
+    sees exactly the rows the later stages see.  With ``with_cast_failures``
+    the same pass also counts, per converted column, the present raw values
+    and those the lenient conversion rejects, so the validation report costs
+    no extra scan.
     """
     status = F.col("loan_status")
     finished = status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
     cols = raw.columns
     aggs = [F.count(F.lit(1)).alias("__raw"), F.count_if(finished).alias("__filtered")]
-    aggs += [F.avg(F.when(finished, F.col(cleaning._quoted(c)).isNull().cast("double"))).alias(c) for c in cols]
+    aggs += [F.count_if(finished & F.col(cleaning._quoted(c)).isNull()).alias(c) for c in cols]
+    specs = cleaning.conversion_specs(raw.columns) if with_cast_failures else []
+    for c, conv in specs:
+        aggs.append(F.count(F.col(c)).alias(f"__present_{c}"))
+        aggs.append(F.count_if(F.col(c).isNotNull() & conv.isNull()).alias(f"__failed_{c}"))
     row = raw.agg(*aggs).collect()[0].asDict()
     raw_rows, filtered = row.pop("__raw"), row.pop("__filtered")
-    return SparseRule(row, threshold, raw_rows, filtered)
+    failures = [(c, row.pop(f"__present_{c}"), row.pop(f"__failed_{c}")) for c, _ in specs] or None
+    fractions = {c: (n / filtered if filtered else None) for c, n in row.items()}
+    return SparseRule(fractions, threshold, raw_rows, filtered, failures)
 
 
 @dataclass
@@ -116,7 +128,7 @@ def clean_loans(raw: DataFrame, rule: SparseRule | None = None) -> CleanedLoans:
     """Build the cleaning stages lazily; fits the sparse rule first unless one is given."""
     if rule is None:
         rule = fit_sparse_rule(raw)
-    status_filtered = cleaning.exclude_open_statuses(raw)
+    status_filtered = cleaning.exclude_open_statuses(tables.spread(raw))
     conformed = derive_model_columns(status_filtered, rule)
     imputed = impute_region_fills(conformed)
     complete = cleaning.drop_incomplete(imputed)
@@ -172,7 +184,7 @@ def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRu
     """
     raw = tables.read_parquet(spark, raw_path, schemas.LOAN_HISTORY)
     if rule is None:
-        rule = fit_sparse_rule(raw)
+        rule = fit_sparse_rule(raw, with_cast_failures=True)
     cl = clean_loans(raw, rule)
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
@@ -202,7 +214,11 @@ def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRu
     stage_rows = [(st, int(counts[st])) for st in STAGES]
     tables.write_parquet(spark.createDataFrame(stage_rows, "stage string, row_count long").coalesce(1),
                          paths["stage_counts"], mode="overwrite")
-    tables.write_parquet(cleaning.cast_failures(raw), paths["cast_failures"], mode="overwrite")
+    if rule.cast_failures is not None:
+        failures = spark.createDataFrame(rule.cast_failures, "column_name string, n_present long, n_failed long")
+    else:
+        failures = cleaning.cast_failures(raw)
+    tables.write_parquet(failures.coalesce(1), paths["cast_failures"], mode="overwrite")
     return PrepareOutputs(counts=counts, **paths)
 
 

@@ -29,6 +29,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(base, name), schemas.TABLES.get(name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has cores.
+
+    A large file written as a single row group is read by one task, and every
+    operator after the scan would inherit that one partition.  When the scan
+    already has at least one split per core (the normal case for a table of
+    many files on a cluster) the frame is returned unchanged, so no shuffle
+    is added at scale.  Use it before heavy per-row work (parsing, joins,
+    writes), not before an aggregation, which partial aggregation already
+    makes cheap on the scan's own tasks.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def loan_history(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "loan_history")
 
@@ -38,7 +55,7 @@ def served_loans(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loan_requests(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "loan_requests")
+    return spread(read_table(spark, base, "loan_requests"))
 
 
 def score_log(spark: SparkSession, base: str) -> DataFrame:
