@@ -6,15 +6,16 @@ The stream reads the request feed (Kafka or files) and hands every
 micro-batch to :meth:`RequestScoringJob.process_batch`:
 
 1. decode the batch; undecodable messages go to the ``quarantine`` table;
-2. append the usable requests to the ``requests`` log, partitioned by hour
+2. append the usable requests to the ``requests`` log, partitioned by day
    and batch, overwriting that batch's partitions (a replayed batch writes the
    same files again, never a second copy);
 3. for the hours the batch touched, recompute from the log, per run, the
    distinct requested ids and their request counts, look them up in the
    serving table, route unscorable loans to ``rejects``, score the rest with
-   the deployed coefficients and overwrite those hours of ``predictions``;
-4. rebuild the same hours of the scored-loan ``report``, which also feeds the
-   live approvals per region.
+   the deployed coefficients and overwrite those hours of the scored-loan
+   ``report``: one row per (run, loan) with the loan's columns, its
+   probability, class and request count.  The prediction table and the live
+   approvals per region are read from it.
 
 Outputs are partitioned by the hour of the run: a five-minute batch touches
 one or two hours, and a table gets 24 partitions a day rather than 288.
@@ -42,15 +43,7 @@ from lendwise.sources import tables
 
 RUN_ID = "run_id"
 RUN_HOUR = "run_hour"
-
-PREDICTIONS_SCHEMA = T.StructType([
-    T.StructField("loan_data_id", T.LongType()),
-    T.StructField("p_good", T.DoubleType()),
-    T.StructField("prediction", T.IntegerType()),
-    T.StructField("n_requests", T.LongType()),
-    T.StructField(RUN_ID, T.LongType()),
-    T.StructField(RUN_HOUR, T.LongType()),
-])
+RUN_DAY = "run_day"
 
 REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -58,6 +51,7 @@ REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField(RUN_ID, T.LongType()),
     T.StructField(RUN_HOUR, T.LongType()),
+    T.StructField(RUN_DAY, T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -75,6 +69,11 @@ def hour_of(epoch_seconds: str = RUN_ID):
     return (F.floor(F.col(epoch_seconds) / 3600) * 3600).cast("long")
 
 
+def day_of(epoch_seconds: str = RUN_ID):
+    """Epoch second of the UTC day holding a run start: the partition value of the request log."""
+    return (F.floor(F.col(epoch_seconds) / 86400) * 86400).cast("long")
+
+
 def _by_hour(df: DataFrame) -> DataFrame:
     """One write task per hour, so each hour partition is one file."""
     return df.repartition(RUN_HOUR)
@@ -85,7 +84,7 @@ class ScoringPaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("requests", "quarantine", "predictions", "rejects", "report"):
+        if name in ("requests", "quarantine", "rejects", "report"):
             return f"{self.root.rstrip('/')}/{name}"
         raise AttributeError(name)
 
@@ -115,8 +114,11 @@ class RequestScoringJob:
                       .filter(F.col("id").isNotNull())
                       .select("msg_offset", "broker_ts", "id",
                               run_id("broker_ts", self.run_seconds).alias(RUN_ID), "batch_id")
-                      .withColumn(RUN_HOUR, hour_of(RUN_ID)))
-            tables.overwrite_partitions(_by_hour(usable), self.paths.requests, [RUN_HOUR, "batch_id"])
+                      .withColumns({RUN_HOUR: hour_of(RUN_ID), RUN_DAY: day_of(RUN_ID)}))
+            # The log is partitioned by day and sorted by hour inside each file, so a re-read of
+            # some hours prunes by partition and then by row-group statistics.
+            log_rows = usable.repartition(RUN_DAY).sortWithinPartitions(RUN_HOUR, RUN_ID)
+            tables.overwrite_partitions(log_rows, self.paths.requests, [RUN_DAY, "batch_id"])
 
             # The hours of one batch span its time range: one or two values in steady state.
             hours = [r[RUN_HOUR] for r in usable.select(RUN_HOUR).distinct().collect()]
@@ -131,30 +133,28 @@ class RequestScoringJob:
 
         The filter on the partition column prunes the log to those hours.
         """
+        days = sorted({h - h % 86400 for h in hours})
         log = (self.spark.read.schema(REQUEST_LOG_SCHEMA).parquet(self.paths.requests)
-               .filter(F.col(RUN_HOUR).isin(*hours)))
+               .filter(F.col(RUN_DAY).isin(*days) & F.col(RUN_HOUR).isin(*hours)))
         return log.groupBy(RUN_ID, RUN_HOUR, F.col("id").alias("loan_data_id")).agg(
             F.count(F.lit(1)).alias("n_requests"))
 
     def rescore_hours(self, hours: list[int]) -> None:
-        per_run = self.run_requests(hours)
+        # The per-run counts feed both the size check and the join: compute them once.
+        per_run = self.run_requests(hours).persist()
         n_pairs = per_run.count()
         side = F.broadcast(per_run) if n_pairs <= ID_BROADCAST_LIMIT else per_run
-        matched = self.loans.join(side, self.loans["id"] == side["loan_data_id"], "inner")
-
-        tables.overwrite_partitions(_by_hour(self._rejects(matched)), self.paths.rejects, [RUN_HOUR])
-
-        p = self.weights.probability()
-        scored = features.scorable(matched).select(
-            "loan_data_id", p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID,
-            RUN_HOUR)
-        tables.overwrite_partitions(_by_hour(scored), self.paths.predictions, [RUN_HOUR])
-
-        preds = self.predictions(hours)
-        report = (self.loans.join(preds.withColumnRenamed("loan_data_id", "id"), on="id", how="inner")
-                  .select(*self.loans.columns, "run_start", "p_good", "prediction", "n_requests", RUN_ID,
-                          RUN_HOUR))
-        tables.overwrite_partitions(_by_hour(report), self.paths.report, [RUN_HOUR])
+        matched = self.loans.join(side, self.loans["id"] == side["loan_data_id"], "inner").persist()
+        try:
+            tables.overwrite_partitions(_by_hour(self._rejects(matched)), self.paths.rejects, [RUN_HOUR])
+            p = self.weights.probability()
+            report = features.scorable(matched).select(
+                *self.loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
+                p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR)
+            tables.overwrite_partitions(_by_hour(report), self.paths.report, [RUN_HOUR])
+        finally:
+            matched.unpersist()
+            per_run.unpersist()
 
     def _rejects(self, matched: DataFrame) -> DataFrame:
         """Requested loans that cannot be scored, with the missing inputs in slot order."""
@@ -165,20 +165,30 @@ class RequestScoringJob:
                         RUN_ID, RUN_HOUR))
 
     # -- reading the outputs -----------------------------------------------------------------
+    def report(self) -> DataFrame:
+        """The scored-loan report: every prediction with its served loan's columns."""
+        return self.spark.read.schema(self.report_schema()).parquet(self.paths.report)
+
+    def report_schema(self) -> T.StructType:
+        return T.StructType(list(self.loans.schema.fields) + [
+            T.StructField("run_start", T.TimestampType()), T.StructField("p_good", T.DoubleType()),
+            T.StructField("prediction", T.IntegerType()), T.StructField("n_requests", T.LongType()),
+            T.StructField(RUN_ID, T.LongType()), T.StructField(RUN_HOUR, T.LongType())])
+
     def predictions(self, hours: list[int] | None = None) -> DataFrame:
-        """The prediction table: one row per (run_start, loan_data_id)."""
-        df = self.spark.read.schema(PREDICTIONS_SCHEMA).parquet(self.paths.predictions)
+        """The prediction table: one row per (run_start, loan_data_id), read from the report."""
+        df = self.report()
         if hours is not None:
             df = df.filter(F.col(RUN_HOUR).isin(*hours))
-        return df.select(F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "p_good",
-                         "prediction", "n_requests", RUN_ID, RUN_HOUR)
+        return df.select("run_start", F.col("id").alias("loan_data_id"), "p_good", "prediction", "n_requests",
+                         RUN_ID, RUN_HOUR)
 
     def final_predictions(self) -> DataFrame:
         return self.predictions().drop(RUN_ID, RUN_HOUR)
 
     def live_approval_by_region(self) -> DataFrame:
         """Running approvals per region over every run so far (a loan counts once per run)."""
-        report = self.spark.read.parquet(self.paths.report).select("region", "prediction")
+        report = self.report().select("region", "prediction")
         agg = report.groupBy("region").agg(F.count(F.lit(1)).alias("n_scored"),
                                            F.count_if(F.col("prediction") == 1).alias("n_approved"))
         return agg.select("region", "n_scored", "n_approved",
