@@ -99,8 +99,13 @@ def term_one_hot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_feature_model(loans: DataFrame):
+    """Term index fitted on every served loan (as the one-hot query fits it), then the assembler.
+
+    The assembler has no fitted state, so fitting never evaluates it and
+    unscorable rows may be present here.
+    """
     from pyspark.ml import Pipeline
-    return Pipeline(stages=features.feature_stages()).fit(features.scorable(loans))
+    return Pipeline(stages=features.feature_stages()).fit(loans)
 
 
 def assemble_feature_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,28 @@ def test_distinct_counts_count_null_once(spark):
     df = spark.createDataFrame([("a", "x"), ("b", None), ("a", None)], "s string, t string")
     got = {r.column_name: r.n_distinct for r in features.distinct_value_counts(df, ["s", "t"]).collect()}
     assert got == {"s": 2, "t": 2}
+
+
+def test_binary_encoding_skips_loans_with_a_null_flag(spark, data_dir):
+    from lendwise.plans import served
+    from lendwise.sources import tables
+    base = f"{data_dir}/odd"
+    loans = tables.served_loans(spark, base)
+    complete = loans.dropna(subset=list(domain.FLAG_COLUMNS))
+    codes = served.encode_binary_columns(spark, base)
+    assert codes.count() == 3 * complete.count()
+    assert codes.join(loans.filter(F.col("pymnt_plan").isNull()).select("id"), "id", "left_semi").count() == 0
+    for c in domain.FLAG_COLUMNS:
+        counts = {r[c]: r["count"] for r in loans.filter(F.col(c).isNotNull()).groupBy(c).count().collect()}
+        zero = min(counts, key=lambda v: (-counts[v], v))
+        got = {r.value: r.code for r in codes.filter(F.col("column_name") == c).select("value", "code").distinct().collect()}
+        assert got[zero] == 0.0
+
+
+def test_assembled_vectors_follow_the_one_hot(spark, data_dir):
+    from lendwise.plans import served
+    base = f"{data_dir}/odd"
+    onehot = {r.id: list(r.onehot) for r in served.term_one_hot(spark, base).collect()}
+    vectors = served.assemble_feature_vectors(spark, base).collect()
+    assert vectors and all(len(r.features) == 14 for r in vectors)
+    assert all(list(r.features[12:]) == onehot[r.id] for r in vectors)
