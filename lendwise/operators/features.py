@@ -213,6 +213,15 @@ def hash_split(df: DataFrame, weights: Sequence[float] = domain.SPLIT_WEIGHTS, s
     return df.withColumn("split", expr)
 
 
+def native_split(df: DataFrame, weights: Sequence[float] = domain.SPLIT_WEIGHTS, seed: int = domain.SEED,
+                 names: Sequence[str] = ("train", "test")) -> dict[str, DataFrame]:
+    """Spark's ``randomSplit``: seeded per partition, so it changes when the data is repartitioned.
+
+    Offered for parity with existing jobs; :func:`hash_split` is the reproducible default.
+    """
+    return dict(zip(names, df.randomSplit(list(weights), seed)))
+
+
 def hash_sample(df: DataFrame, fraction: float = domain.SAMPLE_FRACTION, seed: int = domain.SEED,
                 key: str = "id") -> DataFrame:
     """Keep each row independently with probability ``fraction``, decided by (seed, key)."""

@@ -290,7 +290,11 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     The shortlist is one row per feature, so collecting its names is bounded
     by the column count.
     """
-    cleaned = cleaned_loans(spark, base)
+    # Two passes read the cleaned loans (shortlist, then matrix): write them once and
+    # read the written table twice instead of repeating the cleaning.
+    path = session.work_path(spark, "cleaned_loans")
+    tables.write_parquet(cleaned_loans(spark, base), path)
+    cleaned = tables.read_parquet(spark, path)
     names = [r["feature"] for r in shortlist(correlations_with_label(cleaned)).orderBy("position").collect()]
     return profiling.correlation_matrix(cleaned, names)
 
