@@ -68,3 +68,9 @@ def consume_new_requests(spark: SparkSession, base: str, invocations: int = 2) -
         stream = feed.stream_parquet_feed(spark, tables.table_path(base, "loan_requests"))
         consumer.start(stream, f"{root}/checkpoint").awaitTermination()
     return consumer.consumed()
+
+
+def scoring_rejects_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Requested served loans the scoring stream could not score, per run, with the missing inputs."""
+    job = _run_scoring(spark, base)
+    return job.rejects().select("run_start", "loan_data_id", "missing", "n_requests")

@@ -183,6 +183,16 @@ class RequestScoringJob:
         return df.select("run_start", F.col("id").alias("loan_data_id"), "p_good", "prediction", "n_requests",
                          RUN_ID, RUN_HOUR)
 
+    def rejects(self) -> DataFrame:
+        """Requested loans that could not be scored: one row per (run, loan) with the missing inputs."""
+        schema = T.StructType([
+            T.StructField("loan_data_id", T.LongType()), T.StructField("missing", T.ArrayType(T.StringType())),
+            T.StructField("n_requests", T.LongType()), T.StructField(RUN_ID, T.LongType()),
+            T.StructField(RUN_HOUR, T.LongType())])
+        df = self.spark.read.schema(schema).parquet(self.paths.rejects)
+        return df.select(F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "missing",
+                         "n_requests", RUN_ID, RUN_HOUR)
+
     def final_predictions(self) -> DataFrame:
         return self.predictions().drop(RUN_ID, RUN_HOUR)
 

@@ -68,3 +68,15 @@ def test_hot_ids_top_k(spark, data_dir):
     want = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.id, r.n_requests) for r in feed.hot_requested_loans(spark, base).orderBy("rank").collect()]
     assert got == want
+
+
+def test_quarantine_reasons_by_day_sum_to_quarantine(spark, data_dir):
+    base = f"{data_dir}/odd"
+    per_day = feed.quarantine_reasons_by_day(spark, base).collect()
+    q = feed.quarantine_malformed_requests(spark, base)
+    assert sum(r.n_messages for r in per_day) == q.count()
+    want = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
+    got = {}
+    for r in per_day:
+        got[r.reason] = got.get(r.reason, 0) + r.n_messages
+    assert got == want

@@ -74,3 +74,17 @@ def test_volume_windows(spark, data_dir):
     assert sum(r.n_malformed for r in out.values()) == bad
     per = ids.groupBy(requests.run_start("broker_ts").alias("w")).agg(F.count_distinct("id").alias("d")).collect()
     assert {r.w: r.d for r in per} == {k: v.n_distinct_ids for k, v in out.items() if v.n_usable > 0}
+
+
+def test_rejects_are_requested_unscorable_loans(spark, data_dir):
+    from lendwise.operators import features
+    base = f"{data_dir}/odd"
+    got = {(r.run_start, r.loan_data_id): (list(r.missing), r.n_requests)
+           for r in jobs.scoring_rejects_by_run(spark, base).collect()}
+    ids = requests.request_ids(requests.decode_requests(tables.loan_requests(spark, base)))
+    per_run = ids.groupBy(requests.run_start("broker_ts").alias("run_start"), F.col("id").alias("loan_data_id")) \
+        .agg(F.count(F.lit(1)).alias("n_requests"))
+    bad = features.unscorable(tables.served_loans(spark, base)).withColumnRenamed("id", "loan_data_id")
+    want = {(r.run_start, r.loan_data_id): (list(r.missing), r.n_requests)
+            for r in per_run.join(bad, "loan_data_id").collect()}
+    assert got == want and got
