@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise import domain, session
+from lendwise import domain, schemas, session
 from lendwise.functions import hashing, parsing
 from lendwise.operators import cleaning, features, profiling
 from lendwise.plans import prepare
@@ -372,3 +372,61 @@ FROM (SELECT CASE WHEN loan_describe_int = 0 THEN 'bad loan' ELSE 'good loan' EN
              count(*) AS n_rows
       FROM ({_FINISHED_LABELLED}) GROUP BY 1)
 """
+
+_NUMBER_SQL = "regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _double_sql(c: str) -> str:
+    return f"CASE WHEN {_NUMBER_SQL.format(c=c)} THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END"
+
+
+def _int_sql(c: str) -> str:
+    return f"TRY_CAST(trunc({_double_sql(c)}) AS INTEGER)"
+
+
+COLUMN_NULL_FRACTIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, avg(CASE WHEN \"{c}\" IS NULL THEN 1.0 ELSE 0.0 END) AS null_fraction "
+    f"FROM loan_history WHERE loan_status IS NOT NULL AND loan_status NOT IN ('Current', 'Oct-2015')"
+    for c in ("id",) + schemas.RAW_TEXT_COLUMNS + ("extracted_at",))
+
+LABEL_LOAN_OUTCOME_SQL = f"""
+SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, loan_status, loan_describe_int,
+       CASE WHEN loan_describe_int = 0 THEN 'bad loan' ELSE 'good loan' END AS loan_describe
+FROM ({_FINISHED_LABELLED})
+"""
+
+MAP_STATE_REGION_SQL = f"""
+SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, addr_state, {_REGION_CASE} AS region FROM loan_history
+"""
+
+PARSE_EMPLOYMENT_YEARS_SQL = """
+SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, emp_length, emp_years,
+       CAST(trunc(emp_years) AS INTEGER) AS emp_length_int
+FROM (SELECT *, CASE emp_length WHEN '< 1 year' THEN 0.5 WHEN '1 year' THEN 1.0 WHEN '2 years' THEN 2.0
+                 WHEN '3 years' THEN 3.0 WHEN '4 years' THEN 4.0 WHEN '5 years' THEN 5.0 WHEN '6 years' THEN 6.0
+                 WHEN '7 years' THEN 7.0 WHEN '8 years' THEN 8.0 WHEN '9 years' THEN 9.0
+                 WHEN '10+ years' THEN 10.0 END AS emp_years
+      FROM loan_history)
+"""
+
+PARSE_ISSUE_MONTH_SQL = """
+SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, issue_d,
+       CASE WHEN regexp_full_match(issue_d, '[A-Za-z]{3}-[0-9]{4}')
+            THEN CAST(try_strptime(issue_d, '%b-%Y') AS DATE) END AS issue_month
+FROM loan_history
+"""
+
+FILTER_OUTLIER_LIMITS_SQL = f"""
+SELECT * FROM (
+  SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, {_double_sql('annual_inc')} AS annual_inc,
+         {_double_sql('dti')} AS dti, {_int_sql('open_acc')} AS open_acc, {_int_sql('total_acc')} AS total_acc,
+         {_double_sql('revol_util')} AS revol_util, {_double_sql('revol_bal')} AS revol_bal
+  FROM loan_history)
+WHERE annual_inc <= 270000 AND dti <= 60 AND open_acc <= 50 AND total_acc <= 100
+  AND revol_util <= 120 AND revol_bal <= 270000
+"""
+
+CAST_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n_present, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({conv}) IS NULL) AS n_failed FROM loan_history"
+    for c, conv in [(c, _double_sql(c)) for c in domain.DOUBLE_COLUMNS] + [(c, _int_sql(c)) for c in domain.INT_COLUMNS])

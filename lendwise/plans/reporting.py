@@ -109,3 +109,37 @@ SELECT loan_describe_int, prediction, count(*) AS n_rows
 FROM ({_REPORT_WITHOUT_RETRIES}) WHERE loan_describe_int IS NOT NULL
 GROUP BY loan_describe_int, prediction
 """
+
+_TYPED_LOG = """
+SELECT pred_id, CASE WHEN NOT isnan(loan_data_id) AND loan_data_id = floor(loan_data_id)
+                     THEN CAST(loan_data_id AS BIGINT) END AS loan_data_id,
+       CASE prediction WHEN '1.0' THEN 1 WHEN '0.0' THEN 0 END AS prediction,
+       CAST(created_at AS TIMESTAMP) AS created_at
+FROM score_log
+"""
+
+DEDUPE_PREDICTION_LOG_SQL = """
+SELECT min(pred_id) AS pred_id, CAST(loan_data_id AS BIGINT) AS loan_data_id,
+       CAST(CASE prediction WHEN '1.0' THEN 1 WHEN '0.0' THEN 0 END AS INTEGER) AS prediction,
+       CAST(created_at AS TIMESTAMP) AS created_at, count(*) AS n_copies
+FROM score_log GROUP BY loan_data_id, prediction, created_at
+"""
+
+LATEST_PREDICTION_PER_LOAN_SQL = """
+SELECT loan_data_id, pred_id, prediction, created_at, n_runs FROM (
+  SELECT CAST(loan_data_id AS BIGINT) AS loan_data_id, pred_id,
+         CAST(CASE prediction WHEN '1.0' THEN 1 WHEN '0.0' THEN 0 END AS INTEGER) AS prediction,
+         CAST(created_at AS TIMESTAMP) AS created_at,
+         count(DISTINCT created_at) OVER (PARTITION BY loan_data_id) AS n_runs,
+         row_number() OVER (PARTITION BY loan_data_id ORDER BY created_at DESC, pred_id ASC) AS rn
+  FROM score_log WHERE loan_data_id IS NOT NULL AND created_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+REFRESH_SCORED_LOAN_REPORT_SQL = f"""
+SELECT s.*, l.pred_id, CAST(l.prediction AS INTEGER) AS prediction, l.created_at
+FROM served_loans s JOIN ({_TYPED_LOG}) l ON s.id = l.loan_data_id
+"""
+
+SCORING_KPIS_BY_RUN_SQL = _kpi_sql("created_at").replace(
+    "SELECT s.*, p.prediction", "SELECT s.*, p.prediction, CAST(p.created_at AS TIMESTAMP) AS created_at")

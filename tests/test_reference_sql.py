@@ -21,6 +21,17 @@ CASES = [
     (reporting.scoring_kpis_by_purpose, reporting.SCORING_KPIS_BY_PURPOSE_SQL),
     (reporting.scoring_kpis_by_term, reporting.SCORING_KPIS_BY_TERM_SQL),
     (reporting.prediction_confusion_matrix, reporting.PREDICTION_CONFUSION_MATRIX_SQL),
+    (history.column_null_fractions, history.COLUMN_NULL_FRACTIONS_SQL),
+    (history.label_loan_outcome, history.LABEL_LOAN_OUTCOME_SQL),
+    (history.map_state_region, history.MAP_STATE_REGION_SQL),
+    (history.parse_employment_years, history.PARSE_EMPLOYMENT_YEARS_SQL),
+    (history.parse_issue_month, history.PARSE_ISSUE_MONTH_SQL),
+    (history.filter_outlier_limits, history.FILTER_OUTLIER_LIMITS_SQL),
+    (history.cast_failure_report, history.CAST_FAILURE_REPORT_SQL),
+    (reporting.dedupe_prediction_log, reporting.DEDUPE_PREDICTION_LOG_SQL),
+    (reporting.latest_prediction_per_loan, reporting.LATEST_PREDICTION_PER_LOAN_SQL),
+    (reporting.refresh_scored_loan_report, reporting.REFRESH_SCORED_LOAN_REPORT_SQL),
+    (reporting.scoring_kpis_by_run, reporting.SCORING_KPIS_BY_RUN_SQL),
 ]
 
 
