@@ -24,6 +24,20 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, checked through its Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an output table, or an empty frame of its schema when nothing has been written yet."""
+    if path_exists(spark, path):
+        return read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one of the known tables from ``base`` with its declared schema."""
     return read_parquet(spark, table_path(base, name), schemas.TABLES.get(name))

@@ -97,7 +97,7 @@ class RequestVolumeJob:
                                     self.windows_path, [WINDOW_HOUR])
 
     def result(self) -> DataFrame:
-        w = self.spark.read.schema(WINDOW_SCHEMA).parquet(self.windows_path)
+        w = tables.read_parquet_or_empty(self.spark, self.windows_path, WINDOW_SCHEMA)
         return w.select(F.timestamp_seconds(F.col(WINDOW_ID)).alias("window_start"),
                         "n_messages", "n_usable", "n_distinct_ids", "n_malformed")
 
@@ -133,4 +133,5 @@ class FeedConsumer:
         return _start(feed, self.process_batch, checkpoint, trigger)
 
     def consumed(self) -> DataFrame:
-        return self.spark.read.schema(CONSUMED_SCHEMA).parquet(self.path).select("msg_offset", "broker_ts", "value")
+        consumed = tables.read_parquet_or_empty(self.spark, self.path, CONSUMED_SCHEMA)
+        return consumed.select("msg_offset", "broker_ts", "value")

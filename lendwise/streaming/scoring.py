@@ -167,7 +167,7 @@ class RequestScoringJob:
     # -- reading the outputs -----------------------------------------------------------------
     def report(self) -> DataFrame:
         """The scored-loan report: every prediction with its served loan's columns."""
-        return self.spark.read.schema(self.report_schema()).parquet(self.paths.report)
+        return tables.read_parquet_or_empty(self.spark, self.paths.report, self.report_schema())
 
     def report_schema(self) -> T.StructType:
         return T.StructType(list(self.loans.schema.fields) + [
@@ -189,7 +189,7 @@ class RequestScoringJob:
             T.StructField("loan_data_id", T.LongType()), T.StructField("missing", T.ArrayType(T.StringType())),
             T.StructField("n_requests", T.LongType()), T.StructField(RUN_ID, T.LongType()),
             T.StructField(RUN_HOUR, T.LongType())])
-        df = self.spark.read.schema(schema).parquet(self.paths.rejects)
+        df = tables.read_parquet_or_empty(self.spark, self.paths.rejects, schema)
         return df.select(F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "missing",
                          "n_requests", RUN_ID, RUN_HOUR)
 

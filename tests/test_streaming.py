@@ -88,3 +88,17 @@ def test_rejects_are_requested_unscorable_loans(spark, data_dir):
     want = {(r.run_start, r.loan_data_id): (list(r.missing), r.n_requests)
             for r in per_run.join(bad, "loan_data_id").collect()}
     assert got == want and got
+
+
+def test_feed_without_usable_requests(spark, data_dir, scratch):
+    import datetime as dt
+    from lendwise import schemas
+    # Made-up broken messages: nothing in this feed can be scored.
+    ts = dt.datetime(2026, 3, 2, 0, 1)
+    rows = [(1, 0, "loan_requests", ts, None), (2, 0, "loan_requests", ts, b"{oops"),
+            (3, 0, "loan_requests", ts, b'{"loan_amnt": 5}')]
+    spark.createDataFrame(rows, schemas.LOAN_REQUESTS).write.parquet(f"{scratch}/feed")
+    job = jobs.run_scoring_stream(spark, f"{data_dir}/sf0.001", f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt")
+    assert job.final_predictions().count() == 0
+    assert job.live_approval_by_region().count() == 0
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
