@@ -79,10 +79,7 @@ def null_counts_after_conform(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _regional(spark: SparkSession, base: str) -> DataFrame:
-    return _finished(spark, base).withColumns({
-        "region": parsing.region_of_state("addr_state"),
-        "emp_length_int": parsing.employment_years_int("emp_length"),
-    })
+    return cleaning.derive_region_and_employment(_finished(spark, base))
 
 
 def impute_employment_by_region(spark: SparkSession, base: str) -> DataFrame:

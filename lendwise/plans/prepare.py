@@ -185,6 +185,14 @@ def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRu
     raw = tables.read_parquet(spark, raw_path, schemas.LOAN_HISTORY)
     if rule is None:
         rule = fit_sparse_rule(raw, with_cast_failures=True)
+    raw_rows, filtered_rows = rule.raw_rows, rule.filtered_rows
+    if raw_rows is None or filtered_rows is None:
+        # A stored rule is reused without refitting; the two first stage counts then come
+        # from one narrow aggregation over the status column.
+        status = F.col("loan_status")
+        finished = status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
+        r = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(finished).alias("filtered")).collect()[0]
+        raw_rows, filtered_rows = r["raw"], r["filtered"]
     cl = clean_loans(raw, rule)
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
@@ -210,7 +218,7 @@ def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRu
     cut = F.lit(domain.HISTORY_CUTOFF).cast("date")
     s = curated.agg(F.count_if(F.col("issue_d") <= cut).alias("history"),
                     F.count_if(F.col("issue_d") > cut).alias("holdout")).collect()[0]
-    counts = {"raw": rule.raw_rows, "status_filtered": rule.filtered_rows, **c.asDict(), **s.asDict()}
+    counts = {"raw": raw_rows, "status_filtered": filtered_rows, **c.asDict(), **s.asDict()}
     stage_rows = [(st, int(counts[st])) for st in STAGES]
     tables.write_parquet(spark.createDataFrame(stage_rows, "stage string, row_count long").coalesce(1),
                          paths["stage_counts"], mode="overwrite")

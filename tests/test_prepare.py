@@ -83,3 +83,13 @@ def test_sample_fixed_size_is_reproducible(spark, data_dir):
     b = history.sample_loans_fixed_size(spark, base).collect()
     assert len(a) == 1000 and len({(r.id, r.extracted_at) for r in a}) == 1000
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_stored_rule_is_reused(spark, prepared):
+    base, out = prepared
+    rule = prepare.SparseRule.from_frame(tables.read_parquet(spark, out.sparse_rule))
+    again = prepare.run_prepare(spark, tables.table_path(base, "loan_history"),
+                                f"{out.curated}-again", rule=rule)
+    a = sorted(map(tuple, tables.read_parquet(spark, out.curated).collect()), key=repr)
+    b = sorted(map(tuple, tables.read_parquet(spark, again.curated).collect()), key=repr)
+    assert a == b
