@@ -1,0 +1,50 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of one key to one task, so a loan that
+draws a third of all log rows would make one task do a third of the work.
+:func:`join_hot_keys_split` finds such keys first with a narrow aggregation,
+joins their rows against a broadcast of just those dimension rows (bounded by
+``max_hot``), and joins the remaining rows with the ordinary shuffle join.
+The result is exactly the plain join's, with no key sent whole to one task.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(facts: DataFrame, key: str, min_share: float = 0.001, max_hot: int = 1000) -> list:
+    """Keys holding at least ``min_share`` of the rows, at most ``max_hot`` of them (largest first).
+
+    One narrow aggregation over the key column; the map-side partial
+    aggregation collapses each hot key to one row per task before the shuffle.
+    """
+    keyed = facts.filter(F.col(key).isNotNull())
+    totals = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    if totals == 0:
+        return []
+    threshold = max(1, math.ceil(min_share * totals))
+    top = counts.filter(F.col("__n") >= F.lit(threshold)).orderBy(F.desc("__n")).limit(max_hot)
+    return [r[key] for r in top.select(key).collect()]
+
+
+def join_hot_keys_split(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                        min_share: float = 0.001, max_hot: int = 1000) -> DataFrame:
+    """``facts.join(dim, key, how)`` for a ``dim`` with one row per key, balanced under key skew.
+
+    Supports inner and left joins (the fact side is preserved either way).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins keep the fact side whole")
+    hot = hot_keys(facts, key, min_share, max_hot)
+    if not hot:
+        return facts.join(dim, on=key, how=how)
+    is_hot = F.col(key).isin(*hot)
+    hot_dim = dim.filter(is_hot)  # at most max_hot rows: dim has one row per key
+    hot_part = facts.filter(is_hot).join(F.broadcast(hot_dim), on=key, how=how)
+    cold_part = facts.filter(~is_hot | F.col(key).isNull()).join(dim.filter(~is_hot), on=key, how=how)
+    return hot_part.unionByName(cold_part)

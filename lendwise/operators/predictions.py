@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendwise import domain
 from lendwise.functions import parsing
+from lendwise.operators import joins
 
 LOG_KEY = ("loan_data_id", "prediction", "created_at")
 
@@ -64,11 +65,12 @@ def scored_loan_report(log: DataFrame, loans: DataFrame) -> DataFrame:
     """Every log row whose loan id matches a served loan, with all loan columns.
 
     An inner equi-join on the whole-number id.  A loan scored in many runs is
-    a hot key on the log side; adaptive execution splits such skewed
-    partitions instead of sending them to one task.
+    a hot key on the log side, so the join splits hot loans off to a
+    broadcast join (see :mod:`lendwise.operators.joins`) instead of sending
+    each of them to one task.
     """
-    typed = typed_log(log).filter(F.col("loan_data_id").isNotNull())
-    joined = loans.join(typed.withColumnRenamed("loan_data_id", "id"), on="id", how="inner")
+    typed = typed_log(log).filter(F.col("loan_data_id").isNotNull()).withColumnRenamed("loan_data_id", "id")
+    joined = joins.join_hot_keys_split(typed, loans, "id", how="inner")
     return joined.select(*loans.columns, "pred_id", "prediction", "created_at")
 
 

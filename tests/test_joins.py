@@ -1,0 +1,26 @@
+from pyspark.sql import functions as F
+
+from lendwise.operators import joins
+
+
+def test_split_join_equals_plain_join_under_skew(spark):
+    # Made-up facts: key 7 holds a third of the rows, key 8 is warm, the rest are cold; NULL keys too.
+    facts = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 10 == 1, F.lit(8))
+         .when(F.col("id") % 97 == 5, F.lit(None)).otherwise(F.col("id") % 50 + 100).cast("long").alias("k"),
+        F.col("id").alias("row"))
+    dim = spark.range(90, 160).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v")) \
+        .unionByName(spark.createDataFrame([(7, 70), (8, 80)], "k long, v long"))
+    assert 7 in joins.hot_keys(facts, "k") and 8 in joins.hot_keys(facts, "k")
+    for how in ("inner", "left"):
+        a = sorted(map(tuple, joins.join_hot_keys_split(facts, dim, "k", how).select("k", "row", "v").collect()),
+                   key=repr)
+        b = sorted(map(tuple, facts.join(dim, "k", how).select("k", "row", "v").collect()), key=repr)
+        assert a == b
+
+
+def test_no_hot_keys_falls_back_to_plain_join(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "b")], "k long, x string")
+    dim = spark.createDataFrame([(1, 10)], "k long, v long")
+    assert joins.hot_keys(facts, "k", min_share=0.9) == []
+    assert [tuple(r) for r in joins.join_hot_keys_split(facts, dim, "k", min_share=0.9).collect()] == [(1, "a", 10)]
