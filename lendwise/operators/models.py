@@ -95,6 +95,19 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def max_probability_gap(first: PipelineModel, second: PipelineModel, df: DataFrame) -> float:
+    """Largest |p_good| difference between two models over the scorable rows of ``df``.
+
+    Both models score the same rows in one plan (the second runs on the first's
+    output), so the check is one pass with no join.
+    """
+    rows = features.scorable(df)
+    a = first.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("__p1"))
+    b = second.transform(a).select(F.abs(vector_to_array("probability")[1] - F.col("__p1")).alias("gap"))
+    gap = b.agg(F.max("gap")).collect()[0][0]
+    return 0.0 if gap is None else float(gap)
+
+
 def logistic_coefficients(spark: SparkSession, model: PipelineModel,
                           numeric: Sequence[str] = domain.NUMERIC_FEATURES) -> DataFrame:
     """``feature, slot, weight`` rows of a fitted logistic pipeline, intercept first."""

@@ -105,12 +105,11 @@ def filter_outlier_limits(spark: SparkSession, base: str) -> DataFrame:
 def cast_failure_report(spark: SparkSession, base: str) -> DataFrame:
     """Per converted column: present raw values and those that are not readable numbers.
 
-    The report is published under the checkpoint root beside the curated table
-    of the same run.
+    The prepare job measures it in the same pass as the sparse-column rule and
+    publishes it beside the curated table; this returns the published report.
     """
-    path = session.work_path(spark, "cast_failures")
-    tables.write_parquet(cleaning.cast_failures(_raw(spark, base)), path)
-    return tables.read_parquet(spark, path)
+    out = _prepare(spark, base)
+    return tables.read_parquet(spark, out.cast_failures)
 
 
 def parse_issue_month(spark: SparkSession, base: str) -> DataFrame:

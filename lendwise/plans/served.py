@@ -92,8 +92,11 @@ def encoded_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
 def term_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Term index (by descending frequency) and its one-hot slots, fitted once on the served loans."""
     loans = _loans(spark, base)
-    model = features.fit_term_encoder(loans)
-    out = model.transform(loans)
+    # Fitted once and stored; every batch applies the stored index.
+    path = session.work_path(spark, "term_encoder")
+    features.fit_term_encoder(loans).write().save(path)
+    from pyspark.ml import PipelineModel
+    out = PipelineModel.load(path).transform(loans)
     return out.select("id", "term", F.col("term_index").cast("int").alias("term_index"),
                       features.one_hot_array("term_onehot").alias("onehot"))
 

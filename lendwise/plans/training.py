@@ -115,10 +115,16 @@ def fit_deployed_model(history: DataFrame):
 def train_deployed_model(spark: SparkSession, base: str) -> DataFrame:
     """Fit the deployed model on all curated history, save it, and list its coefficients."""
     out = prepared(spark, base)
-    model = fit_deployed_model(tables.read_parquet(spark, out.history))
+    history = tables.read_parquet(spark, out.history)
+    model = fit_deployed_model(history)
     path = session.work_path(spark, "deployed_model")
     models.save(model, path)
-    return models.logistic_coefficients(spark, models.load(path))
+    reloaded = models.load(path)
+    # Reload check: the saved folder must predict exactly as the fitted model.
+    gap = models.max_probability_gap(model, reloaded, history)
+    if gap > 1e-12:
+        raise RuntimeError(f"reloaded model differs from the fitted one by {gap}")
+    return models.logistic_coefficients(spark, reloaded)
 
 
 def score_holdout_loans(spark: SparkSession, base: str) -> DataFrame:

@@ -66,3 +66,18 @@ def test_holdout_scores(spark, data_dir):
     assert {r.prediction for r in rows} == {0, 1}
     assert _auc_ok(spark, out) >= 0.75
     assert len(rows) == out.filter(F.lit(True)).count()
+
+
+def test_coefficients_reproduce_model_probabilities(spark, data_dir, scratch):
+    from lendwise.functions import scoring
+    from lendwise.operators import models
+    from lendwise.plans import prepare
+    base = f"{data_dir}/sf0.001"
+    out = prepare.run_prepare(spark, tables.table_path(base, "loan_history"), scratch)
+    history = tables.read_parquet(spark, out.history)
+    model = training.fit_deployed_model(history)
+    weights = scoring.LinearWeights.from_rows(models.logistic_coefficients(spark, model).collect())
+    by_model = {r.id: r.p_good for r in models.predict(model, history).collect()}
+    by_weights = {r.id: r.p_good for r in served.score_with_weights(history, weights).collect()}
+    assert by_model.keys() == by_weights.keys()
+    assert max(abs(by_model[i] - by_weights[i]) for i in by_model) < 1e-9
