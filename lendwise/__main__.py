@@ -1,7 +1,8 @@
 """Command-line entry: run the jobs with ``spark-submit -m lendwise`` or ``python -m lendwise``.
 
     python -m lendwise prepare --raw /data/loan_history.parquet --out /shared/prepare
-    python -m lendwise train   --history /shared/prepare/history --model /shared/models/deployed
+    python -m lendwise train   --history /shared/prepare/history --model /shared/models/deployed \
+                               --weights /data/model_weights.parquet
     python -m lendwise score   --tables /data --feed /data/feed --out /shared/scoring --interval "5 minutes"
     python -m lendwise report  --tables /data --out /shared/report
 
@@ -37,8 +38,12 @@ def _train(args, spark) -> dict:
     from lendwise.plans import training
     model = training.fit_deployed_model(spark.read.parquet(args.history))
     models.save(model, args.model)
-    coefficients = models.logistic_coefficients(spark, models.load(args.model)).collect()
-    return {"model": args.model, "coefficients": {r.feature: r.weight for r in coefficients}}
+    table = models.logistic_coefficients(spark, models.load(args.model))
+    if args.weights:
+        # The coefficient table the scoring stream reads (its probabilities equal the model's).
+        table.coalesce(1).write.mode("overwrite").parquet(args.weights)
+    return {"model": args.model, "weights": args.weights,
+            "coefficients": {r.feature: r.weight for r in table.collect()}}
 
 
 def _score(args, spark) -> dict:
@@ -74,6 +79,7 @@ def parser() -> argparse.ArgumentParser:
     a = sub.add_parser("train", help="fit and save the deployed logistic model with its encoders")
     a.add_argument("--history", required=True, help="curated history table")
     a.add_argument("--model", required=True, help="model folder to write")
+    a.add_argument("--weights", help="also write the coefficients as the model_weights table the scorer reads")
     a.set_defaults(run=_train)
 
     a = sub.add_parser("score", help="score loan requests from a feed, resuming from a checkpoint")

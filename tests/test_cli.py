@@ -6,8 +6,10 @@ def test_prepare_train_score_report(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     out = main(["prepare", "--raw", tables.table_path(base, "loan_history"), "--out", f"{scratch}/prepare"])
     assert out["counts"]["curated"] == spark.read.parquet(out["curated"]).count()
-    trained = main(["train", "--history", out["history"], "--model", f"{scratch}/model"])
+    trained = main(["train", "--history", out["history"], "--model", f"{scratch}/model",
+                    "--weights", f"{scratch}/model_weights.parquet"])
     assert len(trained["coefficients"]) == 15
+    assert spark.read.parquet(trained["weights"]).count() == 15
     scored = main(["score", "--tables", base, "--feed", tables.table_path(base, "loan_requests"),
                    "--out", f"{scratch}/scoring"])
     assert spark.read.parquet(scored["report"]).count() > 0
