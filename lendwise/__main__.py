@@ -1,4 +1,4 @@
-"""Command-line entry: run the jobs with ``spark-submit -m lendwise`` or ``python -m lendwise``.
+"""Command-line entry: run the jobs with ``python -m lendwise`` (or pass this file to ``spark-submit``).
 
     python -m lendwise prepare --raw /data/loan_history.parquet --out /shared/prepare
     python -m lendwise train   --history /shared/prepare/history --model /shared/models/deployed \
