@@ -192,3 +192,30 @@ SELECT sum(g) AS n_good, sum(b) AS n_bad,
             ELSE sum(g * (below + 0.5 * b)) / (sum(g) * sum(b)) END AS auc
 FROM cum
 """
+
+_SUMMARY_COLUMNS = tuple(c for c in domain.CURATED_COLUMNS if c not in (
+    "id", "region", "issue_d", "debt_settlement_flag", "term", "purpose", "hardship_flag", "pymnt_plan"))
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM served_loans" for c in _SUMMARY_COLUMNS)
+
+TARGET_ENCODE_PURPOSE_SQL = """
+WITH labelled AS (SELECT purpose, loan_describe_int AS y FROM served_loans WHERE loan_describe_int IS NOT NULL),
+prior AS (SELECT avg(y) AS p FROM labelled)
+SELECT purpose, count(*) AS n, CAST(sum(y) AS BIGINT) AS n_good,
+       (sum(y) + 0.2 * (SELECT p FROM prior)) / (count(*) + 0.2) AS encoded
+FROM labelled WHERE purpose IS NOT NULL GROUP BY purpose
+UNION ALL
+SELECT NULL, 0, 0, (SELECT p FROM prior)
+"""
+
+ENCODE_BINARY_COLUMNS_SQL = "\nUNION ALL\n".join(f"""
+SELECT s.id, '{c}' AS column_name, s.{c} AS value, CAST(r.code AS DOUBLE) AS code
+FROM served_loans s
+JOIN (SELECT v, row_number() OVER (ORDER BY n DESC, v) - 1 AS code
+      FROM (SELECT {c} AS v, count(*) AS n FROM served_loans WHERE {c} IS NOT NULL GROUP BY {c})) r
+  ON s.{c} = r.v
+WHERE s.debt_settlement_flag IS NOT NULL AND s.hardship_flag IS NOT NULL AND s.pymnt_plan IS NOT NULL"""
+    for c in domain.FLAG_COLUMNS)

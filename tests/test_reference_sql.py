@@ -32,6 +32,9 @@ CASES = [
     (reporting.latest_prediction_per_loan, reporting.LATEST_PREDICTION_PER_LOAN_SQL),
     (reporting.refresh_scored_loan_report, reporting.REFRESH_SCORED_LOAN_REPORT_SQL),
     (reporting.scoring_kpis_by_run, reporting.SCORING_KPIS_BY_RUN_SQL),
+    (served.numeric_summary, served.NUMERIC_SUMMARY_SQL),
+    (served.target_encode_purpose, served.TARGET_ENCODE_PURPOSE_SQL),
+    (served.encode_binary_columns, served.ENCODE_BINARY_COLUMNS_SQL),
 ]
 
 
