@@ -426,3 +426,11 @@ CAST_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS n_present, "
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({conv}) IS NULL) AS n_failed FROM loan_history"
     for c, conv in [(c, _double_sql(c)) for c in domain.DOUBLE_COLUMNS] + [(c, _int_sql(c)) for c in domain.INT_COLUMNS])
+
+DROP_LEAKAGE_AND_IDENTIFIERS_SQL = f"""
+SELECT column_name,
+       CASE WHEN column_name IN ({", ".join(repr(c) for c in domain.LEAKAGE_COLUMNS)}) THEN 'leakage'
+            WHEN column_name IN ({", ".join(repr(c) for c in domain.IDENTIFIER_COLUMNS)}) THEN 'identifier'
+            WHEN column_name = 'id' THEN 'key' ELSE 'kept' END AS role
+FROM information_schema.columns WHERE table_name = 'loan_history'
+"""

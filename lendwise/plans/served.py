@@ -219,3 +219,12 @@ JOIN (SELECT v, row_number() OVER (ORDER BY n DESC, v) - 1 AS code
   ON s.{c} = r.v
 WHERE s.debt_settlement_flag IS NOT NULL AND s.hardship_flag IS NOT NULL AND s.pymnt_plan IS NOT NULL"""
     for c in domain.FLAG_COLUMNS)
+
+COLUMNS_BY_TYPE_SQL = """
+SELECT column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS data_type,
+       CASE WHEN data_type IN ('BIGINT', 'INTEGER', 'DOUBLE') THEN 'numeric'
+            WHEN data_type = 'VARCHAR' THEN 'text' ELSE 'other' END AS kind
+FROM information_schema.columns WHERE table_name = 'served_loans'
+"""

@@ -35,6 +35,8 @@ CASES = [
     (served.numeric_summary, served.NUMERIC_SUMMARY_SQL),
     (served.target_encode_purpose, served.TARGET_ENCODE_PURPOSE_SQL),
     (served.encode_binary_columns, served.ENCODE_BINARY_COLUMNS_SQL),
+    (served.columns_by_type, served.COLUMNS_BY_TYPE_SQL),
+    (history.drop_leakage_and_identifiers, history.DROP_LEAKAGE_AND_IDENTIFIERS_SQL),
 ]
 
 
