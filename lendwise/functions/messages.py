@@ -40,11 +40,22 @@ def failure_reason(value: str | Column, parsed: str | Column) -> Column:
         F.when(v.isNull(), F.lit(NULL_VALUE))
         .when(F.length(v) == 0, F.lit(EMPTY))
         .when(~F.is_valid_utf8(v.cast("string")), F.lit(BAD_UTF8))
-        .when(p.isNull(), F.lit(BAD_JSON))
+        .when(p.isNull() | ~single_json_value(v.cast("string")), F.lit(BAD_JSON))
         .when(~F.schema_of_variant(p).startswith("OBJECT"), F.lit(NOT_OBJECT))
     )
 
 
+def single_json_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    ``try_parse_json`` stops at the end of the first value and ignores
+    trailing text such as ``{"a": 1} x``.  Wrapped in brackets, such text is
+    no longer a valid array (or is an array of more than one value), so
+    requiring an array of length one rejects it.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def _member(parsed: Column, name: str, json_type: str, spark_type: str) -> Column:
     path = f"$.{name}"
     member_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))

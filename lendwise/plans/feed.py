@@ -84,3 +84,47 @@ def quarantine_reasons_by_day(spark: SparkSession, base: str) -> DataFrame:
     bad = requests.with_decoding(feed_rows).filter(F.col("__reason").isNotNull())
     return (bad.groupBy(requests.utc_day("broker_ts").alias("day"), F.col("__reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("msg_offset").alias("first_offset")))
+
+
+# --- reference SQL (DuckDB dialect) over the feed, for tests ------------------------------------
+
+_CLASSIFIED_SQL = """
+WITH m AS (SELECT msg_offset, timezone('UTC', broker_ts) AS broker_ts, value, TRY(decode(value)) AS s
+           FROM loan_requests),
+r AS (SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                     WHEN octet_length(value) = 0 THEN 'empty'
+                     WHEN s IS NULL THEN 'bad_utf8'
+                     WHEN NOT json_valid(s) THEN 'bad_json'
+                     WHEN json_type(s) <> 'OBJECT' THEN 'not_object' END AS reason
+      FROM m)"""
+
+_DECODED_SQL = _CLASSIFIED_SQL + """,
+d AS (SELECT msg_offset, broker_ts,
+             CASE WHEN json_type(s, '$.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(s, '$.id') AS BIGINT) END AS id,
+             CASE WHEN json_type(s, '$.loan_amnt') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(s, '$.loan_amnt') AS BIGINT) END AS loan_amnt,
+             CASE WHEN json_type(s, '$.purpose') = 'VARCHAR' THEN json_extract_string(s, '$.purpose') END AS purpose
+      FROM r WHERE reason IS NULL),
+ids AS (SELECT msg_offset, broker_ts, id FROM d WHERE id IS NOT NULL)"""
+
+DECODE_LOAN_REQUESTS_SQL = _DECODED_SQL + "\nSELECT * FROM d"
+
+QUARANTINE_MALFORMED_REQUESTS_SQL = _CLASSIFIED_SQL + "\nSELECT msg_offset, reason, value FROM r WHERE reason IS NOT NULL"
+
+REQUESTED_LOAN_IDS_SQL = _DECODED_SQL + "\nSELECT * FROM ids"
+
+LOOKUP_REQUESTED_LOANS_SQL = _DECODED_SQL + "\nSELECT * FROM served_loans WHERE id IN (SELECT id FROM ids)"
+
+UNKNOWN_REQUESTED_IDS_SQL = _DECODED_SQL + """
+SELECT id, count(*) AS n_requests, min(msg_offset) AS first_offset, min(broker_ts) AS first_broker_ts
+FROM ids WHERE NOT EXISTS (SELECT 1 FROM served_loans s WHERE s.id = ids.id) GROUP BY id"""
+
+HOT_REQUESTED_LOANS_SQL = _DECODED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, id) AS INTEGER) AS rank, id, n_requests
+FROM (SELECT id, count(*) AS n_requests FROM ids GROUP BY id)
+QUALIFY rank <= 10"""
+
+QUARANTINE_REASONS_BY_DAY_SQL = _CLASSIFIED_SQL + """
+SELECT CAST(broker_ts AS DATE) AS day, reason, count(*) AS n_messages, min(msg_offset) AS first_offset
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""

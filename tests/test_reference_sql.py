@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from lendwise.plans import history, reporting, served
+from lendwise.plans import feed, history, reporting, served
 
 CASES = [
     (history.loan_status_counts, history.LOAN_STATUS_COUNTS_SQL),
@@ -37,6 +37,13 @@ CASES = [
     (served.encode_binary_columns, served.ENCODE_BINARY_COLUMNS_SQL),
     (served.columns_by_type, served.COLUMNS_BY_TYPE_SQL),
     (history.drop_leakage_and_identifiers, history.DROP_LEAKAGE_AND_IDENTIFIERS_SQL),
+    (feed.decode_loan_requests, feed.DECODE_LOAN_REQUESTS_SQL),
+    (feed.quarantine_malformed_requests, feed.QUARANTINE_MALFORMED_REQUESTS_SQL),
+    (feed.requested_loan_ids, feed.REQUESTED_LOAN_IDS_SQL),
+    (feed.lookup_requested_loans, feed.LOOKUP_REQUESTED_LOANS_SQL),
+    (feed.unknown_requested_ids, feed.UNKNOWN_REQUESTED_IDS_SQL),
+    (feed.hot_requested_loans, feed.HOT_REQUESTED_LOANS_SQL),
+    (feed.quarantine_reasons_by_day, feed.QUARANTINE_REASONS_BY_DAY_SQL),
 ]
 
 
