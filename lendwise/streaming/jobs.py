@@ -74,3 +74,43 @@ def scoring_rejects_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Requested served loans the scoring stream could not score, per run, with the missing inputs."""
     job = _run_scoring(spark, base)
     return job.rejects().select("run_start", "loan_data_id", "missing", "n_requests")
+
+
+# --- reference SQL (DuckDB dialect) for the final results of the streams, for tests -------------
+
+def _score_runs_sql() -> str:
+    from lendwise.plans import feed as feed_queries
+    from lendwise.plans import served as served_queries
+    return feed_queries._DECODED_SQL + f""",
+runs AS (SELECT time_bucket(INTERVAL '5 minutes', broker_ts) AS run_start, id, count(*) AS n_requests
+         FROM ids GROUP BY 1, 2),
+scored AS ({served_queries.SCORE_WITH_FIXED_WEIGHTS_SQL})"""
+
+
+SCORE_REQUEST_RUNS_SQL = _score_runs_sql() + """
+SELECT r.run_start, r.id AS loan_data_id, p.p_good, p.prediction, r.n_requests
+FROM runs r JOIN scored p ON r.id = p.id"""
+
+LIVE_APPROVAL_BY_REGION_SQL = _score_runs_sql() + """
+SELECT s.region, count(*) AS n_scored, count(*) FILTER (WHERE p.prediction = 1) AS n_approved,
+       (count(*) FILTER (WHERE p.prediction = 1)) / count(*) AS approval_rate
+FROM runs r JOIN scored p ON r.id = p.id JOIN served_loans s ON s.id = r.id
+GROUP BY s.region"""
+
+
+def _volume_sql() -> str:
+    from lendwise.plans import feed as feed_queries
+    return feed_queries._CLASSIFIED_SQL + """,
+w AS (SELECT time_bucket(INTERVAL '5 minutes', broker_ts) AS window_start, reason,
+             CASE WHEN reason IS NULL THEN
+                  CASE WHEN json_type(s, '$.id') IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(json_extract(s, '$.id') AS BIGINT) END END AS id
+      FROM r)
+SELECT window_start, count(*) AS n_messages, count(id) AS n_usable, count(DISTINCT id) AS n_distinct_ids,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_malformed
+FROM w GROUP BY window_start"""
+
+
+REQUEST_VOLUME_BY_WINDOW_SQL = _volume_sql()
+
+CONSUME_NEW_REQUESTS_SQL = "SELECT msg_offset, timezone('UTC', broker_ts) AS broker_ts, value FROM loan_requests"

@@ -68,3 +68,15 @@ def test_matches_reference_sql(spark, tables, query, sql):
     got = sorted((tuple(_norm(x) for x in r) for r in query(spark, base).collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
     assert got == want
+
+
+def test_stream_results_match_reference_sql(spark, tables):
+    from lendwise.streaming import jobs
+    base, con = tables
+    for query, sql in [(jobs.score_request_runs, jobs.SCORE_REQUEST_RUNS_SQL),
+                       (jobs.live_approval_by_region, jobs.LIVE_APPROVAL_BY_REGION_SQL),
+                       (jobs.request_volume_by_window, jobs.REQUEST_VOLUME_BY_WINDOW_SQL),
+                       (jobs.consume_new_requests, jobs.CONSUME_NEW_REQUESTS_SQL)]:
+        got = sorted((tuple(_norm(x) for x in r) for r in query(spark, base).collect()), key=repr)
+        want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+        assert got == want, query.__name__
