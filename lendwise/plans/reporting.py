@@ -143,3 +143,16 @@ FROM served_loans s JOIN ({_TYPED_LOG}) l ON s.id = l.loan_data_id
 
 SCORING_KPIS_BY_RUN_SQL = _kpi_sql("created_at").replace(
     "SELECT s.*, p.prediction", "SELECT s.*, p.prediction, CAST(p.created_at AS TIMESTAMP) AS created_at")
+
+ROC_AUC_OF_PREDICTION_LOG_SQL = f"""
+WITH scored AS (SELECT s.loan_describe_int AS y, l.prediction AS p
+                FROM served_loans s JOIN ({_TYPED_LOG}) l ON s.id = l.loan_data_id
+                WHERE l.prediction IS NOT NULL AND s.loan_describe_int IS NOT NULL),
+per AS (SELECT p, count(*) FILTER (WHERE y = 1) AS g, count(*) FILTER (WHERE y = 0) AS b FROM scored GROUP BY p),
+cum AS (SELECT p, g, b, coalesce(sum(b) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS below FROM per)
+SELECT coalesce(sum(g), 0) AS n_good, coalesce(sum(b), 0) AS n_bad,
+       CASE WHEN coalesce(sum(g), 0) = 0 OR coalesce(sum(b), 0) = 0 THEN NULL
+            ELSE sum(g * (below + 0.5 * b)) / (sum(g) * sum(b)) END AS auc
+FROM cum
+"""

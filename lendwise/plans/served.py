@@ -228,3 +228,32 @@ SELECT column_name,
             WHEN data_type = 'VARCHAR' THEN 'text' ELSE 'other' END AS kind
 FROM information_schema.columns WHERE table_name = 'served_loans'
 """
+
+_TERM_INDEX_SQL = """
+terms AS (SELECT term, row_number() OVER (ORDER BY n DESC, term) - 1 AS idx
+          FROM (SELECT term, count(*) AS n FROM served_loans WHERE term IS NOT NULL GROUP BY term)),
+k AS (SELECT count(*) AS k FROM terms),
+indexed AS (SELECT s.*, coalesce(t.idx, (SELECT k FROM k)) AS term_index,
+                   list_transform(range((SELECT k FROM k)),
+                                  lambda i: CASE WHEN i = coalesce(t.idx, -1) THEN 1.0 ELSE 0.0 END::DOUBLE) AS onehot
+            FROM served_loans s LEFT JOIN terms t ON s.term = t.term)"""
+
+TERM_ONE_HOT_SQL = f"""
+WITH {_TERM_INDEX_SQL}
+SELECT id, term, CAST(term_index AS INTEGER) AS term_index, onehot FROM indexed
+"""
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""
+WITH {_TERM_INDEX_SQL}
+SELECT id, list_concat([{", ".join(f"CAST({c} AS DOUBLE)" for c in domain.NUMERIC_FEATURES)}], onehot) AS features,
+       loan_describe_int
+FROM indexed WHERE {_SCORABLE}
+"""
+
+_MISSING_LIST = ("list_filter([" + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN '{c}' END" for c in domain.NUMERIC_FEATURES)
+    + "], lambda x: x IS NOT NULL)")
+
+UNSCORABLE_SERVED_LOANS_SQL = f"""
+SELECT id, {_MISSING_LIST} AS missing FROM served_loans WHERE NOT ({_SCORABLE})
+"""

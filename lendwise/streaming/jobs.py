@@ -114,3 +114,13 @@ FROM w GROUP BY window_start"""
 REQUEST_VOLUME_BY_WINDOW_SQL = _volume_sql()
 
 CONSUME_NEW_REQUESTS_SQL = "SELECT msg_offset, timezone('UTC', broker_ts) AS broker_ts, value FROM loan_requests"
+
+
+def _rejects_sql() -> str:
+    from lendwise.plans import served as served_queries
+    return _score_runs_sql() + f"""
+SELECT r.run_start, r.id AS loan_data_id, {served_queries._MISSING_LIST} AS missing, r.n_requests
+FROM runs r JOIN served_loans s ON r.id = s.id WHERE NOT ({served_queries._SCORABLE})"""
+
+
+SCORING_REJECTS_BY_RUN_SQL = _rejects_sql()

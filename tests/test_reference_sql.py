@@ -44,6 +44,10 @@ CASES = [
     (feed.unknown_requested_ids, feed.UNKNOWN_REQUESTED_IDS_SQL),
     (feed.hot_requested_loans, feed.HOT_REQUESTED_LOANS_SQL),
     (feed.quarantine_reasons_by_day, feed.QUARANTINE_REASONS_BY_DAY_SQL),
+    (served.term_one_hot, served.TERM_ONE_HOT_SQL),
+    (served.assemble_feature_vectors, served.ASSEMBLE_FEATURE_VECTORS_SQL),
+    (served.unscorable_served_loans, served.UNSCORABLE_SERVED_LOANS_SQL),
+    (reporting.roc_auc_of_prediction_log, reporting.ROC_AUC_OF_PREDICTION_LOG_SQL),
 ]
 
 
@@ -76,7 +80,8 @@ def test_stream_results_match_reference_sql(spark, tables):
     for query, sql in [(jobs.score_request_runs, jobs.SCORE_REQUEST_RUNS_SQL),
                        (jobs.live_approval_by_region, jobs.LIVE_APPROVAL_BY_REGION_SQL),
                        (jobs.request_volume_by_window, jobs.REQUEST_VOLUME_BY_WINDOW_SQL),
-                       (jobs.consume_new_requests, jobs.CONSUME_NEW_REQUESTS_SQL)]:
+                       (jobs.consume_new_requests, jobs.CONSUME_NEW_REQUESTS_SQL),
+                       (jobs.scoring_rejects_by_run, jobs.SCORING_REJECTS_BY_RUN_SQL)]:
         got = sorted((tuple(_norm(x) for x in r) for r in query(spark, base).collect()), key=repr)
         want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
         assert got == want, query.__name__
