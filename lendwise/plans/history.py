@@ -434,3 +434,22 @@ SELECT column_name,
             WHEN column_name = 'id' THEN 'key' ELSE 'kept' END AS role
 FROM information_schema.columns WHERE table_name = 'loan_history'
 """
+
+SPARSE_COLUMN_PRUNING_SQL = f"""
+SELECT column_name, null_fraction, null_fraction <= 0.2 AS kept FROM ({COLUMN_NULL_FRACTIONS_SQL})
+"""
+
+CONFORM_NUMERIC_TEXT_SQL = "SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, " + ", ".join(
+    [f"{_double_sql(c)} AS {c}" for c in domain.DOUBLE_COLUMNS] + [f"{_int_sql(c)} AS {c}" for c in domain.INT_COLUMNS]
+) + " FROM loan_history"
+
+IMPUTE_LAST_PAYMENT_BY_REGION_SQL = f"""
+WITH f AS (SELECT id, CAST(extracted_at AS TIMESTAMP) AS extracted_at, {_REGION_CASE} AS region, last_pymnt_d
+           FROM ({_FINISHED_LABELLED})),
+m AS (SELECT region, last_pymnt_d AS mode
+      FROM (SELECT region, last_pymnt_d, count(*) AS n FROM f
+            WHERE region IS NOT NULL AND last_pymnt_d IS NOT NULL GROUP BY region, last_pymnt_d)
+      QUALIFY row_number() OVER (PARTITION BY region ORDER BY n DESC, last_pymnt_d) = 1)
+SELECT f.id, f.extracted_at, f.region, coalesce(f.last_pymnt_d, m.mode) AS last_pymnt_d
+FROM f LEFT JOIN m ON f.region = m.region
+"""

@@ -48,6 +48,9 @@ CASES = [
     (served.assemble_feature_vectors, served.ASSEMBLE_FEATURE_VECTORS_SQL),
     (served.unscorable_served_loans, served.UNSCORABLE_SERVED_LOANS_SQL),
     (reporting.roc_auc_of_prediction_log, reporting.ROC_AUC_OF_PREDICTION_LOG_SQL),
+    (history.sparse_column_pruning, history.SPARSE_COLUMN_PRUNING_SQL),
+    (history.conform_numeric_text, history.CONFORM_NUMERIC_TEXT_SQL),
+    (history.impute_last_payment_by_region, history.IMPUTE_LAST_PAYMENT_BY_REGION_SQL),
 ]
 
 
