@@ -128,3 +128,7 @@ QUALIFY rank <= 10"""
 QUARANTINE_REASONS_BY_DAY_SQL = _CLASSIFIED_SQL + """
 SELECT CAST(broker_ts AS DATE) AS day, reason, count(*) AS n_messages, min(msg_offset) AS first_offset
 FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+PUBLISH_REQUESTS_JSON_SQL = _DECODED_SQL + """
+SELECT msg_offset, CAST(json_object('id', id, 'loan_amnt', loan_amnt, 'purpose', purpose) AS VARCHAR) AS value
+FROM d WHERE id IS NOT NULL AND loan_amnt IS NOT NULL AND purpose IS NOT NULL"""

@@ -453,3 +453,28 @@ m AS (SELECT region, last_pymnt_d AS mode
 SELECT f.id, f.extracted_at, f.region, coalesce(f.last_pymnt_d, m.mode) AS last_pymnt_d
 FROM f LEFT JOIN m ON f.region = m.region
 """
+
+
+def _null_counts_after_conform_sql() -> str:
+    skip = set(domain.LEAKAGE_COLUMNS) | set(domain.IDENTIFIER_COLUMNS) | {"id"}
+    convert = {**{c: _double_sql(c) for c in domain.DOUBLE_COLUMNS}, **{c: _int_sql(c) for c in domain.INT_COLUMNS}}
+    parts = []
+    for c in schemas.RAW_TEXT_COLUMNS + ("extracted_at",):
+        if c in skip:
+            continue
+        value = convert.get(c, f'"{c}"')
+        parts.append(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE ({value}) IS NULL) AS null_count, "
+                     f"avg(CASE WHEN \"{c}\" IS NULL THEN 1.0 ELSE 0.0 END) AS frac FROM f")
+    emp = ("CASE emp_length WHEN '< 1 year' THEN 0 WHEN '1 year' THEN 1 WHEN '2 years' THEN 2 WHEN '3 years' THEN 3 "
+           "WHEN '4 years' THEN 4 WHEN '5 years' THEN 5 WHEN '6 years' THEN 6 WHEN '7 years' THEN 7 "
+           "WHEN '8 years' THEN 8 WHEN '9 years' THEN 9 WHEN '10+ years' THEN 10 END")
+    derived = [
+        "SELECT 'loan_describe_int' AS column_name, count(*) FILTER (WHERE loan_describe_int IS NULL), 0.0 FROM f",
+        f"SELECT 'region', count(*) FILTER (WHERE ({_REGION_CASE}) IS NULL), 0.0 FROM f",
+        f"SELECT 'emp_length_int', count(*) FILTER (WHERE ({emp}) IS NULL), 0.0 FROM f",
+    ]
+    body = "\nUNION ALL\n".join(parts + derived)
+    return f"WITH f AS ({_FINISHED_LABELLED})\nSELECT column_name, null_count FROM ({body}) WHERE frac <= 0.2"
+
+
+NULL_COUNTS_AFTER_CONFORM_SQL = _null_counts_after_conform_sql()

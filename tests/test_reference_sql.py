@@ -51,6 +51,8 @@ CASES = [
     (history.sparse_column_pruning, history.SPARSE_COLUMN_PRUNING_SQL),
     (history.conform_numeric_text, history.CONFORM_NUMERIC_TEXT_SQL),
     (history.impute_last_payment_by_region, history.IMPUTE_LAST_PAYMENT_BY_REGION_SQL),
+    (history.null_counts_after_conform, history.NULL_COUNTS_AFTER_CONFORM_SQL),
+    (feed.publish_requests_json, feed.PUBLISH_REQUESTS_JSON_SQL),
 ]
 
 
