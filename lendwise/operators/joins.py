@@ -33,14 +33,18 @@ def hot_keys(facts: DataFrame, key: str, min_share: float = 0.001, max_hot: int
 
 
 def join_hot_keys_split(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                        min_share: float = 0.001, max_hot: int = 1000) -> DataFrame:
+                        min_share: float = 0.001, max_hot: int = 1000,
+                        key_source: DataFrame | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` for a ``dim`` with one row per key, balanced under key skew.
 
     Supports inner and left joins (the fact side is preserved either way).
+    ``key_source`` is a cheaper frame holding the same keys (for example the
+    raw table behind an aggregated ``facts``) to find the hot keys in; any
+    choice of hot keys gives the same result, only the balance depends on it.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep the fact side whole")
-    hot = hot_keys(facts, key, min_share, max_hot)
+    hot = hot_keys(key_source if key_source is not None else facts, key, min_share, max_hot)
     if not hot:
         return facts.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(*hot)

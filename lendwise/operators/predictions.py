@@ -61,23 +61,33 @@ def latest_per_loan(log: DataFrame) -> DataFrame:
     )
 
 
-def scored_loan_report(log: DataFrame, loans: DataFrame) -> DataFrame:
+def _log_ids(log: DataFrame) -> DataFrame:
+    return log.select(parsing.whole_number_id("loan_data_id").alias("id"))
+
+
+def scored_loan_report(log: DataFrame, loans: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Every log row whose loan id matches a served loan, with all loan columns.
 
     An inner equi-join on the whole-number id.  A loan scored in many runs is
     a hot key on the log side, so the join splits hot loans off to a
     broadcast join (see :mod:`lendwise.operators.joins`) instead of sending
-    each of them to one task.
+    each of them to one task.  Hot loans are found in ``key_source`` (loan
+    ids only), by default the log's own id column.
     """
     typed = typed_log(log).filter(F.col("loan_data_id").isNotNull()).withColumnRenamed("loan_data_id", "id")
-    joined = joins.join_hot_keys_split(typed, loans, "id", how="inner")
+    source = key_source if key_source is not None else _log_ids(log)
+    joined = joins.join_hot_keys_split(typed, loans, "id", how="inner", key_source=source)
     return joined.select(*loans.columns, "pred_id", "prediction", "created_at")
 
 
 def report_without_retries(log: DataFrame, loans: DataFrame) -> DataFrame:
-    """Report rows with retried inserts counted once and NULL predictions dropped."""
+    """Report rows with retried inserts counted once and NULL predictions dropped.
+
+    Hot loans are looked up in the raw log's id column, so the retry
+    collapse runs once, for the join itself.
+    """
     collapsed = collapse_retries(log).filter(parsing.prediction_class("prediction").isNotNull())
-    return scored_loan_report(collapsed, loans)
+    return scored_loan_report(collapsed, loans, key_source=_log_ids(log))
 
 
 def scoring_kpis(report: DataFrame, by: str) -> DataFrame:
