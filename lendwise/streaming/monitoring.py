@@ -1,7 +1,7 @@
 """Operations feeds over the request stream: traffic per window and resumable consumption.
 
 Both jobs follow the same replay-safe pattern as the scoring stream: each
-micro-batch writes what it saw to a log partitioned by (hour, batch) with
+micro-batch writes what it saw to a log partitioned by (day, batch) with
 partition overwrites, then recomputes only the hours it touched.  A late
 message re-opens its window instead of being dropped, however late it is, so
 no event-time state has to be kept in the state store.
@@ -20,6 +20,7 @@ from lendwise.sources import tables
 
 WINDOW_ID = "window_id"
 WINDOW_HOUR = "window_hour"
+WINDOW_DAY = "window_day"
 
 MESSAGE_LOG_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -28,6 +29,7 @@ MESSAGE_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField(WINDOW_ID, T.LongType()),
     T.StructField(WINDOW_HOUR, T.LongType()),
+    T.StructField(WINDOW_DAY, T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -74,9 +76,14 @@ class RequestVolumeJob:
             (F.floor(F.unix_seconds("broker_ts") / self.window_seconds) * self.window_seconds).cast("long")
             .alias(WINDOW_ID),
             F.lit(batch_id).cast("long").alias("batch_id"),
-        ).withColumn(WINDOW_HOUR, (F.floor(F.col(WINDOW_ID) / 3600) * 3600).cast("long")).persist()
+        ).withColumns({
+            WINDOW_HOUR: (F.floor(F.col(WINDOW_ID) / 3600) * 3600).cast("long"),
+            WINDOW_DAY: (F.floor(F.col(WINDOW_ID) / 86400) * 86400).cast("long"),
+        }).persist()
         try:
-            tables.overwrite_partitions(log.repartition(WINDOW_HOUR), self.log_path, [WINDOW_HOUR, "batch_id"])
+            # Written by the batch's own tasks (no shuffle), by day, each file sorted by hour.
+            rows = log.sortWithinPartitions(WINDOW_DAY, WINDOW_HOUR)
+            tables.overwrite_partitions(rows, self.log_path, [WINDOW_DAY, "batch_id"])
             hours = [r[WINDOW_HOUR] for r in log.select(WINDOW_HOUR).distinct().collect()]
         finally:
             log.unpersist()
@@ -85,14 +92,16 @@ class RequestVolumeJob:
 
     def recompute(self, hours: list[int]) -> None:
         """Recompute every window of the given hours from the message log."""
+        days = sorted({h - h % 86400 for h in hours})
         log = (self.spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(self.log_path)
-               .filter(F.col(WINDOW_HOUR).isin(*hours)))
+               .filter(F.col(WINDOW_DAY).isin(*days) & F.col(WINDOW_HOUR).isin(*hours)))
         stats = log.groupBy(WINDOW_ID, WINDOW_HOUR).agg(
             F.count(F.lit(1)).alias("n_messages"),
             F.count_if("usable").alias("n_usable"),
             F.count_distinct(F.when(F.col("usable"), F.col("id"))).alias("n_distinct_ids"),
             F.count_if("malformed").alias("n_malformed"),
         )
+        # At most twelve windows per hour: one small file per hour.
         tables.overwrite_partitions(stats.select(*[f.name for f in WINDOW_SCHEMA.fields]).repartition(WINDOW_HOUR),
                                     self.windows_path, [WINDOW_HOUR])
 

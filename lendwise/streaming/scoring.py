@@ -29,6 +29,7 @@ and the partition overwrites make the replay harmless.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,21 @@ def day_of(epoch_seconds: str = RUN_ID):
     return (F.floor(F.col(epoch_seconds) / 86400) * 86400).cast("long")
 
 
-def _by_hour(df: DataFrame) -> DataFrame:
-    """One write task per hour, so each hour partition is one file."""
-    return df.repartition(RUN_HOUR)
+# Rows per output file; an hour with more rows is written by several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def _by_hour(df: DataFrame, n_rows: int, n_hours: int) -> DataFrame:
+    """Group rows into write tasks by hour, about ``ROWS_PER_FILE`` rows per task.
+
+    A small hour is one file; a large one is split by a hash of the loan id,
+    so no hour is written whole by one task.
+    """
+    buckets = max(1, math.ceil(n_rows / max(1, n_hours) / ROWS_PER_FILE))
+    if buckets == 1:
+        return df.repartition(RUN_HOUR)
+    salt = F.pmod(F.xxhash64("loan_data_id"), F.lit(buckets))
+    return df.repartition(max(1, n_hours) * buckets, RUN_HOUR, salt)
 
 
 @dataclass
@@ -115,9 +128,10 @@ class RequestScoringJob:
                       .select("msg_offset", "broker_ts", "id",
                               run_id("broker_ts", self.run_seconds).alias(RUN_ID), "batch_id")
                       .withColumns({RUN_HOUR: hour_of(RUN_ID), RUN_DAY: day_of(RUN_ID)}))
-            # The log is partitioned by day and sorted by hour inside each file, so a re-read of
-            # some hours prunes by partition and then by row-group statistics.
-            log_rows = usable.repartition(RUN_DAY).sortWithinPartitions(RUN_HOUR, RUN_ID)
+            # The log is partitioned by day and each task's file is sorted by hour, so a re-read
+            # of some hours prunes by partition and then by row-group statistics.  The batch's own
+            # tasks write it: no shuffle, and no day funnelled through one task.
+            log_rows = usable.sortWithinPartitions(RUN_DAY, RUN_HOUR, RUN_ID)
             tables.overwrite_partitions(log_rows, self.paths.requests, [RUN_DAY, "batch_id"])
 
             # The hours of one batch span its time range: one or two values in steady state.
@@ -146,12 +160,13 @@ class RequestScoringJob:
         side = F.broadcast(per_run) if n_pairs <= ID_BROADCAST_LIMIT else per_run
         matched = self.loans.join(side, self.loans["id"] == side["loan_data_id"], "inner").persist()
         try:
-            tables.overwrite_partitions(_by_hour(self._rejects(matched)), self.paths.rejects, [RUN_HOUR])
+            tables.overwrite_partitions(_by_hour(self._rejects(matched), n_pairs, len(hours)),
+                                        self.paths.rejects, [RUN_HOUR])
             p = self.weights.probability()
             report = features.scorable(matched).select(
                 *self.loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
                 p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR)
-            tables.overwrite_partitions(_by_hour(report), self.paths.report, [RUN_HOUR])
+            tables.overwrite_partitions(_by_hour(report, n_pairs, len(hours)), self.paths.report, [RUN_HOUR])
         finally:
             matched.unpersist()
             per_run.unpersist()
