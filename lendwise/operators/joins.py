@@ -16,25 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(facts: DataFrame, key: str, min_share: float = 0.001, max_hot: int = 1000) -> list:
+def hot_keys(facts: DataFrame, key: str, min_share: float = 0.001, max_hot: int = 1000,
+             min_rows: int = 0) -> list:
     """Keys holding at least ``min_share`` of the rows, at most ``max_hot`` of them (largest first).
 
     One narrow aggregation over the key column; the map-side partial
     aggregation collapses each hot key to one row per task before the shuffle.
+    With fewer than ``min_rows`` keyed rows no key is reported: a single task
+    handles even the hottest key of such a table.
     """
     keyed = facts.filter(F.col(key).isNotNull())
     totals = keyed.count()
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    if totals == 0:
+    if totals == 0 or totals < min_rows:
         return []
     threshold = max(1, math.ceil(min_share * totals))
     top = counts.filter(F.col("__n") >= F.lit(threshold)).orderBy(F.desc("__n")).limit(max_hot)
     return [r[key] for r in top.select(key).collect()]
 
 
+# Below this many fact rows the split is not worth its extra job.
+SPLIT_MIN_ROWS = 1_000_000
+
+
 def join_hot_keys_split(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                         min_share: float = 0.001, max_hot: int = 1000,
-                        key_source: DataFrame | None = None) -> DataFrame:
+                        key_source: DataFrame | None = None, min_rows: int = SPLIT_MIN_ROWS) -> DataFrame:
     """``facts.join(dim, key, how)`` for a ``dim`` with one row per key, balanced under key skew.
 
     Supports inner and left joins (the fact side is preserved either way).
@@ -44,7 +51,7 @@ def join_hot_keys_split(facts: DataFrame, dim: DataFrame, key: str, how: str = "
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep the fact side whole")
-    hot = hot_keys(key_source if key_source is not None else facts, key, min_share, max_hot)
+    hot = hot_keys(key_source if key_source is not None else facts, key, min_share, max_hot, min_rows)
     if not hot:
         return facts.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(*hot)

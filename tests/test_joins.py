@@ -13,8 +13,8 @@ def test_split_join_equals_plain_join_under_skew(spark):
         .unionByName(spark.createDataFrame([(7, 70), (8, 80)], "k long, v long"))
     assert 7 in joins.hot_keys(facts, "k") and 8 in joins.hot_keys(facts, "k")
     for how in ("inner", "left"):
-        a = sorted(map(tuple, joins.join_hot_keys_split(facts, dim, "k", how).select("k", "row", "v").collect()),
-                   key=repr)
+        split = joins.join_hot_keys_split(facts, dim, "k", how, min_rows=0)
+        a = sorted(map(tuple, split.select("k", "row", "v").collect()), key=repr)
         b = sorted(map(tuple, facts.join(dim, "k", how).select("k", "row", "v").collect()), key=repr)
         assert a == b
 
@@ -24,3 +24,9 @@ def test_no_hot_keys_falls_back_to_plain_join(spark):
     dim = spark.createDataFrame([(1, 10)], "k long, v long")
     assert joins.hot_keys(facts, "k", min_share=0.9) == []
     assert [tuple(r) for r in joins.join_hot_keys_split(facts, dim, "k", min_share=0.9).collect()] == [(1, "a", 10)]
+
+
+def test_small_tables_are_not_split(spark):
+    facts = spark.createDataFrame([(7, i) for i in range(50)], "k long, row long")
+    assert joins.hot_keys(facts, "k", min_rows=1000) == []
+    assert joins.hot_keys(facts, "k") == [7]
