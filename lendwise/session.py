@@ -2,12 +2,13 @@
 
 Jobs that must write intermediate or published tables put them under the
 folder the cluster names in ``spark.checkpoint.dir``, which every executor can
-reach.  Only when no folder is configured (a local session, as in tests) do we
-create one for the process.
+reach.  Only a local session, as in tests, may leave it unset: it then gets a
+folder of its own for the process.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,7 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
-    context); a local folder is created only when neither is set.
+    context).  A local session without either gets a temporary folder; on a
+    cluster the executors could not share one, so that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="lendwise-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
