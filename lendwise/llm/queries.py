@@ -6,10 +6,10 @@ documents, labels, benchmark, embeddings and pages as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import mixing, sharding
+from lendwise.llm import language, mixing, sharding
 from lendwise.sources.tables import table_path
 
 
@@ -28,3 +28,15 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", sharding.row_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
     return sharding.number_slots(docs).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed fold of the documents: the checksum of the id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them."""
+    docs = _table(spark, base, "documents")
+    model = language.learn(docs.filter(_remainder(3) != 1))
+    return language.identify(docs, model, "doc_id", (_remainder(3) == 1).alias("held_out"))
