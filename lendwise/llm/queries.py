@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import language, mixing, sharding
+from lendwise.llm import language, mixing, sharding, toxicity
 from lendwise.sources.tables import table_path
 
 
+#: Probability from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
@@ -40,3 +44,11 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     model = language.learn(docs.filter(_remainder(3) != 1))
     return language.identify(docs, model, "doc_id", (_remainder(3) == 1).alias("held_out"))
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labels."""
+    docs = _table(spark, base, "documents")
+    model = toxicity.learn(docs, _table(spark, base, "labels").filter(_remainder(4) != 2))
+    scored = toxicity.score_texts(docs, model, "doc_id", (_remainder(4) == 2).alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
