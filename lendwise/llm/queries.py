@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import language, mixing, sharding, toxicity
+from lendwise.llm import contamination, language, mixing, sharding, toxicity
 from lendwise.sources.tables import table_path
 
 
@@ -52,3 +52,10 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.learn(docs, _table(spark, base, "labels").filter(_remainder(4) != 2))
     scored = toxicity.score_texts(docs, model, "doc_id", (_remainder(4) == 2).alias("held_out"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def measure_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document that stand in benchmark items, and the items found."""
+    found = contamination.measure(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

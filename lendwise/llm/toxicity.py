@@ -30,7 +30,7 @@ from lendwise.llm.words import SPACED, Words, owners, slices, split_words
 TRAINING_TEXTS = 20_000
 #: Words of those texts that it learns from: those most tied to toxic texts, and any others.
 SUSPECT_WORDS, OTHER_WORDS = 2_000, 8_000
-LANDMARKS = 500
+LANDMARKS = 300
 #: Characters that a triple may span, and the factor for each one skipped.
 SPAN, DECAY = 8, 0.5
 RIDGE = 0.02
