@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import contamination, language, mixing, sharding, toxicity
+from lendwise.llm import contamination, language, mixing, sharding, toxicity, vectors
 from lendwise.sources.tables import table_path
 
 
@@ -59,3 +59,8 @@ def measure_contamination(spark: SparkSession, base: str) -> DataFrame:
     found = contamination.measure(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def link_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Near copies among the embeddings of each label."""
+    return vectors.link_vectors(_table(spark, base, "embeddings"))
