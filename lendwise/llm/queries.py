@@ -6,10 +6,13 @@ documents, labels, benchmark, embeddings and pages as Parquet.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import contamination, language, mixing, sharding, toxicity, vectors
+from lendwise import session
+from lendwise.llm import contamination, language, mixing, sharding, toxicity, vectors, warc
 from lendwise.sources.tables import table_path
 
 
@@ -64,3 +67,12 @@ def measure_contamination(spark: SparkSession, base: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Near copies among the embeddings of each label."""
     return vectors.link_vectors(_table(spark, base, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Store all pages as web archives and read their records back."""
+    files = warc.write_archives(_table(spark, base, "pages"), session.work_path(spark, "archives"),
+                                datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_archives(files, payloads=False).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
