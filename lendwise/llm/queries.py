@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import session
-from lendwise.llm import contamination, language, mixing, sharding, toxicity, vectors, warc
+from lendwise.llm import contamination, language, mixing, overlap, sharding, toxicity, vectors, warc
 from lendwise.sources.tables import table_path
 
 
@@ -76,3 +76,8 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return warc.read_archives(files, payloads=False).select(
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def group_similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return overlap.group_similar(_table(spark, base, "documents"))
