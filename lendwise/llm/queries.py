@@ -81,3 +81,11 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return overlap.group_similar(_table(spark, base, "documents"))
+
+
+def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    raise NotImplementedError
