@@ -6,8 +6,9 @@ they are combined by exclusive or, so a shingle that only one of two sets has ch
 one piece at most, and the sketches' distance never exceeds the sets' difference.
 Similar sets differ in at most D shingles, so of any D + 1 pieces that both rank
 first, one is equal in both.  Only such pieces are joined, within bands of set size,
-and the pairs found are checked on the full sets.  Fuller pieces rank first, since
-they hardly ever agree by chance.
+and the pairs found are checked by their sketches' distance, then on the full sets.
+Pieces that many documents have, such as those of a common passage, rank last, and
+fuller pieces before emptier ones, so that pieces hardly ever agree by chance.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Sizes within a band differ by this factor; pieces of a sketch hold so many shingles on average at most.
 BAND, FILL, FEWEST_PIECES = 1.5, 2.5, 32
+#: Pieces found in OFTEN of one in SAMPLE documents rank last; the table of them has so many places.
+SAMPLE, OFTEN, PLACES = 16, 3, 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +64,7 @@ def _most_changes(sizes: np.ndarray) -> np.ndarray:
     return (sizes + largest) * (100 - PERCENT) // (100 + PERCENT)
 
 
-def _pieces(shingles: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pieces(shingles: np.ndarray, bounds: np.ndarray, bands: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces by which each set is joined in its band: the set's number and the piece."""
     sizes = np.diff(bounds)
     pieces = np.maximum(np.ceil(BAND ** (bands + 1) / FILL), FEWEST_PIECES).astype(np.uint64)
@@ -73,22 +76,28 @@ def _pieces(shingles: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> tupl
     some = parity != 0
     owner, place, parity = owner[some], place[some], parity[some]
     key = mix(parity ^ mix((bands[owner].astype(np.uint64) << np.uint64(40)) + place))
-    rank = np.lexsort((key, -np.bitwise_count(parity).astype(np.int8), owner))
+    last = frequent[(key & np.uint64(PLACES - 1)).astype(np.int64)]
+    rank = np.lexsort((key, last * 64 - np.bitwise_count(parity).astype(np.int8), owner))
     owner, key = owner[rank], key[rank]
     starts = np.searchsorted(owner, np.arange(len(sizes)))
     first = np.arange(len(owner)) - starts[owner] <= _most_changes(sizes)[owner]
     return owner[first], key[first]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        shingles, bounds = shingle_sets(batch.column("text"))
-        yield pa.record_batch({"key": batch.column("key"), "n_shingles": pa.array(np.diff(bounds)),
-                               "set_id": pa.array(_set_ids(shingles, bounds))})
+def _parities(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bit sketch of each set, of the next power of two from its size on: the parities of its hashes."""
+    sizes = np.diff(bounds)
+    bits = np.exp2(np.ceil(np.log2(np.maximum(sizes, 64)))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = starts[owner] + (shingles & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    parity = (np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8)
+    longs = np.packbits(parity, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays((starts // 64).astype(np.int32), longs)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces with the sets that have them.
+def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pieces with the sets that have them, and a row without piece for each document.
 
     Sets of one slice that share a piece are tied to the first of them here, so that
     only one row of a frequent piece leaves each slice without a ``pivot``.
@@ -96,6 +105,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles, bounds = shingle_sets(batch.column("text"))
         ids = _set_ids(shingles, bounds)
+        yield pa.record_batch({"piece": pa.nulls(len(ids), pa.int64()), "set_id": pa.array(ids),
+                               "pivot": pa.array(np.diff(bounds)), "key": batch.column("key"),
+                               "parities": _parities(shingles, bounds)})
         _, kept = np.unique(ids, return_index=True)
         kept = kept[ids[kept] != 0]
         if not len(kept):
@@ -104,24 +116,44 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         which = np.repeat(bounds[kept] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
         shingles, bounds, ids = shingles[which], np.concatenate([[0], np.cumsum(sizes)]), ids[kept]
         bands = np.floor(np.log(sizes) / np.log(BAND) + 1e-9).astype(np.int64)
-        owner, key = _pieces(shingles, bounds, bands)
+        owner, key = _pieces(shingles, bounds, bands, frequent)
         # A set near the upper end of its band may also be like a larger one of the next.
         upper = np.floor(np.log(sizes * 100 // PERCENT) / np.log(BAND) + 1e-9).astype(np.int64) > bands
-        above, more = _pieces(shingles, bounds, bands + 1)
+        above, more = _pieces(shingles, bounds, bands + 1, frequent)
         owner = np.concatenate([owner, above[upper[above]]])
         key = np.concatenate([key, more[upper[above]]])
         order = np.lexsort((ids[owner], key))
         key, ids = key[order].view(np.int64), ids[owner[order]]
         begins = np.append(True, key[1:] != key[:-1])
         pivot = ids[np.flatnonzero(begins)][np.cumsum(begins) - 1]
-        yield pa.record_batch({"piece": pa.array(key), "set_id": pa.array(ids), "pivot": pa.array(pivot, mask=begins)})
+        yield pa.record_batch({"piece": pa.array(key), "set_id": pa.array(ids), "pivot": pa.array(pivot, mask=begins),
+                               "key": pa.nulls(len(ids), batch.schema.field("key").type),
+                               "parities": pa.nulls(len(ids), pa.list_(pa.int64()))})
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles, bounds = shingle_sets(batch.column("text"))
-        yield pa.record_batch({"set_id": batch.column("set_id"), "shingles": pa.ListArray.from_arrays(
+        rows = pa.record_batch({"set_id": batch.column("set_id"), "shingles": pa.ListArray.from_arrays(
             bounds.astype(np.int32), shingles.view(np.int64))})
+        # Of rows that share a key, only the wanted text counts.
+        yield rows.filter(pa.array(_set_ids(shingles, bounds) == rows.column("set_id").to_numpy()))
+
+
+def _plausible(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sizes and sketches allow enough similarity."""
+    about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("p"))
+    one = about.select(F.col("set_id").alias("a"), F.col("n").alias("n1"), F.col("p").alias("p1"))
+    other = about.select(F.col("set_id").alias("b"), F.col("n").alias("n2"), F.col("p").alias("p2"))
+    # The sketch of the larger set may be twice as long; its halves combine to the shorter one.
+    half = F.least(F.size("p1"), F.size("p2"))
+    folded = [F.when(F.size(p) == half, F.col(p)).otherwise(
+        F.zip_with(F.slice(p, F.lit(1), half), F.slice(p, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
+        for p in ("p1", "p2")]
+    distance = F.aggregate(F.zip_with(*folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return (pairs.join(one, "a").join(other, "b")
+            .filter(100 * F.least("n1", "n2") >= PERCENT * F.greatest("n1", "n2"))
+            .filter((100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("n1") + F.col("n2"))).select("a", "b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,9 +161,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
-    smaller, larger = F.least(F.size("one"), F.size("other")), F.greatest(F.size("one"), F.size("other"))
-    return (pairs.join(one, "a").join(other, "b").filter(100 * smaller >= PERCENT * larger)
-            .filter(100 * common >= PERCENT * (smaller + larger - common)).select("a", "b"))
+    return (pairs.join(one, "a").join(other, "b")
+            .filter(100 * common >= PERCENT * (F.size("one") + F.size("other") - common)).select("a", "b"))
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,26 +181,41 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     work = session.work_path(spark, "overlap")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    rows.mapInArrow(_describe, f"key {kind}, n_shingles long, set_id long").write.parquet(f"{work}/sets")
-    described = spark.read.parquet(f"{work}/sets")
-
-    pieces = rows.mapInArrow(_sketch, "piece long, set_id long, pivot long")
-    by_piece = Window.partitionBy("piece").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    across = pieces.filter("pivot is null").select("piece", "set_id", F.first("set_id").over(by_piece).alias("pivot"))
-    (across.filter("set_id <> pivot").write.parquet(f"{work}/shared/across=1"))
-    (pieces.filter("pivot is not null and set_id <> pivot").write.parquet(f"{work}/shared/across=0"))
-    shared = spark.read.parquet(f"{work}/shared").select("piece", "set_id", "pivot")
-
-    pair = [F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")]
-    shared.select(*pair).distinct().write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = described.join(ids, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
-    rows.join(wanted, "key").mapInArrow(_shingles, "set_id long, shingles array<long>").write.parquet(f"{work}/shingles")
-    sets = spark.read.parquet(f"{work}/shingles").dropDuplicates(["set_id"])
-    _similar(pairs, sets).write.parquet(f"{work}/links/round=1")
-    groups = connected_components(spark.read.parquet(f"{work}/links/round=1"))
-
+    columns = f"piece long, set_id long, pivot long, key {kind}, parities array<long>"
+    # The sample only decides which pieces rank last; any ranking finds all pairs.
+    sampled = (rows.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLE)) == 0)
+               .mapInArrow(lambda batches: _sketch(batches, np.zeros(PLACES, bool)), columns).filter("piece is not null"))
+    places = (sampled.groupBy("piece").count().filter(F.col("count") >= OFTEN)
+              .select((F.col("piece").bitwiseAND(PLACES - 1)).cast("int").alias("place")).distinct().toPandas()["place"])
+    frequent = np.zeros(PLACES, bool)
+    frequent[places.to_numpy(np.int64)] = True
+    pieces = rows.mapInArrow(lambda batches: _sketch(batches, frequent), columns)
+    # Only rows without a pivot meet at their piece; all others may go anywhere.
+    meeting = F.when(F.col("pivot").isNull(), F.col("piece")).otherwise(F.xxhash64("piece", "set_id", "key"))
+    by_piece = Window.partitionBy("meeting").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.first(F.when(F.col("pivot").isNull(), F.col("set_id")), ignorenulls=True).over(by_piece)
+    (pieces.withColumn("meeting", meeting).withColumn("pivot", F.coalesce("pivot", first))
+     .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull())
+     .drop("meeting").write.partitionBy("document").parquet(f"{work}/sketches"))
+    found = spark.read.schema(
+        f"piece long, set_id long, pivot long, key {kind}, parities array<long>, "
+                              "document boolean").parquet(f"{work}/sketches")
+    described = found.filter("document").select("key", F.col("pivot").alias("n_shingles"), "set_id", "parities")
+    shared = found.filter("not document").select("piece", "set_id", "pivot")
+
+    def check(pairs: DataFrame, number: int) -> DataFrame:
+        """Write the similar ones of the pairs, and return all links found so far."""
+        _plausible(pairs, described).write.parquet(f"{work}/pairs-{number}")
+        likely = spark.read.parquet(f"{work}/pairs-{number}")
+        ids = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = described.join(ids, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
+        rows.join(wanted, "key").mapInArrow(_shingles, "set_id long, shingles array<long>").write.parquet(
+            f"{work}/shingles-{number}")
+        _similar(likely, spark.read.parquet(f"{work}/shingles-{number}")).write.parquet(f"{work}/links/round={number}")
+        return spark.read.parquet(f"{work}/links").select("a", "b")
+
+    pairs = shared.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
+    groups = connected_components(check(pairs, 1))
     members = (shared.select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
                .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
@@ -177,12 +223,9 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                                           F.max("component").alias("high")).filter("n > 2 and low <> high"))
     left = members.join(mixed.select("piece"), "piece")
     right = left.select("piece", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-    open_pairs = (left.join(right, "piece").filter("component < other_component")
-                  .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-                  .distinct().join(pairs, ["a", "b"], "left_anti"))
-    _similar(open_pairs, sets).write.parquet(f"{work}/links/round=2")
-
-    groups = connected_components(spark.read.parquet(f"{work}/links").select("a", "b"))
+    rest = (left.join(right, "piece").filter("component < other_component")
+            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+    groups = connected_components(check(rest, 2))
     known = described.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     first = known.filter("component is not null").groupBy("component").agg(F.min("key").alias("first"))
