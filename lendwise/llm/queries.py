@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import session
-from lendwise.llm import contamination, language, mixing, overlap, sharding, toxicity, vectors, warc
+from lendwise.llm import contamination, language, likelihood, mixing, overlap, sharding, toxicity, vectors, warc
 from lendwise.sources.tables import table_path
 
 
@@ -88,4 +88,7 @@ def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """The log probability of each document, learned from nine tenths of them."""
+    scored = likelihood.score_texts(_table(spark, base, "documents"), _remainder(10) != 0)
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.words import SPACED, Words, owners, slices, split_words
+from lendwise.llm.words import SPACED, Words, owners, slices, split_words, take_words
 
 #: Labelled texts that the machine learns from, at most; chosen by a hash of the key.
 TRAINING_TEXTS = 20_000
@@ -152,20 +152,12 @@ def text_values(texts: pa.Array, triples: np.ndarray, bias: float) -> np.ndarray
     out = np.full(len(texts), bias)
     if len(words.offsets) > 1:
         _, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        values = (word_values(_take(words, first), triples) + bias)[place]
+        values = (word_values(take_words(words, first), triples) + bias)[place]
         full = np.flatnonzero(np.diff(words.bounds))
         out[full] = np.maximum.reduceat(values, words.bounds[full])
     return out
 
 
-def _take(words: Words, which: np.ndarray) -> Words:
-    """Some of the words, as the words of one text."""
-    sizes = np.diff(words.offsets)[which]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    source = np.arange(offsets[-1]) + np.repeat(words.offsets[which] - offsets[:-1], sizes)
-    return Words(words.letters[source], offsets, np.array([0, len(which)]))
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word stands."""
     for batch in slices(batches):
@@ -177,7 +169,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = batch.column("toxic").to_numpy(zero_copy_only=False)[once % batch.num_rows]
         toxic = np.bincount(once // batch.num_rows, label, len(first)).astype(np.int64)
         clean = np.bincount(once // batch.num_rows, 1 - label, len(first)).astype(np.int64)
-        yield pa.record_batch({"word": _take(words, first).strings().cast(pa.string()),
+        yield pa.record_batch({"word": take_words(words, first).strings().cast(pa.string()),
                                "toxic": pa.array(toxic), "clean": pa.array(clean)})
 
 

@@ -87,6 +87,14 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     return Words(_LOWER[letters] if lower else letters, offsets, bounds)
 
 
+def take_words(words: Words, which: np.ndarray) -> Words:
+    """Some of the words, as the words of one text."""
+    sizes = np.diff(words.offsets)[which]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    source = np.arange(offsets[-1]) + np.repeat(words.offsets[which] - offsets[:-1], sizes)
+    return Words(words.letters[source], offsets, np.array([0, len(which)]))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about SLICE_BYTES of text, or one longer text."""
     for batch in batches:
