@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import session
-from lendwise.llm import contamination, language, likelihood, mixing, overlap, sharding, toxicity, vectors, warc
+from lendwise.llm import contamination, language, likelihood, mixing, overlap, repeats, sharding, toxicity, vectors, warc
 from lendwise.sources.tables import table_path
 
 
@@ -84,7 +84,9 @@ def group_similar_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """Words of each document that repeat an earlier passage, and a checksum of the others."""
+    return repeats.remove_repeats(_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
 def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
