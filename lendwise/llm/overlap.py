@@ -126,6 +126,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
         key, ids = key[order].view(np.int64), ids[owner[order]]
         begins = np.append(True, key[1:] != key[:-1])
         pivot = ids[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        order = np.argsort(ids, kind="stable")  # rows of one set in a row take less room in a shuffle
+        key, ids, pivot, begins = key[order], ids[order], pivot[order], begins[order]
         yield pa.record_batch({"piece": pa.array(key), "set_id": pa.array(ids), "pivot": pa.array(pivot, mask=begins),
                                "key": pa.nulls(len(ids), batch.schema.field("key").type),
                                "parities": pa.nulls(len(ids), pa.list_(pa.int64()))})
@@ -219,8 +221,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     members = (shared.select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
                .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = (members.groupBy("piece").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).filter("n > 2 and low <> high"))
+    # Pieces that the same sets have lead to the same pairs; one of them is enough.
+    mixed = (members.groupBy("piece")
+             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("who"))
+             .filter("n > 2 and low <> high").groupBy("n", "who").agg(F.min("piece").alias("piece")))
     left = members.join(mixed.select("piece"), "piece")
     right = left.select("piece", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
     rest = (left.join(right, "piece").filter("component < other_component")
