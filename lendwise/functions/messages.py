@@ -51,9 +51,12 @@ def single_json_value(text: Column) -> Column:
     ``try_parse_json`` stops at the end of the first value and ignores
     trailing text such as ``{"a": 1} x``.  Wrapped in brackets, such text is
     no longer a valid array (or is an array of more than one value), so
-    requiring an array of length one rejects it.
+    requiring an array of length one rejects it.  That check stops at the first
+    closing bracket, so the text must also leave a member after it readable.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"e":1}')))
+    return F.coalesce(one & (F.try_variant_get(framed, "$.e", "int") == 1), F.lit(False))
 
 
 def _member(parsed: Column, name: str, json_type: str, spark_type: str) -> Column:

@@ -19,9 +19,6 @@ from lendwise import domain
 INTERCEPT = "intercept"
 TERM_PREFIX = "term="
 
-# A coefficient table larger than this is not a model of this shape.
-MAX_WEIGHT_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class LinearWeights:
@@ -47,10 +44,9 @@ class LinearWeights:
 
     @classmethod
     def from_table(cls, weights: DataFrame) -> "LinearWeights":
-        rows = weights.select("feature", "slot", "weight").limit(MAX_WEIGHT_ROWS + 1).collect()
-        if len(rows) > MAX_WEIGHT_ROWS:
-            raise ValueError(f"coefficient table has more than {MAX_WEIGHT_ROWS} rows")
-        return cls.from_rows(rows)
+        """The coefficients of the model's inputs; rows of other features are ignored."""
+        used = F.col("feature").isin(INTERCEPT, *domain.NUMERIC_FEATURES) | F.col("feature").startswith(TERM_PREFIX)
+        return cls.from_rows(weights.filter(used).select("feature", "slot", "weight").collect())
 
     def margin(self, term_col: str = domain.TERM_COLUMN) -> Column:
         """z = intercept + sum(weight * feature) + weight of the matching term slot."""

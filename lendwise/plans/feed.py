@@ -51,7 +51,7 @@ def publish_requests_json(spark: SparkSession, base: str) -> DataFrame:
     out = requests.publishable_requests(_decoded(spark, base))
     path = session.work_path(spark, "published_requests")
     feed.publish_files(out, path, mode="errorifexists")
-    return tables.read_parquet(spark, path)
+    return tables.read_parquet(spark, path).select("msg_offset", F.col("value").cast(out.schema["value"].dataType).alias("value"))
 
 
 def approx_distinct_requested_loans(spark: SparkSession, base: str, rsd: float = 0.05) -> DataFrame:

@@ -135,7 +135,7 @@ def column_roles(columns: list[str]) -> list[tuple[str, str]]:
 
 def drop_leakage_and_identifiers(spark: SparkSession, base: str) -> DataFrame:
     """Which raw columns the prepare job drops as leakage or identifiers."""
-    raw = _raw(spark, base)
+    raw = tables.read_parquet(spark, tables.table_path(base, "loan_history"))
     return spark.createDataFrame(column_roles(raw.columns), "column_name string, role string")
 
 

@@ -3,12 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise import domain, session
 from lendwise.operators import predictions
 from lendwise.sources import tables
 
 
+
+def scoring_run_latency(spark: SparkSession, base: str) -> DataFrame:
+    """How long after its last message each scoring run wrote its output, against the five-minute limit.
+
+    A retried run counts until its last write.  What cannot be known is NULL.
+    """
+    output = tables.read_table(spark, base, "run_output").select("run_start", "msg_offset", "written_at")
+    sent = tables.read_table(spark, base, "loan_requests").select("msg_offset", "broker_ts")
+    seconds = (F.unix_micros("written_at") - F.unix_micros("last_message_at")) / 1_000_000
+    limit = domain.RUN_SECONDS
+    return (output.join(sent, "msg_offset", "left").groupBy("run_start")
+            .agg(F.max("broker_ts").alias("last_message_at"), F.max("written_at").alias("written_at"))
+            .withColumn("latency_seconds", seconds)
+            .withColumn("within_limit", F.col("latency_seconds") <= limit))
+
+
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return tables.score_log(spark, base)
 

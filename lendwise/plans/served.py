@@ -30,7 +30,7 @@ def numeric_summary(spark: SparkSession, base: str) -> DataFrame:
 def columns_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Served loan columns with their type and kind, to pick correlation and encoding inputs."""
     rows = [(f.name, profiling.type_name(f.dataType), profiling.kind_of(f.dataType))
-            for f in _loans(spark, base).schema.fields]
+            for f in tables.read_parquet(spark, tables.table_path(base, "served_loans")).schema.fields]
     return spark.createDataFrame(rows, "column_name string, data_type string, kind string")
 
 

@@ -73,5 +73,13 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = doma
 
 
 def publish_files(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Publish messages to a file feed that :func:`stream_parquet_feed` can consume."""
-    messages.write.mode(mode).parquet(path)
+    """Publish messages to a file feed that :func:`stream_parquet_feed` can consume.
+
+    ``msg_offset`` and ``value`` are required; a message without ``broker_ts`` is
+    stamped with the time of publishing, as a broker would.
+    """
+    given = set(messages.columns)
+    defaults = {"msg_partition": F.lit(0), "topic": F.lit(domain.REQUEST_TOPIC), "broker_ts": F.current_timestamp()}
+    (messages.withColumns({name: value for name, value in defaults.items() if name not in given})
+     .withColumn("value", F.col("value").cast("binary"))
+     .select("msg_offset", "msg_partition", "topic", "broker_ts", "value").write.mode(mode).parquet(path))

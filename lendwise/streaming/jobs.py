@@ -18,7 +18,7 @@ from lendwise.streaming.scoring import RequestScoringJob
 
 def scoring_job(spark: SparkSession, base: str, out_dir: str | None = None) -> RequestScoringJob:
     weights = scoring.LinearWeights.from_table(tables.model_weights(spark, base))
-    return RequestScoringJob(spark, tables.served_loans(spark, base), weights,
+    return RequestScoringJob(spark, lambda: tables.served_loans(spark, base), weights,
                              out_dir or session.work_path(spark, "request_scoring"))
 
 
@@ -43,7 +43,7 @@ def score_request_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def live_approval_by_region(spark: SparkSession, base: str) -> DataFrame:
-    """Running approvals per region, fed by the scoring stream's per-run region counts."""
+    """Running approvals per region, from the scoring stream's report."""
     return _run_scoring(spark, base).live_approval_by_region()
 
 

@@ -30,6 +30,7 @@ and the partition overwrites make the replay harmless.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,14 +106,19 @@ class ScoringPaths:
 class RequestScoringJob:
     """Per-batch logic of the request-scoring stream (also usable on a static batch)."""
 
-    def __init__(self, spark: SparkSession, loans: DataFrame, weights: scoring.LinearWeights, out_dir: str,
+    def __init__(self, spark: SparkSession, open_loans: Callable[[], DataFrame], weights: scoring.LinearWeights, out_dir: str,
                  run_seconds: int = domain.RUN_SECONDS):
         self.spark = spark
-        self.loans = loans
+        self.open_loans = open_loans
         self.weights = weights
         self.paths = ScoringPaths(out_dir)
         self.run_seconds = run_seconds
 
+    @property
+    def loans(self) -> DataFrame:
+        """The serving table as it is now: a frame opened once would miss loans added later."""
+        return self.open_loans()
+
     # -- the micro-batch ---------------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -158,14 +164,19 @@ class RequestScoringJob:
         per_run = self.run_requests(hours).persist()
         n_pairs = per_run.count()
         side = F.broadcast(per_run) if n_pairs <= ID_BROADCAST_LIMIT else per_run
-        matched = self.loans.join(side, self.loans["id"] == side["loan_data_id"], "inner").persist()
+        loans = self.loans
+        matched = loans.join(side, loans["id"] == side["loan_data_id"], "inner").persist()
         try:
-            tables.overwrite_partitions(_by_hour(self._rejects(matched), n_pairs, len(hours)),
-                                        self.paths.rejects, [RUN_HOUR])
+            # A row without a loan stands for each hour, so that an hour that now has no
+            # rejects or predictions also replaces its old ones.
+            touched = self.spark.createDataFrame([(h,) for h in hours], f"{RUN_HOUR} long")
+            rejects = self._rejects(matched).unionByName(touched, allowMissingColumns=True)
+            tables.overwrite_partitions(_by_hour(rejects, n_pairs, len(hours)), self.paths.rejects, [RUN_HOUR])
             p = self.weights.probability()
             report = features.scorable(matched).select(
-                *self.loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
-                p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR)
+                *loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
+                p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR).unionByName(
+                    touched, allowMissingColumns=True)
             tables.overwrite_partitions(_by_hour(report, n_pairs, len(hours)), self.paths.report, [RUN_HOUR])
         finally:
             matched.unpersist()
@@ -182,7 +193,7 @@ class RequestScoringJob:
     # -- reading the outputs -----------------------------------------------------------------
     def report(self) -> DataFrame:
         """The scored-loan report: every prediction with its served loan's columns."""
-        return tables.read_parquet_or_empty(self.spark, self.paths.report, self.report_schema())
+        return tables.read_parquet_or_empty(self.spark, self.paths.report, self.report_schema()).filter("id is not null")
 
     def report_schema(self) -> T.StructType:
         return T.StructType(list(self.loans.schema.fields) + [
@@ -204,7 +215,7 @@ class RequestScoringJob:
             T.StructField("loan_data_id", T.LongType()), T.StructField("missing", T.ArrayType(T.StringType())),
             T.StructField("n_requests", T.LongType()), T.StructField(RUN_ID, T.LongType()),
             T.StructField(RUN_HOUR, T.LongType())])
-        df = tables.read_parquet_or_empty(self.spark, self.paths.rejects, schema)
+        df = tables.read_parquet_or_empty(self.spark, self.paths.rejects, schema).filter("loan_data_id is not null")
         return df.select(F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "missing",
                          "n_requests", RUN_ID, RUN_HOUR)
 

@@ -76,3 +76,11 @@ def test_request_json_round_trip(spark):
     assert texts[0] == '{"id":1,"loan_amnt":500,"purpose":"say \\"hi\\"\\\\ok"}'
     back = out.select(F.from_json("v", "id long, loan_amnt long, purpose string").alias("s")).select("s.*")
     assert [tuple(r) for r in back.collect()] == [(1, 500, 'say "hi"\\ok'), (2, 7, "médical\n")]
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    # Made-up message values; only the last three are one JSON value.
+    values = ['{"id": 7}]', '{"id": 7}] junk', '{"id": 7} {"id": 8}', '{"id": 7}, 8', '{"id": 7}', ' {"id": 7} ', '[7]']
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    single = frame.select("i", messages.single_json_value(F.col("v")).alias("single")).orderBy("i").collect()
+    assert [r.single for r in single] == [False] * 4 + [True] * 3

@@ -55,3 +55,18 @@ def test_report_matches_whole_ids_only(spark):
     kpis = {r.region: (r.n_predictions, r.n_approved) for r in
             predictions.scoring_kpis(predictions.report_without_retries(_log(spark), loans), "region").collect()}
     assert kpis == {"west": (2, 1), None: (1, 1)}
+
+
+def test_run_latency_counts_until_the_last_write(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from lendwise.plans import reporting
+
+    start = datetime(2026, 3, 2)
+    at = lambda seconds: start + timedelta(seconds=seconds)
+    spark.createDataFrame([(1, start, 1, at(200)), (2, start, 2, at(700.5)), (3, at(300), 9, at(400)), (4, at(600), 1, None)],
+                          "output_id long, run_start timestamp, msg_offset long, written_at timestamp").write.parquet(f"{scratch}/run_output.parquet")
+    spark.createDataFrame([(1, 0, "t", at(10), b""), (2, 0, "t", at(100), b"")],
+                          "msg_offset long, msg_partition int, topic string, broker_ts timestamp, value binary").write.parquet(f"{scratch}/loan_requests.parquet")
+    found = [(r.latency_seconds, r.within_limit) for r in reporting.scoring_run_latency(spark, scratch).orderBy("run_start").collect()]
+    assert found == [(600.5, False), (None, None), (None, None)]
