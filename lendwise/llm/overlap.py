@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise import session
@@ -31,6 +31,8 @@ PERCENT = 80
 BAND, FILL, FEWEST_PIECES = 1.5, 2.5, 32
 #: Pieces found in OFTEN of one in SAMPLE documents rank last; the table of them has so many places.
 SAMPLE, OFTEN, PLACES = 16, 3, 1 << 20
+#: Bits of the brief sketch that a set takes along to its pieces, at most; it bounds their differences too.
+BRIEF_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,10 +86,10 @@ def _pieces(shingles: np.ndarray, bounds: np.ndarray, bands: np.ndarray, frequen
     return owner[first], key[first]
 
 
-def _parities(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _parities(shingles: np.ndarray, bounds: np.ndarray, most: int = 1 << 40) -> pa.Array:
     """A bit sketch of each set, of the next power of two from its size on: the parities of its hashes."""
     sizes = np.diff(bounds)
-    bits = np.exp2(np.ceil(np.log2(np.maximum(sizes, 64)))).astype(np.int64)
+    bits = np.minimum(np.exp2(np.ceil(np.log2(np.maximum(sizes, 64)))), most).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(bits)])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = starts[owner] + (shingles & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
@@ -107,7 +109,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
         ids = _set_ids(shingles, bounds)
         yield pa.record_batch({"piece": pa.nulls(len(ids), pa.int64()), "set_id": pa.array(ids),
                                "pivot": pa.array(np.diff(bounds)), "key": batch.column("key"),
-                               "parities": _parities(shingles, bounds)})
+                               "parities": _parities(shingles, bounds),
+                               "brief": _parities(shingles, bounds, BRIEF_BITS)})
         _, kept = np.unique(ids, return_index=True)
         kept = kept[ids[kept] != 0]
         if not len(kept):
@@ -130,7 +133,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
         key, ids, pivot, begins = key[order], ids[order], pivot[order], begins[order]
         yield pa.record_batch({"piece": pa.array(key), "set_id": pa.array(ids), "pivot": pa.array(pivot, mask=begins),
                                "key": pa.nulls(len(ids), batch.schema.field("key").type),
-                               "parities": pa.nulls(len(ids), pa.list_(pa.int64()))})
+                               "parities": pa.nulls(len(ids), pa.list_(pa.int64())),
+                               "brief": pa.nulls(len(ids), pa.list_(pa.int64()))})
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,20 +146,25 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.filter(pa.array(_set_ids(shingles, bounds) == rows.column("set_id").to_numpy()))
 
 
+def _close(n1: Column, p1: Column, n2: Column, p2: Column) -> Column:
+    """Whether the sizes and sketches of two sets allow enough similarity."""
+    # The sketch of the larger set may be twice as long; its halves combine to the shorter one.
+    half = F.least(F.size(p1), F.size(p2))
+    folded = [F.when(F.size(p) == half, p).otherwise(
+        F.zip_with(F.slice(p, F.lit(1), half), F.slice(p, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
+        for p in (p1, p2)]
+    distance = F.aggregate(F.zip_with(*folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return ((100 * F.least(n1, n2) >= PERCENT * F.greatest(n1, n2))
+            & ((100 + PERCENT) * distance <= (100 - PERCENT) * (n1 + n2)))
+
+
 def _plausible(pairs: DataFrame, described: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sizes and sketches allow enough similarity."""
     about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("p"))
     one = about.select(F.col("set_id").alias("a"), F.col("n").alias("n1"), F.col("p").alias("p1"))
     other = about.select(F.col("set_id").alias("b"), F.col("n").alias("n2"), F.col("p").alias("p2"))
-    # The sketch of the larger set may be twice as long; its halves combine to the shorter one.
-    half = F.least(F.size("p1"), F.size("p2"))
-    folded = [F.when(F.size(p) == half, F.col(p)).otherwise(
-        F.zip_with(F.slice(p, F.lit(1), half), F.slice(p, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
-        for p in ("p1", "p2")]
-    distance = F.aggregate(F.zip_with(*folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    return (pairs.join(one, "a").join(other, "b")
-            .filter(100 * F.least("n1", "n2") >= PERCENT * F.greatest("n1", "n2"))
-            .filter((100 + PERCENT) * distance <= (100 - PERCENT) * (F.col("n1") + F.col("n2"))).select("a", "b"))
+    close = _close(F.col("n1"), F.col("p1"), F.col("n2"), F.col("p2"))
+    return pairs.join(one, "a").join(other, "b").filter(close).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,7 +192,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     work = session.work_path(spark, "overlap")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    columns = f"piece long, set_id long, pivot long, key {kind}, parities array<long>"
+    columns = f"piece long, set_id long, pivot long, key {kind}, parities array<long>, brief array<long>"
     # The sample only decides which pieces rank last; any ranking finds all pairs.
     sampled = (rows.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLE)) == 0)
                .mapInArrow(lambda batches: _sketch(batches, np.zeros(PLACES, bool)), columns).filter("piece is not null"))
@@ -199,10 +208,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     (pieces.withColumn("meeting", meeting).withColumn("pivot", F.coalesce("pivot", first))
      .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull())
      .drop("meeting").write.partitionBy("document").parquet(f"{work}/sketches"))
-    found = spark.read.schema(
-        f"piece long, set_id long, pivot long, key {kind}, parities array<long>, "
-                              "document boolean").parquet(f"{work}/sketches")
-    described = found.filter("document").select("key", F.col("pivot").alias("n_shingles"), "set_id", "parities")
+    found = spark.read.schema(f"{columns}, document boolean").parquet(f"{work}/sketches")
+    described = found.filter("document").select("key", F.col("pivot").alias("n_shingles"), "set_id", "parities", "brief")
     shared = found.filter("not document").select("piece", "set_id", "pivot")
 
     def check(pairs: DataFrame, number: int) -> DataFrame:
@@ -226,10 +233,15 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                   F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("who"))
              .filter("n > 2 and low <> high").groupBy("n", "who").agg(F.min("piece").alias("piece")))
-    left = members.join(mixed.select("piece"), "piece")
-    right = left.select("piece", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-    rest = (left.join(right, "piece").filter("component < other_component")
-            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+    # Sets bring their brief sketches to the pieces, so pairs that can't be similar never leave the join.
+    about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("brief").alias("p"))
+    left = members.join(mixed.select("piece"), "piece").join(about, "set_id")
+    one, other = left.alias("one"), left.alias("other")
+    rest = (one.join(other, (F.col("one.piece") == F.col("other.piece"))
+                     & (F.col("one.component") < F.col("other.component"))
+                     & _close(F.col("one.n"), F.col("one.p"), F.col("other.n"), F.col("other.p")))
+            .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
+            .distinct())
     groups = connected_components(check(rest, 2))
     known = described.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
