@@ -33,6 +33,22 @@ BAND, FILL, FEWEST_PIECES = 1.5, 2.5, 32
 SAMPLE, OFTEN, PLACES = 16, 3, 1 << 20
 #: Bits of the brief sketch that a set takes along to its pieces, at most; it bounds their differences too.
 BRIEF_BITS = 2048
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _store(table: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write a table and read it again; the shuffle files behind it are removed once it stands.
+
+    Otherwise they would stay until Spark next collects garbage, and add up over the steps.
+    """
+    conf = table.sparkSession.conf
+    before = conf.get(_REMOVE_SHUFFLES)
+    conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        table.write.partitionBy(*partitions).parquet(path)
+    finally:
+        conf.set(_REMOVE_SHUFFLES, before)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,22 +221,21 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     meeting = F.when(F.col("pivot").isNull(), F.col("piece")).otherwise(F.xxhash64("piece", "set_id", "key"))
     by_piece = Window.partitionBy("meeting").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.first(F.when(F.col("pivot").isNull(), F.col("set_id")), ignorenulls=True).over(by_piece)
-    (pieces.withColumn("meeting", meeting).withColumn("pivot", F.coalesce("pivot", first))
-     .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull())
-     .drop("meeting").write.partitionBy("document").parquet(f"{work}/sketches"))
-    found = spark.read.schema(f"{columns}, document boolean").parquet(f"{work}/sketches")
+    found = _store(
+        pieces.withColumn("meeting", meeting).withColumn("pivot", F.coalesce("pivot", first))
+        .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull()).drop("meeting"),
+        f"{work}/sketches", "document")
     described = found.filter("document").select("key", F.col("pivot").alias("n_shingles"), "set_id", "parities", "brief")
     shared = found.filter("not document").select("piece", "set_id", "pivot")
 
     def check(pairs: DataFrame, number: int) -> DataFrame:
         """Write the similar ones of the pairs, and return all links found so far."""
-        _plausible(pairs, described).write.parquet(f"{work}/pairs-{number}")
-        likely = spark.read.parquet(f"{work}/pairs-{number}")
+        likely = _store(_plausible(pairs, described), f"{work}/pairs-{number}")
         ids = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         wanted = described.join(ids, "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
-        rows.join(wanted, "key").mapInArrow(_shingles, "set_id long, shingles array<long>").write.parquet(
-            f"{work}/shingles-{number}")
-        _similar(likely, spark.read.parquet(f"{work}/shingles-{number}")).write.parquet(f"{work}/links/round={number}")
+        sets = _store(rows.join(wanted, "key").mapInArrow(_shingles, "set_id long, shingles array<long>"),
+                      f"{work}/shingles-{number}")
+        _store(_similar(likely, sets), f"{work}/links/round={number}")
         return spark.read.parquet(f"{work}/links").select("a", "b")
 
     pairs = shared.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
