@@ -250,7 +250,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
              .filter("n > 2 and low <> high").groupBy("n", "who").agg(F.min("piece").alias("piece")))
     # Sets bring their brief sketches to the pieces, so pairs that can't be similar never leave the join.
     about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("brief").alias("p"))
-    left = members.join(mixed.select("piece"), "piece").join(about, "set_id")
+    left = _store(members.join(mixed.select("piece"), "piece"), f"{work}/mixed").join(about, "set_id")
     one, other = left.alias("one"), left.alias("other")
     rest = (one.join(other, (F.col("one.piece") == F.col("other.piece"))
                      & (F.col("one.component") < F.col("other.component"))
