@@ -36,7 +36,7 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     collapsed = collapse_retries(log)
     return collapsed.select(
         "pred_id",
-        F.col("loan_data_id").try_cast("long").alias("loan_data_id"),
+        parsing.whole_number_id("loan_data_id").alias("loan_data_id"),
         parsing.prediction_class("prediction").alias("prediction"),
         "created_at",
         "n_copies",
@@ -45,8 +45,8 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 
 def latest_per_loan(log: DataFrame) -> DataFrame:
     """Most recent logged prediction per loan (ties by smallest ``pred_id``) and its run count."""
-    rows = log.filter(F.col("loan_data_id").isNotNull() & F.col("created_at").isNotNull())
-    rows = rows.withColumn("__loan", F.col("loan_data_id").try_cast("long"))
+    rows = log.withColumn("__loan", parsing.whole_number_id("loan_data_id"))
+    rows = rows.filter(F.col("__loan").isNotNull() & F.col("created_at").isNotNull())
     order = F.struct(F.col("created_at"), -F.col("pred_id"))
     latest = rows.groupBy("__loan").agg(
         F.max_by(F.struct("pred_id", "prediction", "created_at"), order).alias("__best"),

@@ -70,3 +70,10 @@ def test_run_latency_counts_until_the_last_write(spark, scratch):
                           "msg_offset long, msg_partition int, topic string, broker_ts timestamp, value binary").write.parquet(f"{scratch}/loan_requests.parquet")
     found = [(r.latency_seconds, r.within_limit) for r in reporting.scoring_run_latency(spark, scratch).orderBy("run_start").collect()]
     assert found == [(600.5, False), (None, None), (None, None)]
+
+
+def test_fractional_loan_id_is_no_loan(spark):
+    log = spark.sql("select * from values (1L, 8.5D, '1', timestamp'2024-01-01'), (2L, 8D, '0', timestamp'2024-01-01') "
+                    "as log(pred_id, loan_data_id, prediction, created_at)")
+    assert [(r.loan_data_id, r.pred_id) for r in predictions.latest_per_loan(log).collect()] == [(8, 2)]
+    assert {r.pred_id: r.loan_data_id for r in predictions.dedupe_log(log).collect()} == {1: None, 2: 8}
