@@ -9,27 +9,27 @@ micro-batch to :meth:`RequestScoringJob.process_batch`:
 2. append the usable requests to the ``requests`` log, partitioned by day
    and batch, overwriting that batch's partitions (a replayed batch writes the
    same files again, never a second copy);
-3. for the hours the batch touched, recompute from the log, per run, the
-   distinct requested ids and their request counts, look them up in the
-   serving table, route unscorable loans to ``rejects``, score the rest with
-   the deployed coefficients and overwrite those hours of the scored-loan
-   ``report``: one row per (run, loan) with the loan's columns, its
-   probability, class and request count.  The prediction table and the live
-   approvals per region are read from it.
-
-Outputs are partitioned by the hour of the run: a five-minute batch touches
-one or two hours, and a table gets 24 partitions a day rather than 288.
-
-Because step 3 recomputes whole hours from the log, the result does not
-depend on batch boundaries, on arrival order, or on how late a message
-arrives: a late message simply re-opens its hour.  Spark commits the stream offsets to the
-checkpoint only after ``process_batch`` returns, so a crash replays the batch,
-and the partition overwrites make the replay harmless.
+3. for the runs the batch touched, count the requests of each loan from the log,
+   look the loans up in the serving table, route unscorable ones to ``rejects``
+   and score the rest with the deployed coefficients into the ``report``: one
+   row per (run, loan) with the loan's columns, its probability, class and
+   request count.  The prediction table and the live approvals per region are
+   read from it.
+
+Both outputs are partitioned by the hour of the run and the batch that wrote it.
+A batch writes its runs whole and never changes what another batch wrote; readers
+take each run from the last batch that touched it.  So a late message replaces the
+rows of its own run only, and the other runs keep the predictions that were made
+with the weights of their time.
+
+Because step 3 recomputes whole runs from the log, the result does not depend on
+batch boundaries, on arrival order, or on how late a message arrives.  Spark
+commits the stream offsets to the checkpoint only after ``process_batch`` returns,
+so a crash replays the batch, and the partition overwrites make the replay harmless.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,6 +46,7 @@ from lendwise.sources import tables
 RUN_ID = "run_id"
 RUN_HOUR = "run_hour"
 RUN_DAY = "run_day"
+BATCH = "batch_id"
 
 REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -57,9 +58,6 @@ REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-# Broadcast a run's requested ids to the serving-table join only up to this many.
-ID_BROADCAST_LIMIT = 1_000_000
-
 
 def run_id(ts: str = "broker_ts", seconds: int = domain.RUN_SECONDS):
     """Epoch second at which the run holding ``ts`` starts (a time-zone-free value)."""
@@ -76,23 +74,6 @@ def day_of(epoch_seconds: str = RUN_ID):
     return (F.floor(F.col(epoch_seconds) / 86400) * 86400).cast("long")
 
 
-# Rows per output file; an hour with more rows is written by several tasks.
-ROWS_PER_FILE = 1_000_000
-
-
-def _by_hour(df: DataFrame, n_rows: int, n_hours: int) -> DataFrame:
-    """Group rows into write tasks by hour, about ``ROWS_PER_FILE`` rows per task.
-
-    A small hour is one file; a large one is split by a hash of the loan id,
-    so no hour is written whole by one task.
-    """
-    buckets = max(1, math.ceil(n_rows / max(1, n_hours) / ROWS_PER_FILE))
-    if buckets == 1:
-        return df.repartition(RUN_HOUR)
-    salt = F.pmod(F.xxhash64("loan_data_id"), F.lit(buckets))
-    return df.repartition(max(1, n_hours) * buckets, RUN_HOUR, salt)
-
-
 @dataclass
 class ScoringPaths:
     root: str
@@ -135,52 +116,41 @@ class RequestScoringJob:
                               run_id("broker_ts", self.run_seconds).alias(RUN_ID), "batch_id")
                       .withColumns({RUN_HOUR: hour_of(RUN_ID), RUN_DAY: day_of(RUN_ID)}))
             # The log is partitioned by day and each task's file is sorted by hour, so a re-read
-            # of some hours prunes by partition and then by row-group statistics.  The batch's own
+            # of some runs prunes by partition and then by row-group statistics.  The batch's own
             # tasks write it: no shuffle, and no day funnelled through one task.
             log_rows = usable.sortWithinPartitions(RUN_DAY, RUN_HOUR, RUN_ID)
             tables.overwrite_partitions(log_rows, self.paths.requests, [RUN_DAY, "batch_id"])
 
-            # The hours of one batch span its time range: one or two values in steady state.
-            hours = [r[RUN_HOUR] for r in usable.select(RUN_HOUR).distinct().collect()]
-            if hours:
-                self.rescore_hours(hours)
+            # The days of one batch span its time range: one or two values in steady state.
+            days = [r[RUN_DAY] for r in usable.select(RUN_DAY).distinct().collect()]
+            if days:
+                self.score_runs(days, batch_id)
         finally:
             batch.unpersist()
 
     # -- recompute the touched runs ----------------------------------------------------------
-    def run_requests(self, hours: list[int]) -> DataFrame:
-        """``run_id, run_hour, loan_data_id, n_requests`` of the given hours, from the whole request log.
-
-        The filter on the partition column prunes the log to those hours.
-        """
-        days = sorted({h - h % 86400 for h in hours})
-        log = (self.spark.read.schema(REQUEST_LOG_SCHEMA).parquet(self.paths.requests)
-               .filter(F.col(RUN_DAY).isin(*days) & F.col(RUN_HOUR).isin(*hours)))
-        return log.groupBy(RUN_ID, RUN_HOUR, F.col("id").alias("loan_data_id")).agg(
-            F.count(F.lit(1)).alias("n_requests"))
-
-    def rescore_hours(self, hours: list[int]) -> None:
-        # The per-run counts feed both the size check and the join: compute them once.
-        per_run = self.run_requests(hours).persist()
-        n_pairs = per_run.count()
-        side = F.broadcast(per_run) if n_pairs <= ID_BROADCAST_LIMIT else per_run
+    def score_runs(self, days: list[int], batch_id: int) -> None:
+        """Score all runs of which the batch brought a request; ``days`` are the days of these runs."""
+        # Only the folders of these days are listed, however long the log has grown.
+        log = (self.spark.read.schema(REQUEST_LOG_SCHEMA).option("basePath", self.paths.requests)
+               .parquet(*[f"{self.paths.requests}/{RUN_DAY}={day}" for day in days]))
+        touched = log.filter(F.col("batch_id") == batch_id).select(RUN_ID, RUN_HOUR).distinct().persist()
+        per_run = (log.join(touched.select(RUN_ID), RUN_ID, "left_semi")
+                   .groupBy(RUN_ID, RUN_HOUR, F.col("id").alias("loan_data_id")).agg(F.count(F.lit(1)).alias("n_requests")))
         loans = self.loans
-        matched = loans.join(side, loans["id"] == side["loan_data_id"], "inner").persist()
+        matched = loans.join(per_run, loans["id"] == per_run["loan_data_id"], "inner").persist()
         try:
-            # A row without a loan stands for each hour, so that an hour that now has no
-            # rejects or predictions also replaces its old ones.
-            touched = self.spark.createDataFrame([(h,) for h in hours], f"{RUN_HOUR} long")
-            rejects = self._rejects(matched).unionByName(touched, allowMissingColumns=True)
-            tables.overwrite_partitions(_by_hour(rejects, n_pairs, len(hours)), self.paths.rejects, [RUN_HOUR])
             p = self.weights.probability()
             report = features.scorable(matched).select(
                 *loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
-                p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR).unionByName(
-                    touched, allowMissingColumns=True)
-            tables.overwrite_partitions(_by_hour(report, n_pairs, len(hours)), self.paths.report, [RUN_HOUR])
+                p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests", RUN_ID, RUN_HOUR)
+            for rows, path in ((self._rejects(matched), self.paths.rejects), (report, self.paths.report)):
+                # A row without a loan stands for each run, so a run that now has no rows also replaces its old ones.
+                rows = rows.unionByName(touched, allowMissingColumns=True).withColumn(BATCH, F.lit(batch_id).cast("long"))
+                tables.overwrite_partitions(rows.hint("rebalance", RUN_HOUR), path, [RUN_HOUR, BATCH])
         finally:
             matched.unpersist()
-            per_run.unpersist()
+            touched.unpersist()
 
     def _rejects(self, matched: DataFrame) -> DataFrame:
         """Requested loans that cannot be scored, with the missing inputs in slot order."""
@@ -191,9 +161,15 @@ class RequestScoringJob:
                         RUN_ID, RUN_HOUR))
 
     # -- reading the outputs -----------------------------------------------------------------
+    def _latest(self, path: str, schema: T.StructType, loan: str) -> DataFrame:
+        """An output's rows as the last batch that touched each run wrote them."""
+        rows = tables.read_parquet_or_empty(self.spark, path, T.StructType([*schema, T.StructField(BATCH, T.LongType())]))
+        last = rows.groupBy(RUN_ID).agg(F.max(BATCH).alias(BATCH))
+        return rows.filter(F.col(loan).isNotNull()).join(last, [RUN_ID, BATCH], "left_semi").select(*schema.names)
+
     def report(self) -> DataFrame:
         """The scored-loan report: every prediction with its served loan's columns."""
-        return tables.read_parquet_or_empty(self.spark, self.paths.report, self.report_schema()).filter("id is not null")
+        return self._latest(self.paths.report, self.report_schema(), "id")
 
     def report_schema(self) -> T.StructType:
         return T.StructType(list(self.loans.schema.fields) + [
@@ -201,13 +177,10 @@ class RequestScoringJob:
             T.StructField("prediction", T.IntegerType()), T.StructField("n_requests", T.LongType()),
             T.StructField(RUN_ID, T.LongType()), T.StructField(RUN_HOUR, T.LongType())])
 
-    def predictions(self, hours: list[int] | None = None) -> DataFrame:
+    def predictions(self) -> DataFrame:
         """The prediction table: one row per (run_start, loan_data_id), read from the report."""
-        df = self.report()
-        if hours is not None:
-            df = df.filter(F.col(RUN_HOUR).isin(*hours))
-        return df.select("run_start", F.col("id").alias("loan_data_id"), "p_good", "prediction", "n_requests",
-                         RUN_ID, RUN_HOUR)
+        return self.report().select("run_start", F.col("id").alias("loan_data_id"), "p_good", "prediction", "n_requests",
+                                    RUN_ID, RUN_HOUR)
 
     def rejects(self) -> DataFrame:
         """Requested loans that could not be scored: one row per (run, loan) with the missing inputs."""
@@ -215,9 +188,9 @@ class RequestScoringJob:
             T.StructField("loan_data_id", T.LongType()), T.StructField("missing", T.ArrayType(T.StringType())),
             T.StructField("n_requests", T.LongType()), T.StructField(RUN_ID, T.LongType()),
             T.StructField(RUN_HOUR, T.LongType())])
-        df = tables.read_parquet_or_empty(self.spark, self.paths.rejects, schema).filter("loan_data_id is not null")
-        return df.select(F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "missing",
-                         "n_requests", RUN_ID, RUN_HOUR)
+        return self._latest(self.paths.rejects, schema, "loan_data_id").select(
+            F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"), "loan_data_id", "missing",
+            "n_requests", RUN_ID, RUN_HOUR)
 
     def final_predictions(self) -> DataFrame:
         return self.predictions().drop(RUN_ID, RUN_HOUR)

@@ -4,6 +4,7 @@ from lendwise.operators import requests
 from lendwise.sources import tables
 from lendwise.streaming import jobs
 from lendwise.streaming.monitoring import FeedConsumer
+from lendwise.streaming.scoring import RequestScoringJob
 
 
 def _batch_expectation(spark, base):
@@ -102,3 +103,32 @@ def test_feed_without_usable_requests(spark, data_dir, scratch):
     assert job.final_predictions().count() == 0
     assert job.live_approval_by_region().count() == 0
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
+
+
+def test_later_batch_replaces_only_the_runs_it_touches(spark, data_dir, scratch):
+    import datetime as dt
+    from lendwise import schemas
+    from lendwise.functions import scoring
+    # Made-up loans and requests: loan 2 lacks an input at first, loan 3 is added after the first batch.
+    good = tables.served_loans(spark, f"{data_dir}/sf0.001").dropna().limit(1)
+    loan = {n: good.withColumn("id", F.lit(n).cast("long")) for n in (1, 2, 3)}
+    broken = loan[2].withColumn("dti", F.lit(None).cast("double"))
+    served = [loan[1].unionByName(broken)]
+    table = tables.model_weights(spark, f"{data_dir}/sf0.001")
+    flat = scoring.LinearWeights.from_table(table.withColumn("weight", F.lit(0.0)))
+    job = RequestScoringJob(spark, lambda: served[0], scoring.LinearWeights.from_table(table), f"{scratch}/out")
+
+    def batch(number, *requests_at):
+        rows = [(100 * number + i, 0, "loan_requests", dt.datetime(2026, 3, 2, 0, minute), b'{"id": %d}' % n)
+                for i, (minute, n) in enumerate(requests_at)]
+        job.process_batch(spark.createDataFrame(rows, schemas.LOAN_REQUESTS), number)
+        return {(r.run_start.minute, r.loan_data_id): r.p_good for r in job.predictions().collect()}
+
+    first = batch(0, (1, 1), (6, 1), (6, 2))
+    assert set(first) == {(0, 1), (5, 1)}
+    assert [(r.run_start.minute, r.loan_data_id, r.missing) for r in job.rejects().collect()] == [(5, 2, ["dti"])]
+    job.weights, served[0] = flat, loan[1].unionByName(loan[2]).unionByName(loan[3])
+    second = batch(1, (7, 3))
+    assert second == {(0, 1): first[0, 1], (5, 1): 0.5, (5, 2): 0.5, (5, 3): 0.5}
+    assert first[0, 1] != 0.5 and job.rejects().count() == 0
+    assert batch(1, (7, 3)) == second
