@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import domain
 from lendwise.functions import parsing
-from lendwise.operators import joins
 
 LOG_KEY = ("loan_data_id", "prediction", "created_at")
 
@@ -61,70 +60,69 @@ def latest_per_loan(log: DataFrame) -> DataFrame:
     )
 
 
-def _log_ids(log: DataFrame) -> DataFrame:
-    return log.select(parsing.whole_number_id("loan_data_id").alias("id"))
+def scored_loan_report(log: DataFrame, loans: DataFrame) -> DataFrame:
+    """Every log row whose whole-number loan id matches a served loan, with all loan columns."""
+    typed = typed_log(log).withColumnRenamed("loan_data_id", "id")
+    return typed.join(loans, "id").select(*loans.columns, "pred_id", "prediction", "created_at")
 
 
-def scored_loan_report(log: DataFrame, loans: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Every log row whose loan id matches a served loan, with all loan columns.
-
-    An inner equi-join on the whole-number id.  A loan scored in many runs is
-    a hot key on the log side, so the join splits hot loans off to a
-    broadcast join (see :mod:`lendwise.operators.joins`) instead of sending
-    each of them to one task.  Hot loans are found in ``key_source`` (loan
-    ids only), by default the log's own id column.
-    """
-    typed = typed_log(log).filter(F.col("loan_data_id").isNotNull()).withColumnRenamed("loan_data_id", "id")
-    source = key_source if key_source is not None else _log_ids(log)
-    joined = joins.join_hot_keys_split(typed, loans, "id", how="inner", key_source=source)
-    return joined.select(*loans.columns, "pred_id", "prediction", "created_at")
+def without_retries(log: DataFrame) -> DataFrame:
+    """Log rows with retried inserts counted once and unreadable predictions dropped."""
+    return collapse_retries(log).filter(parsing.prediction_class("prediction").isNotNull())
 
 
-def report_without_retries(log: DataFrame, loans: DataFrame) -> DataFrame:
-    """Report rows with retried inserts counted once and NULL predictions dropped.
+def counted_report(log: DataFrame, loans: DataFrame) -> DataFrame:
+    """Served loans with each class predicted for them and how often (``n_logged``).
 
-    Hot loans are looked up in the raw log's id column, so the retry
-    collapse runs once, for the join itself.
+    The log is counted per loan before the join, so a loan that holds a large
+    share of the log brings one row per class to it.
     """
-    collapsed = collapse_retries(log).filter(parsing.prediction_class("prediction").isNotNull())
-    return scored_loan_report(collapsed, loans, key_source=_log_ids(log))
+    counts = typed_log(log).groupBy(F.col("loan_data_id").alias("id"), "prediction").agg(F.count("*").alias("n_logged"))
+    return counts.join(loans, "id").select(*loans.columns, "prediction", "n_logged")
 
 
-def scoring_kpis(report: DataFrame, by: str) -> DataFrame:
-    """Predictions, approvals, approval rate and loan amounts per value of ``by`` (NULL its own group)."""
+def scoring_kpis(report: DataFrame, by: str, count: Column | None = None) -> DataFrame:
+    """Predictions, approvals, approval rate and loan amounts per value of ``by`` (NULL its own group).
+
+    A row stands for ``count`` predictions, by default for one.
+    """
+    n = F.lit(1) if count is None else count
     return (report.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n_predictions"),
-        F.count_if(F.col("prediction") == 1).alias("n_approved"),
-        F.sum("loan_amnt").alias("total_loan_amnt"),
-        F.avg("loan_amnt").alias("avg_loan_amnt"),
+        F.sum(n).alias("n_predictions"),
+        F.sum(F.when(F.col("prediction") == 1, n).otherwise(0)).alias("n_approved"),
+        F.sum(F.col("loan_amnt") * n).alias("total_loan_amnt"),
+        F.sum(F.when(F.col("loan_amnt").isNotNull(), n)).alias("n_amounts"),
     ).select(by, "n_predictions", "n_approved",
              (F.col("n_approved") / F.col("n_predictions")).alias("approval_rate"),
-             "total_loan_amnt", "avg_loan_amnt"))
+             "total_loan_amnt", (F.col("total_loan_amnt") / F.col("n_amounts")).alias("avg_loan_amnt")))
 
 
-def confusion_matrix(report: DataFrame, label: str = domain.LABEL, prediction: str = "prediction") -> DataFrame:
-    """Rows per (known outcome, predicted class) pair that occurs."""
-    rows = report.filter(F.col(label).isNotNull() & F.col(prediction).isNotNull())
-    return rows.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("n_rows"))
+def confusion_matrix(report: DataFrame) -> DataFrame:
+    """How many predictions of a :func:`counted_report` fall on each (known outcome, class) pair that occurs."""
+    rows = report.filter(F.col(domain.LABEL).isNotNull() & F.col("prediction").isNotNull())
+    return rows.groupBy(domain.LABEL, "prediction").agg(F.sum("n_logged").alias("n_rows"))
 
 
-def exact_auc(spark: SparkSession, scored: DataFrame, score: str, label: str = domain.LABEL) -> DataFrame:
+def exact_auc(spark: SparkSession, scored: DataFrame, score: str, label: str = domain.LABEL,
+              count: Column | None = None) -> DataFrame:
     """One row ``n_good, n_bad, auc``: the share of (good, bad) pairs ranked right, ties half.
 
     The area is computed without binning by MLlib's distributed ROC
     (identical scores form one point, so the trapezoid rule counts ties as one
-    half).  AUC is NULL when either class is empty.
+    half).  AUC is NULL when either class is empty.  A row stands for ``count``
+    scored loans, by default for one.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     rows = scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
-        F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label"))
-    counts = rows.agg(F.count_if(F.col("__label") == 1).alias("n_good"),
-                      F.count_if(F.col("__label") == 0).alias("n_bad")).collect()[0]
-    n_good, n_bad = int(counts["n_good"]), int(counts["n_bad"])
+        F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label"),
+        (F.lit(1) if count is None else count).cast("double").alias("__count"))
+    counts = rows.agg(F.sum(F.when(F.col("__label") == 1, F.col("__count"))).alias("n_good"),
+                      F.sum(F.when(F.col("__label") == 0, F.col("__count"))).alias("n_bad")).collect()[0]
+    n_good, n_bad = int(counts["n_good"] or 0), int(counts["n_bad"] or 0)
     auc = None
     if n_good > 0 and n_bad > 0:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="__score", labelCol="__label",
-                                                  metricName="areaUnderROC", numBins=0)
+                                                  metricName="areaUnderROC", numBins=0, weightCol="__count")
         auc = float(evaluator.evaluate(rows))
     return spark.createDataFrame([(n_good, n_bad, auc)], "n_good long, n_bad long, auc double")

@@ -10,7 +10,6 @@ from lendwise.operators import predictions
 from lendwise.sources import tables
 
 
-
 def scoring_run_latency(spark: SparkSession, base: str) -> DataFrame:
     """How long after its last message each scoring run wrote its output, against the five-minute limit.
 
@@ -59,8 +58,8 @@ def refresh_scored_loan_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _kpis(spark: SparkSession, base: str, by: str) -> DataFrame:
-    report = predictions.report_without_retries(_log(spark, base), _loans(spark, base))
-    return predictions.scoring_kpis(report, by)
+    report = predictions.counted_report(predictions.without_retries(_log(spark, base)), _loans(spark, base))
+    return predictions.scoring_kpis(report, by, F.col("n_logged"))
 
 
 def scoring_kpis_by_region(spark: SparkSession, base: str) -> DataFrame:
@@ -80,19 +79,20 @@ def scoring_kpis_by_term(spark: SparkSession, base: str) -> DataFrame:
 
 def scoring_kpis_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard figures per scoring run (one ``created_at`` value)."""
-    return _kpis(spark, base, "created_at")
+    report = predictions.scored_loan_report(predictions.without_retries(_log(spark, base)), _loans(spark, base))
+    return predictions.scoring_kpis(report, "created_at")
 
 
 def prediction_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Logged predictions against known outcomes, retries counted once."""
-    report = predictions.report_without_retries(_log(spark, base), _loans(spark, base))
-    return predictions.confusion_matrix(report).select(domain.LABEL, "prediction", "n_rows")
+    report = predictions.counted_report(predictions.without_retries(_log(spark, base)), _loans(spark, base))
+    return predictions.confusion_matrix(report)
 
 
 def roc_auc_of_prediction_log(spark: SparkSession, base: str) -> DataFrame:
     """ROC AUC of the logged classes against known outcomes, retries counted each time."""
-    report = predictions.scored_loan_report(_log(spark, base), _loans(spark, base))
-    return predictions.exact_auc(spark, report, "prediction")
+    report = predictions.counted_report(_log(spark, base), _loans(spark, base))
+    return predictions.exact_auc(spark, report, "prediction", count=F.col("n_logged"))
 
 
 # --- reference SQL (DuckDB dialect) over the log and served tables, for tests -------------------

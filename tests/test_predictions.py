@@ -2,6 +2,8 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from lendwise.operators import predictions
 
 
@@ -53,7 +55,8 @@ def test_report_matches_whole_ids_only(spark):
     report = predictions.scored_loan_report(_log(spark), loans).collect()
     assert sorted(r.pred_id for r in report) == [1, 2, 3, 4, 7]
     kpis = {r.region: (r.n_predictions, r.n_approved) for r in
-            predictions.scoring_kpis(predictions.report_without_retries(_log(spark), loans), "region").collect()}
+            predictions.scoring_kpis(
+                predictions.counted_report(predictions.without_retries(_log(spark)), loans), "region", F.col("n_logged")).collect()}
     assert kpis == {"west": (2, 1), None: (1, 1)}
 
 
@@ -77,3 +80,20 @@ def test_fractional_loan_id_is_no_loan(spark):
                     "as log(pred_id, loan_data_id, prediction, created_at)")
     assert [(r.loan_data_id, r.pred_id) for r in predictions.latest_per_loan(log).collect()] == [(8, 2)]
     assert {r.pred_id: r.loan_data_id for r in predictions.dedupe_log(log).collect()} == {1: None, 2: 8}
+
+
+def test_loan_with_a_third_of_the_log(spark):
+    # Made-up log: loan 1 is approved 30 times and refused 10 times, 80 other loans approved once each.
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i, 1.0, "1.0" if i < 30 else "0.0", start + dt.timedelta(minutes=5 * i)) for i in range(40)]
+    rows += [(100 + i, 100.0 + i, "1.0", start) for i in range(80)]
+    log = spark.createDataFrame(rows, "pred_id long, loan_data_id double, prediction string, created_at timestamp")
+    loans = spark.createDataFrame([(1, "west", 10.0, 1)] + [(100 + i, "west", 40.0 if i % 2 else None, 0) for i in range(80)],
+                                  "id long, region string, loan_amnt double, loan_describe_int int")
+    report = predictions.counted_report(predictions.without_retries(log), loans)
+    assert report.count() == 82
+    kpis = predictions.scoring_kpis(report, "region", F.col("n_logged")).collect()
+    assert [tuple(r) for r in kpis] == [("west", 120, 110, 110 / 120, 2000.0, 25.0)]
+    assert {tuple(r) for r in predictions.confusion_matrix(report).collect()} == {(1, 1, 30), (1, 0, 10), (0, 1, 80)}
+    auc = predictions.exact_auc(spark, report, "prediction", count=F.col("n_logged")).first()
+    assert (auc.n_good, auc.n_bad) == (40, 80) and abs(auc.auc - 0.375) < 1e-12
