@@ -118,7 +118,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
     """Pieces with the sets that have them, and a row without piece for each document.
 
     Sets of one slice that share a piece are tied to the first of them here, so that
-    only one row of a frequent piece leaves each slice without a ``pivot``.
+    only one row of a frequent piece leaves each slice without a ``pivot``.  It is
+    ``single`` if no other set of the slice has the piece.
     """
     for batch in slices(batches):
         shingles, bounds = shingle_sets(batch.column("text"))
@@ -126,7 +127,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
         yield pa.record_batch({"piece": pa.nulls(len(ids), pa.int64()), "set_id": pa.array(ids),
                                "pivot": pa.array(np.diff(bounds)), "key": batch.column("key"),
                                "parities": _parities(shingles, bounds),
-                               "brief": _parities(shingles, bounds, BRIEF_BITS)})
+                               "brief": _parities(shingles, bounds, BRIEF_BITS),
+                               "single": pa.nulls(len(ids), pa.bool_())})
         _, kept = np.unique(ids, return_index=True)
         kept = kept[ids[kept] != 0]
         if not len(kept):
@@ -145,12 +147,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
         key, ids = key[order].view(np.int64), ids[owner[order]]
         begins = np.append(True, key[1:] != key[:-1])
         pivot = ids[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        single = begins & np.append(begins[1:], True)
         order = np.argsort(ids, kind="stable")  # rows of one set in a row take less room in a shuffle
-        key, ids, pivot, begins = key[order], ids[order], pivot[order], begins[order]
+        key, ids, pivot, begins, single = key[order], ids[order], pivot[order], begins[order], single[order]
         yield pa.record_batch({"piece": pa.array(key), "set_id": pa.array(ids), "pivot": pa.array(pivot, mask=begins),
                                "key": pa.nulls(len(ids), batch.schema.field("key").type),
                                "parities": pa.nulls(len(ids), pa.list_(pa.int64())),
-                               "brief": pa.nulls(len(ids), pa.list_(pa.int64()))})
+                               "brief": pa.nulls(len(ids), pa.list_(pa.int64())), "single": pa.array(single)})
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +211,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     work = session.work_path(spark, "overlap")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    columns = f"piece long, set_id long, pivot long, key {kind}, parities array<long>, brief array<long>"
+    columns = f"piece long, set_id long, pivot long, key {kind}, parities array<long>, brief array<long>, single boolean"
     # The sample only decides which pieces rank last; any ranking finds all pairs.
     sampled = (rows.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLE)) == 0)
                .mapInArrow(lambda batches: _sketch(batches, np.zeros(PLACES, bool)), columns).filter("piece is not null"))
@@ -219,14 +222,22 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     pieces = rows.mapInArrow(lambda batches: _sketch(batches, frequent), columns)
     # Only rows without a pivot meet at their piece; all others may go anywhere.
     meeting = F.when(F.col("pivot").isNull(), F.col("piece")).otherwise(F.xxhash64("piece", "set_id", "key"))
-    by_piece = Window.partitionBy("meeting").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("meeting").orderBy("set_id")
+    by_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.first(F.when(F.col("pivot").isNull(), F.col("set_id")), ignorenulls=True).over(by_piece)
+    # A piece of two sets only is done with once these are compared; most shared pieces are like that.
+    two = (F.col("pivot").isNull() & (F.row_number().over(in_order) == 2) & F.lead("set_id").over(in_order).isNull()
+           & F.min("single").over(by_piece))
+    # The shuffle carries each piece once: rows that meet at theirs have it in "meeting" only.
+    dealt = pieces.withColumns({"meeting": meeting, "piece": F.when(F.col("pivot").isNotNull(), F.col("piece"))})
     found = _store(
-        pieces.withColumn("meeting", meeting).withColumn("pivot", F.coalesce("pivot", first))
-        .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull()).drop("meeting"),
+        dealt.withColumns({"piece": F.when(F.col("pivot").isNull(), F.col("meeting")).otherwise(F.col("piece")),
+                           "pivot": F.coalesce("pivot", first), "two": two})
+        .filter("piece is null or set_id <> pivot").withColumn("document", F.col("piece").isNull())
+        .drop("meeting", "single"),
         f"{work}/sketches", "document")
     described = found.filter("document").select("key", F.col("pivot").alias("n_shingles"), "set_id", "parities", "brief")
-    shared = found.filter("not document").select("piece", "set_id", "pivot")
+    shared = found.filter("not document").select("piece", "set_id", "pivot", "two")
 
     def check(pairs: DataFrame, number: int) -> DataFrame:
         """Write the similar ones of the pairs, and return all links found so far."""
@@ -240,7 +251,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     pairs = shared.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
     groups = connected_components(check(pairs, 1))
-    members = (shared.select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
+    members = (shared.filter("not two").select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
                .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     # Pieces that the same sets have lead to the same pairs; one of them is enough.
