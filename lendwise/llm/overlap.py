@@ -251,13 +251,15 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     pairs = shared.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
     groups = connected_components(check(pairs, 1))
+    # Each step is written before the next, so their shuffle files never stand side by side.
     members = (shared.filter("not two").select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
                .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
+    members = _store(members, f"{work}/members")
     # Pieces that the same sets have lead to the same pairs; one of them is enough.
     mixed = (members.groupBy("piece")
              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("who"))
+                  F.bit_xor(F.xxhash64("set_id")).alias("who"))
              .filter("n > 2 and low <> high").groupBy("n", "who").agg(F.min("piece").alias("piece")))
     # Sets bring their brief sketches to the pieces, so pairs that can't be similar never leave the join.
     about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("brief").alias("p"))
