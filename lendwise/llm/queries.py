@@ -12,7 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import session
-from lendwise.llm import contamination, language, likelihood, mixing, overlap, repeats, sharding, toxicity, vectors, warc
+from lendwise.llm import (
+    contamination,
+    language,
+    licenses,
+    likelihood,
+    middles,
+    mixing,
+    overlap,
+    periods,
+    repeats,
+    sharding,
+    toxicity,
+    vectors,
+    warc,
+)
 from lendwise.sources.tables import table_path
 
 
@@ -94,3 +108,42 @@ def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
     scored = likelihood.score_texts(_table(spark, base, "documents"), _remainder(10) != 0)
     return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def find_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that each document names, and where the three short phrases for them stand."""
+    found = licenses.find_notices(_table(spark, base, "documents"))
+    short = [notice.label for notice in licenses.BASE_NOTICES]
+    named = F.filter("notices", lambda notice: notice["label"].isin(*short))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    return found.select("doc_id", "n_words", "notices", named.alias("base")).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"), F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"))
+
+
+def fill_in_middle(spark: SparkSession, base: str) -> DataFrame:
+    """The form of each document for fill-in-the-middle training, and checksums of it and of the text rebuilt from it."""
+    formed = middles.rearrange(_table(spark, base, "documents"))
+    restored = middles.restore(F.col("output"), F.col("form"))
+    return formed.select("doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                         F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and checksums of all runs and of the text without them."""
+    found = periods.collapse_runs(docs)
+    # The greatest length comes first, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
