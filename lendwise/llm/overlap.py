@@ -90,10 +90,10 @@ def _pieces(shingles: np.ndarray, bounds: np.ndarray, bands: np.ndarray, frequen
     place = ((shingles >> np.uint64(32)) * pieces[owner]) >> np.uint64(32)  # ascends, as the hashes do
     begins = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])))
     parity = np.bitwise_xor.reduceat(np.uint64(1) << (shingles & np.uint64(63)), begins)
+    whole = np.bitwise_xor.reduceat(shingles, begins)
     owner, place = owner[begins], place[begins]
-    some = parity != 0
-    owner, place, parity = owner[some], place[some], parity[some]
-    key = mix(parity ^ mix((bands[owner].astype(np.uint64) << np.uint64(40)) + place))
+    # Whole hashes tell pieces apart; their parities in 64 bits only say how full a piece is.
+    key = mix(whole ^ mix((bands[owner].astype(np.uint64) << np.uint64(40)) + place))
     last = frequent[(key & np.uint64(PLACES - 1)).astype(np.int64)]
     rank = np.lexsort((key, last * 64 - np.bitwise_count(parity).astype(np.int8), owner))
     owner, key = owner[rank], key[rank]
