@@ -133,4 +133,7 @@ SEED = 42
 SAMPLE_FRACTION = 0.01
 SAMPLE_SIZE = 1000
 
+# Folders of the serving table, by a hash of the loan id.
+ID_BUCKETS = 256
+
 REQUEST_TOPIC = "loan_requests"

@@ -94,19 +94,14 @@ class TargetEncoding:
 
     table: DataFrame
     column: str
-    # Broadcast the table only when the fitted vocabulary is at most this many rows.
-    broadcast_limit: int = 100_000
 
     def apply(self, df: DataFrame, output: str | None = None) -> DataFrame:
         """Add ``<column>_encoded``; NULL or unseen categories get the prior."""
         out = output or f"{self.column}_encoded"
         known = self.table.filter(F.col(self.column).isNotNull()).select(
             F.col(self.column).alias("__cat"), F.col("encoded").alias("__enc"))
-        prior = self.table.filter(F.col(self.column).isNull()).select(F.col("encoded").alias("__prior"))
-        n_known = known.count()
-        side = F.broadcast(known) if n_known <= self.broadcast_limit else known
-        prior_value = prior.collect()[0]["__prior"]
-        joined = df.join(side, df[self.column] == side["__cat"], "left")
+        prior_value = self.table.filter(F.col(self.column).isNull()).collect()[0]["encoded"]
+        joined = df.join(known, df[self.column] == known["__cat"], "left")
         return joined.withColumn(out, F.coalesce(F.col("__enc"), F.lit(prior_value))).drop("__cat", "__enc")
 
 

@@ -11,8 +11,8 @@ Stages, in the order that changes the result:
 7. remove incomplete rows, then rows above the outlier limits;
 8. project the 20 served columns plus the key, parsing the issue month.
 
-The only action before the writes is the sparse-column measurement, whose
-one result row is sized by the column count.  The complete rows are written
+The only actions before the writes learn the sparse columns and the region fills;
+their few result rows are sized by the column count.  The complete rows are written
 once; every published table and stage count is derived from that write.
 """
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import domain, schemas
@@ -39,6 +39,8 @@ class SparseRule:
     filtered_rows: int | None = None
     # (column, present raw values, values the lenient conversion rejects), over all raw rows.
     cast_failures: list[tuple[str, int, int]] | None = None
+    # (region, median of employment years, most frequent last payment month), over status-filtered rows.
+    fills: list[tuple[str, int | None, str | None]] | None = None
 
     @property
     def dropped(self) -> list[str]:
@@ -53,9 +55,42 @@ class SparseRule:
         schema = "column_name string, null_fraction double, kept boolean"
         return spark.createDataFrame(rows, schema)
 
+    def fills_frame(self, spark: SparkSession) -> DataFrame:
+        """The region fills as a table of one row a region, five at most."""
+        return spark.createDataFrame(self.fills or [], FILLS_SCHEMA)
+
     @classmethod
-    def from_frame(cls, df: DataFrame, threshold: float = domain.SPARSE_THRESHOLD) -> "SparseRule":
-        return cls({r["column_name"]: r["null_fraction"] for r in df.collect()}, threshold)
+    def from_frame(cls, df: DataFrame, threshold: float = domain.SPARSE_THRESHOLD,
+                   fills: DataFrame | None = None) -> "SparseRule":
+        known = None if fills is None else [tuple(r) for r in fills.select(*FILL_COLUMNS).collect()]
+        return cls({r["column_name"]: r["null_fraction"] for r in df.collect()}, threshold, fills=known)
+
+
+FILL_COLUMNS = ("region", "__median_emp_length_int", "__mode_last_pymnt_d")
+FILLS_SCHEMA = "region string, __median_emp_length_int int, __mode_last_pymnt_d string"
+
+
+def fit_rules(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD) -> SparseRule:
+    """Everything that cleaning learns from the raw rows: the sparse columns and the region fills.
+
+    The fills are the median of a region's employment years and its most frequent last
+    payment month, over finished loans.  They come from an aggregation of their own, which
+    reads four columns only.
+    """
+    rule = fit_sparse_rule(raw, threshold, with_cast_failures=True)
+    kept = rule.kept(raw.columns)
+    finished = raw.filter(_finished()).select(
+        parsing.region_of_state("addr_state").alias("region"),
+        (parsing.employment_years_int(F.col("emp_length")) if "emp_length" in kept else F.lit(None).cast("int")).alias("emp_length_int"),
+        (F.col("last_pymnt_d") if "last_pymnt_d" in kept else F.lit(None).cast("string")).alias("last_pymnt_d"))
+    fills = cleaning.group_statistics(finished, "region", median_of=["emp_length_int"], mode_of=["last_pymnt_d"])
+    rule.fills = [tuple(r) for r in fills.select(*FILL_COLUMNS).collect()]
+    return rule
+
+
+def _finished() -> Column:
+    status = F.col("loan_status")
+    return status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
 
 
 def fit_sparse_rule(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD,
@@ -68,11 +103,9 @@ def fit_sparse_rule(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD,
     and those the lenient conversion rejects, so the validation report costs
     no extra scan.
     """
-    status = F.col("loan_status")
-    finished = status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
-    cols = raw.columns
+    finished = _finished()
     aggs = [F.count(F.lit(1)).alias("__raw"), F.count_if(finished).alias("__filtered")]
-    aggs += [F.count_if(finished & F.col(cleaning._quoted(c)).isNull()).alias(c) for c in cols]
+    aggs += [F.count_if(finished & F.col(cleaning._quoted(c)).isNull()).alias(c) for c in raw.columns]
     specs = cleaning.conversion_specs(raw.columns) if with_cast_failures else []
     for c, conv in specs:
         aggs.append(F.count(F.col(c)).alias(f"__present_{c}"))
@@ -113,24 +146,29 @@ def derive_model_columns(status_filtered: DataFrame, rule: SparseRule) -> DataFr
     return cleaning.conform(dropped)
 
 
-def impute_region_fills(df: DataFrame) -> DataFrame:
-    """Stage 6: region median of employment years, region mode of last payment month."""
+def impute_region_fills(df: DataFrame, fills: DataFrame | None = None) -> DataFrame:
+    """Stage 6: region median of employment years, region mode of last payment month.
+
+    ``fills`` are these values as learned before; without them they are taken from ``df``.
+    """
     median_of = ["emp_length_int"] if "emp_length_int" in df.columns else []
     mode_of = ["last_pymnt_d"] if "last_pymnt_d" in df.columns else []
     if not median_of and not mode_of:
         return df
-    stats = cleaning.group_statistics(df, "region", median_of=median_of, mode_of=mode_of)
+    stats = fills
+    if stats is None:
+        stats = cleaning.group_statistics(df, "region", median_of=median_of, mode_of=mode_of)
     # Regions come from a fixed five-value map, so the statistics hold at most five rows.
     return cleaning.fill_from_groups(df, stats, "region", median_of=median_of, mode_of=mode_of, bounded_groups=True)
 
 
 def clean_loans(raw: DataFrame, rule: SparseRule | None = None) -> CleanedLoans:
-    """Build the cleaning stages lazily; fits the sparse rule first unless one is given."""
+    """Build the cleaning stages lazily; learns the rules first unless some are given."""
     if rule is None:
-        rule = fit_sparse_rule(raw)
+        rule = fit_rules(raw)
     status_filtered = cleaning.exclude_open_statuses(tables.spread(raw))
     conformed = derive_model_columns(status_filtered, rule)
-    imputed = impute_region_fills(conformed)
+    imputed = impute_region_fills(conformed, None if rule.fills is None else rule.fills_frame(raw.sparkSession))
     complete = cleaning.drop_incomplete(imputed)
     cleaned = cleaning.filter_upper_bounds(complete)
     return CleanedLoans(status_filtered, conformed, imputed, complete, cleaned, rule)
@@ -171,8 +209,8 @@ STAGES = ("raw", "status_filtered", "complete", "curated", "curated_bad", "histo
 WITHIN_LIMITS = "within_limits"
 
 
-def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRule | None = None) -> PrepareOutputs:
-    """Run the prepare job and publish its tables under ``out_dir``.
+def run_prepare(spark: SparkSession, export: str | DataFrame, out_dir: str, rule: SparseRule | None = None) -> PrepareOutputs:
+    """Run the prepare job on an export (a path or rows) and publish its tables under ``out_dir``.
 
     The complete rows (after fills and row removal, before the outlier
     limits) are written once, with a ``within_limits`` flag.  That write cuts
@@ -182,16 +220,14 @@ def run_prepare(spark: SparkSession, raw_path: str, out_dir: str, rule: SparseRu
     ``holdout``, ``stage_counts``, ``sparse_rule`` (the fitted kept-column
     list) and ``cast_failures``.
     """
-    raw = tables.read_parquet(spark, raw_path, schemas.LOAN_HISTORY)
+    raw = tables.read_parquet(spark, export, schemas.LOAN_HISTORY) if isinstance(export, str) else export
     if rule is None:
-        rule = fit_sparse_rule(raw, with_cast_failures=True)
+        rule = fit_rules(raw)
     raw_rows, filtered_rows = rule.raw_rows, rule.filtered_rows
     if raw_rows is None or filtered_rows is None:
         # A stored rule is reused without refitting; the two first stage counts then come
         # from one narrow aggregation over the status column.
-        status = F.col("loan_status")
-        finished = status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
-        r = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(finished).alias("filtered")).collect()[0]
+        r = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(_finished()).alias("filtered")).collect()[0]
         raw_rows, filtered_rows = r["raw"], r["filtered"]
     cl = clean_loans(raw, rule)
     base = out_dir.rstrip("/")

@@ -31,6 +31,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path``, as the path given followed by their names; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [f"{path}/{f.getPath().getName()}" for f in found if f.isDirectory()]
+
+
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders; callers pass only those that they wrote themselves."""
+    for path in paths:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an output table, or an empty frame of its schema when nothing has been written yet."""
     if path_exists(spark, path):
