@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import domain
 from lendwise.functions import parsing
+from lendwise.operators import ranking
 
 LOG_KEY = ("loan_data_id", "prediction", "created_at")
 
@@ -126,3 +129,18 @@ def exact_auc(spark: SparkSession, scored: DataFrame, score: str, label: str = d
                                                   metricName="areaUnderROC", numBins=0, weightCol="__count")
         auc = float(evaluator.evaluate(rows))
     return spark.createDataFrame([(n_good, n_bad, auc)], "n_good long, n_bad long, auc double")
+
+
+def grouped_auc(scored: DataFrame, by: Sequence[str], score: str = "p_good", label: str = domain.LABEL) -> DataFrame:
+    """``by, n_good, n_bad, auc`` for all groups at once; an area is as in :func:`exact_auc`.
+
+    Rows of equal score are counted first, and the counts are ranked in ranges, so neither a
+    large group nor a frequent score fills one task.  ``by`` holds no NULL.
+    """
+    counts = (scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(*by, score)
+              .agg(F.count_if(F.col(label) == 1).alias("good"), F.count_if(F.col(label) == 0).alias("bad")))
+    ranked = ranking.totals_before(counts, by, score, ["bad"])
+    won = F.sum(F.col("good").cast("double") * (F.col("before_bad") + F.col("bad") / 2))
+    pairs = F.col("n_good").cast("double") * F.col("n_bad")
+    return (ranked.groupBy(*by).agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"), won.alias("won"))
+            .select(*by, "n_good", "n_bad", F.when(pairs > 0, F.col("won") / pairs).alias("auc")))

@@ -77,7 +77,7 @@ def unknown_ids(ids: DataFrame, loans: DataFrame) -> DataFrame:
 def publishable_requests(decoded: DataFrame) -> DataFrame:
     """Compact JSON message values for the decoded requests whose three fields are present."""
     complete = decoded.filter(F.col("id").isNotNull() & F.col("loan_amnt").isNotNull() & F.col("purpose").isNotNull())
-    return complete.select("msg_offset", messages.request_json("id", "loan_amnt", "purpose").alias("value"))
+    return complete.select("msg_offset", "broker_ts", messages.request_json("id", "loan_amnt", "purpose").alias("value"))
 
 
 def run_start(ts: str = "broker_ts", seconds: int = 300):

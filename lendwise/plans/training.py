@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendwise import domain, session
 from lendwise.functions import scoring
-from lendwise.operators import features, models
+from lendwise.operators import features, models, predictions, segments
 from lendwise.plans import history as history_queries
 from lendwise.plans import prepare
 from lendwise.plans import served as served_queries
@@ -145,3 +145,32 @@ def score_curated_holdout_fixed_weights(spark: SparkSession, base: str) -> DataF
     holdout = tables.read_parquet(spark, out.holdout)
     return served_queries.score_with_weights(holdout, weights, keep=("id", domain.LABEL)).select(
         "id", "p_good", "prediction", domain.LABEL)
+
+
+def compare_segment_models(spark: SparkSession, history: DataFrame, holdout: DataFrame, path: str) -> DataFrame:
+    """``region, n_history, n_holdout, segment_auc, common_auc``: a model for each region against one for all.
+
+    The coefficients of the regions' models are stored at ``path``, a folder for each region.
+    """
+    known = features.scorable(history.filter(F.col(domain.LABEL).isNotNull()))
+    tables.write_parquet(segments.fit_segments(known, "region").withColumnRenamed("segment", "region").coalesce(1), path,
+                         partition_by=["region"])
+    own = segments.segment_probability(tables.read_parquet(spark, path).withColumnRenamed("region", "segment"), "region")
+    common = scoring.LinearWeights.from_table(models.logistic_coefficients(spark, fit_deployed_model(history))).probability()
+    scores = F.explode(F.array(F.struct(F.lit("own").alias("model"), own.alias("p_good")),
+                               F.struct(F.lit("common").alias("model"), common.alias("p_good"))))
+    scored = features.scorable(holdout).select("region", domain.LABEL, scores.alias("by")).select("region", domain.LABEL, "by.*")
+    areas = predictions.grouped_auc(scored, ["region", "model"]).groupBy("region").agg(
+        F.max(F.when(F.col("model") == "own", F.col("auc"))).alias("segment_auc"),
+        F.max(F.when(F.col("model") == "common", F.col("auc"))).alias("common_auc"))
+    counts = history.groupBy("region").agg(F.count(F.lit(1)).alias("n_history")).join(
+        holdout.groupBy("region").agg(F.count(F.lit(1)).alias("n_holdout")), "region", "left")
+    return counts.join(areas, "region", "left").select(
+        "region", "n_history", F.coalesce("n_holdout", F.lit(0)).alias("n_holdout"), "segment_auc", "common_auc")
+
+
+def train_segment_models(spark: SparkSession, base: str) -> DataFrame:
+    """A scoring model for each region, and how well it ranks later loans against the common model."""
+    out = prepared(spark, base)
+    return compare_segment_models(spark, tables.read_parquet(spark, out.history), tables.read_parquet(spark, out.holdout),
+                                  session.work_path(spark, "segment_models"))

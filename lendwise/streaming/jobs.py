@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise import session
 from lendwise.functions import scoring
-from lendwise.sources import feed, tables
+from lendwise.operators import requests
+from lendwise.sources import feed, serving, tables
 from lendwise.streaming.monitoring import FeedConsumer, RequestVolumeJob
 from lendwise.streaming.scoring import RequestScoringJob
 
 
-def scoring_job(spark: SparkSession, base: str, out_dir: str | None = None) -> RequestScoringJob:
+def scoring_job(spark: SparkSession, base: str, out_dir: str | None = None, merge_hours: bool = False) -> RequestScoringJob:
     weights = scoring.LinearWeights.from_table(tables.model_weights(spark, base))
     return RequestScoringJob(spark, lambda: tables.served_loans(spark, base), weights,
-                             out_dir or session.work_path(spark, "request_scoring"))
+                             out_dir or session.work_path(spark, "request_scoring"), merge_hours=merge_hours)
 
 
 def run_scoring_stream(spark: SparkSession, base: str, feed_path: str, out_dir: str, checkpoint: str,
@@ -42,6 +43,21 @@ def score_request_runs(spark: SparkSession, base: str) -> DataFrame:
     return _run_scoring(spark, base).final_predictions()
 
 
+def publish_and_score_requests(spark: SparkSession, base: str) -> DataFrame:
+    """A whole scoring cycle: publish the complete requests to a feed of their own, then score that feed.
+
+    The served loans are laid out by id first, so each batch opens only the files it needs.
+    """
+    root = session.work_path(spark, "scoring_cycle")
+    serving.append(tables.served_loans(spark, base), f"{root}/loans")
+    decoded = requests.decode_requests(tables.loan_requests(spark, base))
+    feed.publish_files(requests.publishable_requests(decoded), f"{root}/feed")
+    weights = scoring.LinearWeights.from_table(tables.model_weights(spark, base))
+    job = RequestScoringJob(spark, lambda: serving.read(spark, f"{root}/loans"), weights, f"{root}/out")
+    job.start(feed.stream_parquet_feed(spark, f"{root}/feed"), f"{root}/checkpoint").awaitTermination()
+    return job.final_predictions()
+
+
 def live_approval_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Running approvals per region, from the scoring stream's report."""
     return _run_scoring(spark, base).live_approval_by_region()

@@ -123,7 +123,8 @@ class ScoringPaths:
 class RequestScoringJob:
     """Per-batch logic of the request-scoring stream (also usable on a static batch)."""
 
-    def __init__(self, spark: SparkSession, open_loans: Callable[[], DataFrame], weights: scoring.LinearWeights, out_dir: str,
+    def __init__(self, spark: SparkSession, open_loans: Callable[[], DataFrame],
+                 weights: scoring.LinearWeights | Callable[[], scoring.LinearWeights], out_dir: str,
                  run_seconds: int = domain.RUN_SECONDS, merge_hours: bool = False):
         self.spark = spark
         self.open_loans = open_loans
@@ -183,7 +184,8 @@ class RequestScoringJob:
         loans = serving.loans_for(self.loans, per_run.select("loan_data_id"))
         matched = loans.join(per_run, loans["id"] == per_run["loan_data_id"], "inner").persist()
         try:
-            p = self.weights.probability()
+            # Asked for in every batch, so a model put into use meanwhile scores the next one.
+            p = (self.weights() if callable(self.weights) else self.weights).probability()
             report = features.scorable(matched).select(
                 *loans.columns, F.timestamp_seconds(F.col(RUN_ID)).alias("run_start"),
                 p.alias("p_good"), scoring.approve(p).alias("prediction"), "n_requests",
