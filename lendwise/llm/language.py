@@ -122,18 +122,18 @@ def identify(docs: DataFrame, model: Model, *keep: str | Column) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*keep, F.when(letters, F.lower("text")).alias("text"))
-    kept = [f for f in rows.schema.fields if f.name != "text"]
+    rows = docs.select(*keep, F.when(letters, F.lower("text")).alias("__text"))
+    kept = [f for f in rows.schema.fields if f.name != "__text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, "und"], object)
-        for batch in slices(batches):
+        for batch in slices(batches, "__text"):
             sure = np.zeros(batch.num_rows)
             best = np.full(batch.num_rows, len(known.languages))
-            some = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
+            some = batch.column("__text").is_valid().to_numpy(zero_copy_only=False)
             if known.languages and some.any():
-                bits = code_lengths(batch.column("text").filter(pa.array(some)), known)
+                bits = code_lengths(batch.column("__text").filter(pa.array(some)), known)
                 best[some] = bits.argmin(1)
                 sure[some] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
             yield pa.record_batch([*(batch.column(f.name) for f in kept), pa.array(names[best], pa.string()),

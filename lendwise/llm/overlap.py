@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lendwise import session
 from lendwise.llm.components import connected_components
 from lendwise.llm.words import SPACED, mix, slices, split_words, window_hashes
+from lendwise.sources.tables import remove_folders
 
 SHINGLE_WORDS = 5
 #: Least similarity, in percent.
@@ -204,8 +205,9 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     if their texts are alike.
 
     Sets are told apart by 64-bit hashes.  Pairs are first checked between each set and
-    the first one that shares a piece; only sets that this leaves in different groups are
-    then compared with each other, so a large group of near copies isn't compared in full.
+    the first one that shares a piece, then with one of another group there; only sets that
+    this leaves apart are compared with each other, so a large group of near copies isn't
+    compared in full.  The result is stored, and the tables behind it are removed.
     """
     spark = docs.sparkSession
     work = session.work_path(spark, "overlap")
@@ -252,27 +254,41 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     pairs = shared.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
     groups = connected_components(check(pairs, 1))
     # Each step is written before the next, so their shuffle files never stand side by side.
-    members = (shared.filter("not two").select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
-               .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    members = _store(members, f"{work}/members")
-    # Pieces that the same sets have lead to the same pairs; one of them is enough.
-    mixed = (members.groupBy("piece")
-             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.bit_xor(F.xxhash64("set_id")).alias("who"))
-             .filter("n > 2 and low <> high").groupBy("n", "who").agg(F.min("piece").alias("piece")))
-    # Sets bring their brief sketches to the pieces, so pairs that can't be similar never leave the join.
+    shared = _store(shared.filter("not two").select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct(),
+                    f"{work}/shared")
+
+    def mixed_pieces(number: int) -> DataFrame:
+        """The sets of pieces that hold different groups, with their groups and a set of the lowest and the highest one."""
+        members = _store(shared.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+                         .withColumn("component", F.coalesce("component", "set_id")), f"{work}/members-{number}")
+        # Pieces that the same sets have lead to the same pairs; one of them is enough.
+        mixed = (members.groupBy("piece")
+                 .agg(F.count("*").alias("n"), F.min(F.struct("component", "set_id")).alias("low"),
+                      F.max(F.struct("component", "set_id")).alias("high"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
+                 .filter("n > 2 and low.component <> high.component")
+                 .groupBy("n", "who").agg(F.min(F.struct("piece", "low", "high")).alias("one")).select("one.*"))
+        return _store(members.join(mixed, "piece"), f"{work}/mixed-{number}")
+
+    # First one set of another group for each: this joins most of what belongs together, such as many near copies.
+    other = F.when(F.col("component") == F.col("low.component"), F.col("high.set_id")).otherwise(F.col("low.set_id"))
+    pairs = mixed_pieces(2).select("set_id", other.alias("other"))
+    groups = connected_components(check(pairs.select(
+        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), 2))
+    # Then all sets of groups that are still apart.  They bring their brief sketches to the
+    # pieces, so pairs that can't be similar never leave the join.
     about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("brief").alias("p"))
-    left = _store(members.join(mixed.select("piece"), "piece"), f"{work}/mixed").join(about, "set_id")
+    left = mixed_pieces(3).select("piece", "set_id", "component").join(about, "set_id")
     one, other = left.alias("one"), left.alias("other")
     rest = (one.join(other, (F.col("one.piece") == F.col("other.piece"))
                      & (F.col("one.component") < F.col("other.component"))
                      & _close(F.col("one.n"), F.col("one.p"), F.col("other.n"), F.col("other.p")))
             .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
             .distinct())
-    groups = connected_components(check(rest, 2))
+    groups = connected_components(check(rest, 3))
     known = described.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     first = known.filter("component is not null").groupBy("component").agg(F.min("key").alias("first"))
-    return known.join(first, "component", "left").select(
-        F.col("key").alias(key), "n_shingles", F.coalesce("first", "key").alias("component_id"))
+    result = _store(known.join(first, "component", "left").select(
+        F.col("key").alias(key), "n_shingles", F.coalesce("first", "key").alias("component_id")), session.work_path(spark, "overlap-groups"))
+    remove_folders(spark, [work])
+    return result

@@ -103,16 +103,20 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, triple, weight / np.sqrt(np.maximum(np.bincount(word, weight * weight, len(starts)), 1e-9))[word]
 
 
-def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton steps; the last column is the constant."""
+def _support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """A linear machine with squared hinge loss, by Newton steps; the last column is the constant.
+
+    Each row counts ``toxic`` times as an example of its class and ``clean`` times as one of the other.
+    """
     x = np.hstack([x, np.ones((len(x), 1))])
     ridge = np.full(x.shape[1], RIDGE)
     ridge[-1] = 1e-6
-    solution, wrong = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    solution, wrong = np.zeros(x.shape[1]), np.ones((2, len(x)), bool)
     for _ in range(20):
-        scaled = x[wrong] * weight[wrong, None]
-        solution = np.linalg.solve(scaled.T @ x[wrong] + np.diag(ridge), scaled.T @ y[wrong])
-        now = y * (x @ solution) < 1
+        pull, push = toxic * wrong[0], clean * wrong[1]
+        solution = np.linalg.solve((x * (pull + push)[:, None]).T @ x + np.diag(ridge), x.T @ (pull - push))
+        side = x @ solution
+        now = np.stack([side < 1, -side < 1])
         if (now == wrong).all():
             break
         wrong = now
@@ -138,9 +142,7 @@ def _train_words(found: pd.DataFrame) -> tuple[np.ndarray, float]:
     some = values > 1e-6 * values[-1]
     whiten = vectors[:, some] / np.sqrt(values[some])
     mapped, share = kernel @ whiten, found["share"].to_numpy()
-    solution = _support_vectors(
-        np.vstack([mapped, mapped]), np.repeat([1.0, -1.0], len(found)),
-        np.concatenate([found["toxic"] * share, found["clean"] * share]))
+    solution = _support_vectors(mapped, found["toxic"].to_numpy() * share, found["clean"].to_numpy() * share)
     triples = np.zeros(_SYMBOLS**3)
     triples[used] = (whiten @ solution[:-1]) @ compact
     return triples, float(solution[-1])
@@ -222,8 +224,8 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Model:
     return Model(triples, bias, *_platt(seen["value"].to_numpy(), seen["toxic"].to_numpy()))
 
 
-def score_texts(docs: DataFrame, model: Model, *keep: str | Column) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic, to the columns ``keep`` of each row.
+def score_texts(docs: DataFrame, model: Model, *keep: str | Column, name: str = "score") -> DataFrame:
+    """Add the probability that a text is toxic to the columns ``keep`` of each row, as the column ``name``.
 
     A null or empty text has the score of one whose worst word is an average one.
     """
@@ -237,7 +239,7 @@ def score_texts(docs: DataFrame, model: Model, *keep: str | Column) -> DataFrame
             values = text_values(batch.column("__text"), known.triples, known.bias)
             chance = 1 / (1 + np.exp(-np.clip(known.slope * values + known.offset, -30, 30)))
             yield pa.record_batch([*(batch.column(f.name) for f in kept), pa.array(chance)],
-                                  [*(f.name for f in kept), "score"])
+                                  [*(f.name for f in kept), name])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return rows.mapInArrow(score, f"{columns}, score double")
+    return rows.mapInArrow(score, f"{columns}, `{name}` double")

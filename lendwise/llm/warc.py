@@ -133,9 +133,10 @@ def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id",
     firsts = (sums.filter(F.col("size") >= revisit_from).groupBy("sha1")
               .agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first <> last"))
     revisits = (sums.filter(F.col("size") >= revisit_from).join(firsts, "sha1").filter("key <> first")
-                .select("key", "first").distinct())
-    rows = (pages.select(F.col(key).alias("key"), "url", payload.alias("payload"))
-            .join(revisits, "key", "left").select("key", "url", "payload", "first"))
+                .select("key", "sha1", "first").distinct())
+    # By key and payload: rows that share a key may differ in their html.
+    rows = (pages.select(F.col(key).alias("key"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+            .join(revisits, ["key", "sha1"], "left").select("key", "url", "payload", "first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:

@@ -113,6 +113,7 @@ def test_language(spark, docs, empty):
     asked = spark.createDataFrame([(1, "this then"), (2, "das DANN"), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(asked, model, "doc_id").collect()}
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    assert {r.doc_id: r.text for r in language.identify(asked, model, "doc_id", "text").collect()}[2] == "das DANN"
     nothing = language.identify(docs, language.learn(empty), "doc_id")
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
@@ -127,6 +128,8 @@ def test_toxicity_tolerates_inserted_characters(spark, empty):
         spark.createDataFrame(asked, "doc_id long, text string"), model, "doc_id").collect()}
     assert min(found[1], found[2], found[3]) > max(found[4], found[5], found[6])
     assert toxicity.learn(empty, table.drop("text").limit(0)).slope == 0
+    named = table.withColumn("score", F.lit("own"))
+    assert toxicity.score_texts(named, model, *named.columns, name="toxicity").columns == [*named.columns, "toxicity"]
 
 
 def test_mixing(docs, texts, empty):
@@ -205,6 +208,15 @@ def test_archives_round_trip(spark):
         warc.parse_record(warc.record_bytes(1, "u", b"abc", "wrong", 3, None, "d"))
 
 
+def test_archives_keep_pages_that_share_an_id(spark):
+    # Made up: two pages with the id 2, one of them equal to page 1, the other with html of its own, and a repeated row.
+    pages = [(1, "u", "same"), (2, "u", "same"), (2, "v", "own html"), (3, "w", "twice"), (3, "w", "twice")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    files = warc.write_archives(table, session.work_path(spark, "warc"), "2020-01-01T00:00:00Z")
+    found = list((int(r.key), r.refers_to, bytes(r.payload or b"").decode()) for r in warc.read_archives(files).collect())
+    assert sorted(found, key=repr) == sorted([(1, None, "same"), (2, "1", ""), (2, None, "own html"), (3, None, "twice"), (3, None, "twice")], key=repr)
+
+
 def test_pipeline_stages_keep_columns(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     out = corpus_pipeline.run(spark, base)
