@@ -20,7 +20,8 @@ from lendwise.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that are not likely toxic, by a model of the labelled ones."""
     model = toxicity.learn(docs, spark.read.parquet(table_path(base, "labels")))
-    return toxicity.score_texts(docs, model, *docs.columns).filter(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_texts(docs, model, *docs.columns, name="__toxicity")
+    return scored.filter(F.col("__toxicity") < TOXIC_FROM).drop("__toxicity")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
