@@ -34,6 +34,8 @@ BAND, FILL, FEWEST_PIECES = 1.5, 2.5, 32
 SAMPLE, OFTEN, PLACES = 16, 3, 1 << 20
 #: Bits of the brief sketch that a set takes along to its pieces, at most; it bounds their differences too.
 BRIEF_BITS = 2048
+#: Sets of a piece that are compared with each other at first.
+PART_SETS = 16
 _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -205,8 +207,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     if their texts are alike.
 
     Sets are told apart by 64-bit hashes.  Pairs are first checked between each set and
-    the first one that shares a piece, then with one of another group there; only sets that
-    this leaves apart are compared with each other, so a large group of near copies isn't
+    the first one that shares a piece, then with a few of other groups there; only sets that
+    this leaves apart are compared with all others, so a large group of near copies isn't
     compared in full.  The result is stored, and the tables behind it are removed.
     """
     spark = docs.sparkSession
@@ -257,34 +259,31 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     shared = _store(shared.filter("not two").select("piece", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct(),
                     f"{work}/shared")
 
-    def mixed_pieces(number: int) -> DataFrame:
-        """The sets of pieces that hold different groups, with their groups and a set of the lowest and the highest one."""
+    about = described.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("brief").alias("p"))
+
+    def still_apart(number: int, least: int, parts: Column) -> DataFrame:
+        """Likely pairs of sets of different groups that share a piece of ``least`` sets or more, within its parts."""
         members = _store(shared.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                          .withColumn("component", F.coalesce("component", "set_id")), f"{work}/members-{number}")
         # Pieces that the same sets have lead to the same pairs; one of them is enough.
         mixed = (members.groupBy("piece")
-                 .agg(F.count("*").alias("n"), F.min(F.struct("component", "set_id")).alias("low"),
-                      F.max(F.struct("component", "set_id")).alias("high"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
-                 .filter("n > 2 and low.component <> high.component")
-                 .groupBy("n", "who").agg(F.min(F.struct("piece", "low", "high")).alias("one")).select("one.*"))
-        return _store(members.join(mixed, "piece"), f"{work}/mixed-{number}")
-
-    # First one set of another group for each: this joins most of what belongs together, such as many near copies.
-    other = F.when(F.col("component") == F.col("low.component"), F.col("high.set_id")).otherwise(F.col("low.set_id"))
-    pairs = mixed_pieces(2).select("set_id", other.alias("other"))
-    groups = connected_components(check(pairs.select(
-        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), 2))
-    # Then all sets of groups that are still apart.  They bring their brief sketches to the
-    # pieces, so pairs that can't be similar never leave the join.
-    about = described.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("brief").alias("p"))
-    left = mixed_pieces(3).select("piece", "set_id", "component").join(about, "set_id")
-    one, other = left.alias("one"), left.alias("other")
-    rest = (one.join(other, (F.col("one.piece") == F.col("other.piece"))
-                     & (F.col("one.component") < F.col("other.component"))
-                     & _close(F.col("one.n"), F.col("one.p"), F.col("other.n"), F.col("other.p")))
-            .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
-            .distinct())
-    groups = connected_components(check(rest, 3))
+                 .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                      F.bit_xor(F.xxhash64("set_id")).alias("who"))
+                 .filter((F.col("n") >= least) & (F.col("low") != F.col("high")))
+                 .groupBy("n", "who").agg(F.min("piece").alias("piece")))
+        # Sets bring their brief sketches to the pieces, so pairs that can't be similar never leave the join.
+        left = _store(members.join(mixed.select("piece", "n"), "piece").withColumn("part", parts), f"{work}/mixed-{number}").join(about, "set_id")
+        one, other = left.alias("one"), left.alias("other")
+        return (one.join(other, (F.col("one.piece") == F.col("other.piece")) & (F.col("one.part") == F.col("other.part"))
+                         & (F.col("one.component") < F.col("other.component"))
+                         & _close(F.col("one.size"), F.col("one.p"), F.col("other.size"), F.col("other.p")))
+                .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
+                .distinct())
+
+    # First within parts of a piece that hold a few sets each: this is all for most pieces, and joins
+    # nearly all of a large group of near copies.  Then all sets of larger pieces that are still apart.
+    groups = connected_components(check(still_apart(2, 3, F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / PART_SETS))), 2))
+    groups = connected_components(check(still_apart(3, PART_SETS + 1, F.lit(0).cast("long")), 3))
     known = described.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     first = known.filter("component is not null").groupBy("component").agg(F.min("key").alias("first"))
