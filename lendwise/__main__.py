@@ -28,8 +28,17 @@ def _session() -> SparkSession:
 
 
 def _prepare(args, spark) -> dict:
-    from lendwise.plans import prepare
-    out = prepare.run_prepare(spark, args.raw, args.out)
+    from lendwise import schemas
+    from lendwise.plans import later, prepare
+    from lendwise.sources import tables
+    from lendwise.sources.versions import VersionStore
+    raw = tables.read_parquet(spark, args.raw, schemas.LOAN_HISTORY)
+    store = VersionStore(spark, args.rules) if args.rules else None
+    stored = store is not None and store.current() is not None
+    rule = later.Preparation.load(spark, store).rule if stored else prepare.fit_rules(raw)
+    out = prepare.run_prepare(spark, raw, args.out, rule)
+    if store is not None and not stored:
+        later.with_encodings(spark, rule, out).save(spark, store)
     return {"counts": out.counts, "curated": out.curated, "history": out.history, "holdout": out.holdout}
 
 
@@ -74,6 +83,7 @@ def parser() -> argparse.ArgumentParser:
     a = sub.add_parser("prepare", help="clean, label and curate the raw loan export")
     a.add_argument("--raw", required=True, help="raw loan export (Parquet)")
     a.add_argument("--out", required=True, help="folder for the published tables")
+    a.add_argument("--rules", help="store of fitted rules and encodings: used if it holds any, else filled by this run")
     a.set_defaults(run=_prepare)
 
     a = sub.add_parser("train", help="fit and save the deployed logistic model with its encoders")

@@ -79,7 +79,11 @@ def _code_stages() -> list[StringIndexer]:
 def learn(spark: SparkSession, raw: DataFrame, out_dir: str) -> Preparation:
     """Run the prepare job on an export, publish its tables at ``out_dir``, and return what it learned."""
     rule = prepare.fit_rules(raw)
-    out = prepare.run_prepare(spark, raw, out_dir, rule)
+    return with_encodings(spark, rule, prepare.run_prepare(spark, raw, out_dir, rule))
+
+
+def with_encodings(spark: SparkSession, rule: prepare.SparseRule, out: prepare.PrepareOutputs) -> Preparation:
+    """The rules of a prepare run, with encodings learned from the rows that it curated."""
     curated = tables.read_parquet(spark, out.curated)
     return Preparation(rule, features.fit_target_encoding(curated, "purpose"), Pipeline(stages=_code_stages()).fit(curated))
 

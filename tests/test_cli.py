@@ -6,6 +6,11 @@ def test_prepare_train_score_report(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     out = main(["prepare", "--raw", tables.table_path(base, "loan_history"), "--out", f"{scratch}/prepare"])
     assert out["counts"]["curated"] == spark.read.parquet(out["curated"]).count()
+    # A second run with stored rules learns nothing and curates the same loans.
+    for number in (1, 2):
+        again = main(["prepare", "--raw", tables.table_path(base, "loan_history"), "--out", f"{scratch}/again-{number}",
+                      "--rules", f"{scratch}/rules"])
+        assert again["counts"] == out["counts"]
     trained = main(["train", "--history", out["history"], "--model", f"{scratch}/model",
                     "--weights", f"{scratch}/model_weights.parquet"])
     assert len(trained["coefficients"]) == 15
