@@ -1,9 +1,9 @@
 """Decoding and encoding of loan-request message values.
 
 A message value is UTF-8 JSON such as ``{"id": 7, "loan_amnt": 5000,
-"purpose": "car"}``.  Decoding never fails: the value is parsed into Spark's
-VARIANT type with ``try_parse_json`` and each member is read only when its JSON
-type is the expected one, so a quoted or fractional id is not an id.
+"purpose": "car"}``.  Decoding never fails and parses each message once: its
+members are read as VARIANT, which keeps their JSON type, so a quoted or
+fractional id is not an id.  A repeated member counts with its last value.
 """
 
 from __future__ import annotations
@@ -24,9 +24,39 @@ def value_text(value: str | Column = "value") -> Column:
     return v.cast("string")
 
 
+#: Strict JSON: neither single quotes nor NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _sealed(text: Column) -> Column:
+    """``text`` as the second of three array elements, the others holding its hash.
+
+    A parser stops at the end of the first JSON value and ignores what follows, such as in
+    ``{"a": 1} x``.  If the array ends with the hash again, the text between was exactly one value.
+    """
+    seal = F.concat(F.lit('{"seal":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+    return F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+
+
 def parsed_value(value: str | Column = "value") -> Column:
-    """The message value as a VARIANT, or NULL when it is not valid JSON text."""
-    return F.try_parse_json(value_text(value))
+    """The parsed message for :func:`is_object`, :func:`integer_member` and :func:`string_member`.
+
+    Keep it as a column of its own before using it, so that it is computed once.
+    """
+    members = "array<struct<id variant, loan_amnt variant, purpose variant, seal string>>"
+    return F.from_json(_sealed(value_text(value)), members, STRICT)
+
+
+def is_object(parsed: Column) -> Column:
+    """True when the message was one JSON object, else false."""
+    whole = (F.size(parsed) == 3) & (F.get(parsed, 0)["seal"] == F.get(parsed, 2)["seal"])
+    return F.coalesce(whole & F.get(parsed, 1).isNotNull(), F.lit(False))
+
+
+def single_json_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value of any type and nothing after it."""
+    parts = F.from_json(_sealed(text), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 3) & (F.get(parts, 0) == F.get(parts, 2)), F.lit(False))
 
 
 def failure_reason(value: str | Column, parsed: str | Column) -> Column:
@@ -40,41 +70,25 @@ def failure_reason(value: str | Column, parsed: str | Column) -> Column:
         F.when(v.isNull(), F.lit(NULL_VALUE))
         .when(F.length(v) == 0, F.lit(EMPTY))
         .when(~F.is_valid_utf8(v.cast("string")), F.lit(BAD_UTF8))
-        .when(p.isNull() | ~single_json_value(v.cast("string")), F.lit(BAD_JSON))
-        .when(~F.schema_of_variant(p).startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(is_object(p), F.lit(None))
+        .when(single_json_value(v.cast("string")), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(BAD_JSON))
     )
 
 
-def single_json_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value and nothing after it.
-
-    ``try_parse_json`` stops at the end of the first value and ignores
-    trailing text such as ``{"a": 1} x``.  Wrapped in brackets, such text is
-    no longer a valid array (or is an array of more than one value), so
-    requiring an array of length one rejects it.  That check stops at the first
-    closing bracket, so the text must also leave a member after it readable.
-    """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    framed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"e":1}')))
-    return F.coalesce(one & (F.try_variant_get(framed, "$.e", "int") == 1), F.lit(False))
-
-
-def _member(parsed: Column, name: str, json_type: str, spark_type: str) -> Column:
-    path = f"$.{name}"
-    member_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    return F.when(member_type == json_type, F.try_variant_get(parsed, path, spark_type))
+def _member(parsed: str | Column, name: str, json_type: str, spark_type: str) -> Column:
+    member = F.get(F.col(parsed) if isinstance(parsed, str) else parsed, 1)[name]
+    return F.when(F.schema_of_variant(member) == json_type, F.try_variant_get(member, "$", spark_type))
 
 
 def integer_member(parsed: str | Column, name: str) -> Column:
     """A member that is a JSON integer (no quotes, fraction or exponent) as a long."""
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return _member(p, name, "BIGINT", "bigint")
+    return _member(parsed, name, "BIGINT", "bigint")
 
 
 def string_member(parsed: str | Column, name: str) -> Column:
     """A member that is a JSON string, unescaped; any other JSON type gives NULL."""
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return _member(p, name, "STRING", "string")
+    return _member(parsed, name, "STRING", "string")
 
 
 def request_json(id_col: str | Column, amount_col: str | Column, purpose_col: str | Column) -> Column:

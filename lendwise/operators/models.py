@@ -78,8 +78,8 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id",),
                       vector_to_array("rawPrediction")[1].alias("score"))
 
 
-def roc_auc(scored: DataFrame, label: str = domain.LABEL, score: str = "score", num_bins: int = 1000) -> float:
-    """Area under the ROC curve of ``score``; ``num_bins=0`` computes it without binning."""
+def roc_auc(scored: DataFrame, label: str = domain.LABEL, score: str = "score", num_bins: int = 0) -> float:
+    """Exact area under the ROC curve of ``score``; ``num_bins`` above 0 approximates it by so many points."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
                                               metricName="areaUnderROC", numBins=num_bins)
     rows = scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))

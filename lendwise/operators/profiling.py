@@ -17,7 +17,7 @@ from lendwise.functions import parsing
 
 def _pearson(x: Column, y: Column) -> Column:
     """Sample Pearson r; NULL when fewer than two pairs or a side is constant, never an error."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.nullif(F.corr(x, y), F.lit(float("nan")))
 
 
 def _paired(a: str, b: str) -> tuple[Column, Column]:

@@ -13,17 +13,19 @@ from lendwise.functions import messages
 
 
 def with_decoding(feed: DataFrame) -> DataFrame:
-    """Add ``__parsed`` (VARIANT or NULL) and ``__reason`` (NULL when decodable)."""
-    parsed = feed.withColumn("__parsed", messages.parsed_value("value"))
-    return parsed.withColumn("__reason", messages.failure_reason("value", "__parsed"))
-
+    """Add ``id, loan_amnt, purpose`` and ``reason`` (NULL when decodable) to each message.
 
-def decoded_columns(parsed: str = "__parsed") -> list:
-    return [
-        messages.integer_member(parsed, "id").alias("id"),
-        messages.integer_member(parsed, "loan_amnt").alias("loan_amnt"),
-        messages.string_member(parsed, "purpose").alias("purpose"),
-    ]
+    The fields of a message that can't be decoded are NULL.  They come out of a generator,
+    which filters can't pass: pushed below it, a filter would parse every message again.
+    """
+    parsed = feed.withColumn("__parsed", messages.parsed_value("value"))
+    reason = messages.failure_reason("value", "__parsed")
+    known = messages.is_object(F.col("__parsed")) & F.is_valid_utf8(messages.value_text("value"))
+    fields = [F.when(known, field).alias(name) for name, field in [
+        ("id", messages.integer_member("__parsed", "id")),
+        ("loan_amnt", messages.integer_member("__parsed", "loan_amnt")),
+        ("purpose", messages.string_member("__parsed", "purpose"))]]
+    return parsed.select(*feed.columns, F.inline(F.array(F.struct(*fields, reason.alias("reason")))))
 
 
 def decode_requests(feed: DataFrame) -> DataFrame:
@@ -32,14 +34,12 @@ def decode_requests(feed: DataFrame) -> DataFrame:
     A member is read only when its JSON type is right: a quoted or fractional
     id is NULL.  Producer retries stay separate rows.
     """
-    d = with_decoding(feed)
-    return d.filter(F.col("__reason").isNull()).select("msg_offset", "broker_ts", *decoded_columns())
+    return with_decoding(feed).filter(F.col("reason").isNull()).select("msg_offset", "broker_ts", "id", "loan_amnt", "purpose")
 
 
 def quarantine_requests(feed: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the first reason that applies and the raw bytes."""
-    d = with_decoding(feed)
-    return d.filter(F.col("__reason").isNotNull()).select("msg_offset", F.col("__reason").alias("reason"), "value")
+    return with_decoding(feed).filter(F.col("reason").isNotNull()).select("msg_offset", "reason", "value")
 
 
 def request_ids(decoded: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def hot_requested_loans(spark: SparkSession, base: str, k: int = 10) -> DataFram
 def quarantine_reasons_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Undecodable messages per UTC day of message time and reason, to trace bad producers."""
     feed_rows = tables.loan_requests(spark, base)
-    bad = requests.with_decoding(feed_rows).filter(F.col("__reason").isNotNull())
-    return (bad.groupBy(requests.utc_day("broker_ts").alias("day"), F.col("__reason").alias("reason"))
+    bad = requests.with_decoding(feed_rows).filter(F.col("reason").isNotNull())
+    return (bad.groupBy(requests.utc_day("broker_ts").alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("msg_offset").alias("first_offset")))
 
 

@@ -75,15 +75,18 @@ def prepared(spark: SparkSession, base: str) -> prepare.PrepareOutputs:
     return history_queries._prepare(spark, base)
 
 
-def compare_models(train: DataFrame, test: DataFrame, names=models.MODEL_NAMES) -> list[tuple[str, float]]:
-    """ROC AUC of each classifier's raw score on ``test``; the split is cached while fitting."""
+def compare_models(train: DataFrame, test: DataFrame, fitted: dict, names=models.MODEL_NAMES) -> list[tuple[str, float]]:
+    """ROC AUC of each classifier's raw score on ``test``; the models go to ``fitted`` by name.
+
+    The split is cached while fitting.
+    """
     train = train.cache()
     test = test.cache()
     try:
         results = []
         for name in names:
-            model = models.fit(train, models.estimator(name))
-            scored = models.predict(model, test, keep=(domain.LABEL,))
+            fitted[name] = models.fit(train, models.estimator(name))
+            scored = models.predict(fitted[name], test, keep=(domain.LABEL,))
             results.append((name, models.roc_auc(scored)))
         return results
     finally:
@@ -102,8 +105,8 @@ def train_and_compare_models(spark: SparkSession, base: str) -> DataFrame:
     parts = features.hash_split(features.scorable(history.filter(F.col(domain.LABEL).isNotNull())))
     train = parts.filter(F.col("split") == "train").drop("split")
     test = parts.filter(F.col("split") == "test").drop("split")
-    results = compare_models(train, test)
-    models.save(models.fit(train, models.logistic_regression()), session.work_path(spark, "logistic_model"))
+    results = compare_models(train, test, fitted := {})
+    models.save(fitted["logistic_regression"], session.work_path(spark, "logistic_model"))
     return spark.createDataFrame(results, "model string, auc double")
 
 

@@ -66,13 +66,11 @@ class RequestVolumeJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         d = requests.with_decoding(batch)
-        malformed = F.col("__reason").isNotNull()
-        msg_id = F.when(~malformed, requests.decoded_columns()[0])
         log = d.select(
             "msg_offset",
-            (~malformed & msg_id.isNotNull()).alias("usable"),
-            malformed.alias("malformed"),
-            msg_id.alias("id"),
+            F.col("id").isNotNull().alias("usable"),
+            F.col("reason").isNotNull().alias("malformed"),
+            "id",
             (F.floor(F.unix_seconds("broker_ts") / self.window_seconds) * self.window_seconds).cast("long")
             .alias(WINDOW_ID),
             F.lit(batch_id).cast("long").alias("batch_id"),
@@ -93,8 +91,10 @@ class RequestVolumeJob:
     def recompute(self, hours: list[int]) -> None:
         """Recompute every window of the given hours from the message log."""
         days = sorted({h - h % 86400 for h in hours})
-        log = (self.spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(self.log_path)
-               .filter(F.col(WINDOW_DAY).isin(*days) & F.col(WINDOW_HOUR).isin(*hours)))
+        # Only the folders of these days are listed, however long the log has grown.
+        log = (self.spark.read.schema(MESSAGE_LOG_SCHEMA).option("basePath", self.log_path)
+               .parquet(*[f"{self.log_path}/{WINDOW_DAY}={day}" for day in days])
+               .filter(F.col(WINDOW_HOUR).isin(*hours)))
         stats = log.groupBy(WINDOW_ID, WINDOW_HOUR).agg(
             F.count(F.lit(1)).alias("n_messages"),
             F.count_if("usable").alias("n_usable"),

@@ -144,16 +144,12 @@ class RequestScoringJob:
 
     # -- the micro-batch ---------------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = requests.with_decoding(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            decoded = requests.with_decoding(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            bad = decoded.filter(F.col("__reason").isNotNull()).select(
-                "msg_offset", F.col("__reason").alias("reason"), "value", "batch_id")
+            bad = decoded.filter(F.col("reason").isNotNull()).select("msg_offset", "reason", "value", "batch_id")
             tables.overwrite_partitions(bad, self.paths.quarantine, ["batch_id"])
 
-            usable = (decoded.filter(F.col("__reason").isNull())
-                      .select("msg_offset", "broker_ts", *requests.decoded_columns(), "batch_id")
-                      .filter(F.col("id").isNotNull())
+            usable = (decoded.filter(F.col("id").isNotNull())
                       .select("msg_offset", "broker_ts", "id",
                               run_id("broker_ts", self.run_seconds).alias(RUN_ID), "batch_id")
                       .withColumns({RUN_HOUR: hour_of(RUN_ID), RUN_DAY: day_of(RUN_ID)}))
@@ -170,7 +166,7 @@ class RequestScoringJob:
             if self.merge_hours and self._unmerged:
                 self.merge(self._unmerged - {max(self._unmerged)}, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     # -- recompute the touched runs ----------------------------------------------------------
     def score_runs(self, days: list[int], batch_id: int) -> None:

@@ -55,7 +55,8 @@ def test_message_reasons_and_members(spark):
     # Made-up message values covering each failure reason and member type.
     vals = [None, b"", b"\xff\xfe{\"id\": 1}", b"{oops", b"[{\"id\": 1}]", b"{\"id\": \"7\"}",
             b"{\"id\": 7.0, \"loan_amnt\": 5}", b"{\"purpose\": \"M\\u00e9dical\", \"id\": 0, \"x\": [1]}",
-            b"{\"id\": 1} x", b"{\"id\": 1}, {\"id\": 2}", b"  {\"id\": 2}  "]
+            b"{\"id\": 1} x", b"{\"id\": 1}, {\"id\": 2}", b"  {\"id\": 2}  ", b"{\"id\": 3, \"id\": 4}",
+            b"{\"x\": {\"a\": 1, \"a\": 2}, \"id\": 5}", b"null", b"[{\"a\": 1, \"a\": 2}]", b"{\"id\": NaN}", b"{'id': 1}"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "k int, value binary")
     p = df.withColumn("p", messages.parsed_value("value"))
     rows = p.select(messages.failure_reason("value", "p").alias("r"),
@@ -63,9 +64,10 @@ def test_message_reasons_and_members(spark):
                     messages.integer_member("p", "loan_amnt").alias("amt"),
                     messages.string_member("p", "purpose").alias("purpose")).collect()
     assert [r.r for r in rows] == ["null_value", "empty", "bad_utf8", "bad_json", "not_object", None, None, None,
-                                   "bad_json", "bad_json", None]
+                                   "bad_json", "bad_json", None, None, None, "not_object", "not_object",
+                                   "bad_json", "bad_json"]
     assert [(r.id, r.amt, r.purpose) for r in rows[5:8]] == [(None, None, None), (None, 5, None), (0, None, "Médical")]
-    assert rows[10].id == 2
+    assert [r.id for r in rows[10:13]] == [2, 4, 5]
 
 
 def test_request_json_round_trip(spark):
