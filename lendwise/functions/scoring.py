@@ -48,19 +48,15 @@ class LinearWeights:
         used = F.col("feature").isin(INTERCEPT, *domain.NUMERIC_FEATURES) | F.col("feature").startswith(TERM_PREFIX)
         return cls.from_rows(weights.filter(used).select("feature", "slot", "weight").collect())
 
+    def points(self, term_col: str = domain.TERM_COLUMN) -> dict[str, Column]:
+        """What each input adds to the score: weight times value, and for the term the weight of its slot, else 0."""
+        points = {feature: F.lit(weight) * F.col(feature).cast("double") for feature, weight in self.numeric}
+        matching = [F.when(F.col(term_col) == F.lit(text), F.lit(weight)) for text, weight in self.term]
+        return points | {term_col: F.coalesce(*matching, F.lit(0.0))}
+
     def margin(self, term_col: str = domain.TERM_COLUMN) -> Column:
         """z = intercept + sum(weight * feature) + weight of the matching term slot."""
-        z = F.lit(self.intercept)
-        for feature, weight in self.numeric:
-            z = z + F.lit(weight) * F.col(feature).cast("double")
-        if self.term:
-            term_weight = F.lit(0.0)
-            branch = None
-            for text, weight in self.term:
-                cond = F.col(term_col) == F.lit(text)
-                branch = F.when(cond, F.lit(weight)) if branch is None else branch.when(cond, F.lit(weight))
-            z = z + branch.otherwise(term_weight)
-        return z
+        return sum(self.points(term_col).values(), F.lit(self.intercept))
 
     def probability(self, term_col: str = domain.TERM_COLUMN) -> Column:
         """p_good = 1 / (1 + exp(-z))."""

@@ -32,7 +32,7 @@ def run_scoring_stream(spark: SparkSession, base: str, feed_path: str, out_dir:
     return job
 
 
-def _run_scoring(spark: SparkSession, base: str) -> RequestScoringJob:
+def run_scoring(spark: SparkSession, base: str) -> RequestScoringJob:
     root = session.work_path(spark, "request_scoring")
     return run_scoring_stream(spark, base, tables.table_path(base, "loan_requests"), f"{root}/out",
                               f"{root}/checkpoint")
@@ -40,7 +40,7 @@ def _run_scoring(spark: SparkSession, base: str) -> RequestScoringJob:
 
 def score_request_runs(spark: SparkSession, base: str) -> DataFrame:
     """Scoring job: one prediction per (run, requested served loan) over the whole feed."""
-    return _run_scoring(spark, base).final_predictions()
+    return run_scoring(spark, base).final_predictions()
 
 
 def publish_and_score_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +60,7 @@ def publish_and_score_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def live_approval_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Running approvals per region, from the scoring stream's report."""
-    return _run_scoring(spark, base).live_approval_by_region()
+    return run_scoring(spark, base).live_approval_by_region()
 
 
 def request_volume_by_window(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +88,7 @@ def consume_new_requests(spark: SparkSession, base: str, invocations: int = 2) -
 
 def scoring_rejects_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Requested served loans the scoring stream could not score, per run, with the missing inputs."""
-    job = _run_scoring(spark, base)
+    job = run_scoring(spark, base)
     return job.rejects().select("run_start", "loan_data_id", "missing", "n_requests")
 
 
