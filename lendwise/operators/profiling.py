@@ -1,13 +1,15 @@
-"""Profiling operators: summaries and Pearson correlations computed in one pass.
+"""Profiling operators: summaries and Pearson correlations of many columns at once.
 
-Every operator here runs a single aggregation over all its columns at once
-(never one job per column), and returns one row per column or column pair.
+No operator here runs a job per column; each returns one row per column or column pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +32,8 @@ def _paired(a: str, b: str) -> tuple[Column, Column]:
 def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
     """``feature, correlation, rank``: r of each column with ``target`` on complete pairs, all rows.
 
-    rank 1 is the highest r, NULLs rank last and ties go by feature name; the
-    ranking window runs over the per-feature result, not the data.
+    It takes three aggregates a column; where no value is missing, :func:`correlation_matrix`
+    gives the same for many columns faster.
     """
     cols = list(columns)
     aggs = []
@@ -39,35 +41,39 @@ def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> D
         x, y = _paired(c, target)
         aggs.append(_pearson(x, y).alias(c))
     wide = df.agg(*aggs)
-    long = wide.unpivot([], cols, "feature", "correlation")
+    return ranked(wide.unpivot([], cols, "feature", "correlation"))
+
+
+def ranked(correlations: DataFrame) -> DataFrame:
+    """Add ``rank``: 1 is the highest r, NULLs come last and ties go by feature name.
+
+    The window runs over one row per feature, not over the data.
+    """
     order = Window.orderBy(F.col("correlation").desc_nulls_last(), F.col("feature").asc())
-    return long.withColumn("rank", F.row_number().over(order))
+    return correlations.withColumn("rank", F.row_number().over(order))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature_a, feature_b, correlation`` for every ordered pair, on rows complete in all columns."""
-    cols = list(columns)
-    complete = parsing.present_number(F.lit(0.0))
-    for c in cols:
-        complete = complete & parsing.present_number(F.col(c).cast("double"))
-    rows = df.filter(complete).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs, names = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            name = f"__{i}_{j}"
-            names.append((name, a, b))
-            aggs.append(_pearson(F.col(a), F.col(b)).alias(name))
-    if not aggs:
-        return df.sparkSession.createDataFrame([], "feature_a string, feature_b string, correlation double")
-    wide = rows.agg(*aggs)
-    pairs = []
-    for name, a, b in names:
-        pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(name).alias("correlation")))
-        if a != b:
-            pairs.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), F.col(name).alias("correlation")))
-    return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    """``feature_a, feature_b, correlation`` for every ordered pair, on rows complete in all columns.
+
+    The partitions add up one matrix of products of centred values, so the work for all
+    pairs is a single sum and its result is sized by the columns alone.  r is NULL when a
+    side is constant or fewer than two rows are complete.  The rows are read three times:
+    write them first if they are costly to make.
+    """
+    # Numbered names, as column names may hold dots.
+    names = [f"c{i}" for i in range(len(columns))]
+    rows = df.select(*[F.col(f"`{c}`").cast("double").alias(n) for c, n in zip(columns, names, strict=True)]).dropna()
+    limits = rows.agg(F.count(F.lit(1)), *[f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.min, F.max)]).first()
+    varying = [n for n in names if limits[f"min_{n}"] != limits[f"max_{n}"]]
+    found = {}
+    if varying:
+        vectors = VectorAssembler(inputCols=varying, outputCol="row").transform(rows).select("row")
+        matrix = Correlation.corr(vectors, "row").first()[0].toArray()
+        found = {(a, b): float(matrix[i, j]) for i, a in enumerate(varying) for j, b in enumerate(varying)
+                 if not math.isnan(matrix[i, j])}
+    pairs = [(a, b, found.get((m, n))) for a, m in zip(columns, names, strict=True) for b, n in zip(columns, names, strict=True)]
+    return df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, correlation double")
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -255,17 +255,28 @@ def sample_loans_fixed_size(spark: SparkSession, base: str) -> DataFrame:
 
 # --- exploration of the cleaned loans -----------------------------------------------------------
 
-def _correlation_inputs(cleaned: DataFrame) -> list[str]:
-    return profiling.numeric_columns(cleaned, exclude=[domain.LABEL, "id"])
+def loan_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """r of every pair of numeric columns of the cleaned loans, the label among them.
+
+    Cleaned loans miss no value, so every pair is measured on all of them.  Their numeric
+    columns are written once, as the matrix reads them several times.
+    """
+    cleaned = cleaned_loans(spark, base)
+    names = profiling.numeric_columns(cleaned, exclude=["id"])
+    path = session.work_path(spark, "loan_numbers")
+    tables.write_parquet(cleaned.select(*names), path)
+    return profiling.correlation_matrix(tables.read_parquet(spark, path), names)
 
 
-def correlations_with_label(cleaned: DataFrame) -> DataFrame:
-    return profiling.target_correlations(cleaned, domain.LABEL, _correlation_inputs(cleaned))
+def with_label(correlations: DataFrame) -> DataFrame:
+    """The part of a correlation matrix that concerns the label: ``feature, correlation, rank``."""
+    return profiling.ranked(correlations.filter((F.col("feature_b") == domain.LABEL) & (F.col("feature_a") != domain.LABEL))
+                            .select(F.col("feature_a").alias("feature"), "correlation"))
 
 
 def target_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Pearson r of every numeric column of the cleaned loans with the label, over all rows."""
-    return correlations_with_label(cleaned_loans(spark, base))
+    return with_label(loan_correlations(spark, base))
 
 
 def shortlist(corrs: DataFrame, k: int = domain.TOP_NUMERIC_K,
@@ -281,18 +292,10 @@ def top_correlated_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Pairwise r among the shortlisted features, on rows complete in all of them.
-
-    The shortlist is one row per feature, so collecting its names is bounded
-    by the column count.
-    """
-    # Two passes read the cleaned loans (shortlist, then matrix): write them once and
-    # read the written table twice instead of repeating the cleaning.
-    path = session.work_path(spark, "cleaned_loans")
-    tables.write_parquet(cleaned_loans(spark, base), path)
-    cleaned = tables.read_parquet(spark, path)
-    names = [r["feature"] for r in shortlist(correlations_with_label(cleaned)).orderBy("position").collect()]
-    return profiling.correlation_matrix(cleaned, names)
+    """Pairwise r among the shortlisted features: a part of the matrix that also gives the shortlist."""
+    matrix = loan_correlations(spark, base)
+    names = [r["feature"] for r in shortlist(with_label(matrix)).collect()]  # at most one a column
+    return matrix.filter(F.col("feature_a").isin(names) & F.col("feature_b").isin(names))
 
 
 CORRELATION_REPORT_SCHEMA = T.StructType([
