@@ -25,7 +25,7 @@ from lendwise.functions import hashing, parsing
 
 
 def distinct_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, n_distinct`` per column, NULL counting as one value; exact.
+    """``column_name, n_distinct`` per column, NULL counting as one value; exact, and 0 without rows.
 
     The columns are stacked into (name, value) pairs and deduplicated with a
     map-side partial aggregation, so low-cardinality columns shuffle only a
@@ -38,7 +38,8 @@ def distinct_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.*")
     counted = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return counted
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counted, "column_name", "left").fillna(0, ["n_distinct"])
 
 
 def binary_columns(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from lendwise.functions import hashing, parsing
 from lendwise.operators import cleaning, features, profiling
 from lendwise.plans import prepare
 from lendwise.sources import tables
+from lendwise.sources.versions import fitted_once
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -33,15 +34,14 @@ def column_null_fractions(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.null_fractions(_finished(spark, base))
 
 
-def sparse_column_pruning(spark: SparkSession, base: str) -> DataFrame:
+def sparse_column_pruning(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
     """The 20% NULL rule: per column its NULL share and whether it is kept.
 
-    The fitted rule is stored under the checkpoint root for later runs.
+    The rule is fitted once and stored at ``store_path``; later runs given that path read it
+    from there, whatever their loans.
     """
-    rule = prepare.fit_sparse_rule(_raw(spark, base))
-    path = session.work_path(spark, "sparse_rule")
-    tables.write_parquet(rule.to_frame(spark).coalesce(1), path)
-    return tables.read_parquet(spark, path)
+    return fitted_once(spark, store_path or session.work_path(spark, "sparse_rule"),
+                       lambda: prepare.fit_sparse_rule(_raw(spark, base)).to_frame(spark).coalesce(1))
 
 
 def label_loan_outcome(spark: SparkSession, base: str) -> DataFrame:
@@ -312,9 +312,13 @@ def correlation_report_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_csv(spark, path, CORRELATION_REPORT_SCHEMA)
 
 
-def find_binary_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Text columns of the cleaned loans that take exactly two values (NULL counts as one)."""
-    return features.binary_columns(cleaned_loans(spark, base))
+def find_binary_columns(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
+    """Text columns of the cleaned loans that take exactly two values (NULL counts as one).
+
+    The list is fitted once and stored at ``store_path``, so that later batches encode the same columns.
+    """
+    return fitted_once(spark, store_path or session.work_path(spark, "binary_columns"),
+                       lambda: features.binary_columns(cleaned_loans(spark, base)).coalesce(1))
 
 
 def find_multi_category_columns(spark: SparkSession, base: str) -> DataFrame:

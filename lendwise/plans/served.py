@@ -9,6 +9,7 @@ from lendwise import domain, session
 from lendwise.functions import scoring
 from lendwise.operators import cleaning, features, predictions, profiling
 from lendwise.sources import tables
+from lendwise.sources.versions import fitted_once
 
 
 def _loans(spark: SparkSession, base: str) -> DataFrame:
@@ -70,11 +71,13 @@ def fit_purpose_encoding(loans: DataFrame) -> DataFrame:
     return features.fit_target_encoding(loans, "purpose")
 
 
-def target_encode_purpose(spark: SparkSession, base: str) -> DataFrame:
-    """Smoothed good-loan rate per purpose plus the prior row; the fitted table is stored."""
-    path = session.work_path(spark, "purpose_encoding")
-    tables.write_parquet(fit_purpose_encoding(_loans(spark, base)), path)
-    return tables.read_parquet(spark, path)
+def target_encode_purpose(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
+    """Smoothed good-loan rate per purpose plus the prior row.
+
+    The rates are fitted once and stored at ``store_path``, for new loans to be encoded alike.
+    """
+    return fitted_once(spark, store_path or session.work_path(spark, "purpose_encoding"),
+                       lambda: fit_purpose_encoding(_loans(spark, base)))
 
 
 def encoded_feature_correlations(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,11 @@ the new one, complete in both cases.  The highest number counts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from lendwise.sources import tables
 
 
 class VersionStore:
@@ -43,3 +46,16 @@ class VersionStore:
         """Put a complete version into use."""
         number = len(self.used()) + 1
         self._files.create(self._new_path(f"{self.root}/in-use/{number:08d}-{version}")).close()
+
+
+def fitted_once(spark: SparkSession, root: str, fit: Callable[[], DataFrame]) -> DataFrame:
+    """The fitted table in use under ``root``; only if there is none is it fitted, stored and put into use.
+
+    To fit it anew, store another version and use that.
+    """
+    store = VersionStore(spark, root)
+    if store.current() is None:
+        version = store.new_version()
+        tables.write_parquet(fit(), store.path(version))
+        store.use(version)
+    return tables.read_parquet(spark, store.path(store.current()))

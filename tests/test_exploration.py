@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lendwise import domain
-from lendwise.operators import profiling
+from lendwise.operators import features, profiling
 from lendwise.plans import history, served, training
 
 
@@ -87,3 +87,16 @@ def test_compared_models_rank_better_than_chance(spark, base):
     found = training.train_and_compare_models(spark, base).collect()
     assert len(found) == 4
     assert all(0 <= v <= 1 for r in found for v in r if isinstance(v, float))
+
+
+def test_without_rows_every_text_column_is_listed(spark):
+    empty = spark.createDataFrame([], "a string, b string, n int")
+    assert sorted(map(tuple, features.binary_columns(empty).collect())) == [("a", 0, False), ("b", 0, False)]
+
+
+def test_fitted_tables_are_reused(spark, data_dir, scratch):
+    for name, query in [("columns", history.sparse_column_pruning), ("binary", history.find_binary_columns),
+                        ("purposes", served.target_encode_purpose)]:
+        first = query(spark, f"{data_dir}/sf0.001", f"{scratch}/{name}").collect()
+        # With a stored table the loans aren't read at all, so their folder needn't exist.
+        assert first and query(spark, f"{scratch}/none", f"{scratch}/{name}").collect() == first
