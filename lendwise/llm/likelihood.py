@@ -187,7 +187,10 @@ def _counts(groups: int):
 
 
 def _sums(known: np.ndarray, values: np.ndarray):
-    """Per document, the sums of ``values`` over the words ``known``, and a row for each other word to look up."""
+    """Per document, the sums of ``values`` over the words ``known``, and a row for each other word to look up.
+
+    A row of sums has no word; a number of its own as ``hash`` spreads these rows when words are looked up.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -198,7 +201,8 @@ def _sums(known: np.ndarray, values: np.ndarray):
             there = known[at] == hashes
             value = np.where(there[:, None], values[at], 0.0)
             total = np.stack([np.bincount(owner, column[place], size) for column in value.T], 1)
-            yield pa.record_batch([keys, pa.nulls(size, pa.int64()), pa.array(np.diff(words.bounds)),
+            apart = mix(np.arange(size, dtype=np.uint64) + (hashes[0] if len(hashes) else np.uint64(size)))
+            yield pa.record_batch([keys, pa.array(apart.view(np.int64)), pa.array(np.diff(words.bounds)),
                                    pa.ListArray.from_arrays(np.arange(0, total.size + 1, total.shape[1], dtype=np.int32), total.ravel())],
                                   ["key", "hash", "n", "sums"])
             rare = np.flatnonzero(~there[place])
@@ -287,7 +291,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", group: str
         _sums(hashes[order], frequent_values), f"key {kind}, hash long, n long, sums array<double>")
     rare = values.filter(~common).select("hash", "values")
     joined = parts.join(rare, "hash", "left").select(
-        "key", F.when(F.col("hash").isNull(), F.col("n")).otherwise(0).alias("n"),
+        "key", F.when(F.col("sums").isNotNull(), F.col("n")).otherwise(0).alias("n"),
         *(F.coalesce(F.col("sums")[i], F.col("n") * F.col("values")[i]).alias(f"s{i}") for i in range(groups + 2)))
     end_base = math.log10((ends + 0.1) / (tokens + 0.1 * (distinct + 1)))
     end_model = math.log10(max(ends, 0.1) / max(tokens, 1))
