@@ -11,6 +11,9 @@ a set of landmark words spans (Nystroem approximation).  As the kernel is a dot
 product over triples, the trained machine folds into one weight per triple, and
 scoring a text takes table look-ups only.  The most toxic words of a text decide
 its probability.
+
+A first machine is trained on some of the words.  All words then correct it: each pass
+over them sums the gradient in parallel, and the first machine's curvature turns it into a step.
 """
 
 from __future__ import annotations
@@ -28,9 +31,11 @@ from lendwise.llm.words import SPACED, Words, owners, slices, split_words, take_
 
 #: Labelled texts that the machine learns from, at most; chosen by a hash of the key.
 TRAINING_TEXTS = 20_000
-#: Words of those texts that it learns from: those most tied to toxic texts, and any others.
+#: Words that the first machine is trained on: those most tied to toxic texts, and any others.
 SUSPECT_WORDS, OTHER_WORDS = 2_000, 8_000
 LANDMARKS = 300
+#: Passes over all words that correct the first machine.
+PASSES = 6
 #: Characters that a triple may span, and the factor for each one skipped.
 SPAN, DECAY = 8, 0.5
 RIDGE = 0.02
@@ -42,6 +47,20 @@ _SYMBOL[0x61:0x7B] = np.arange(26)
 _SYMBOL[0x80:0xC0] = 26 + (np.arange(64) & 31)
 
 
+class Machine(NamedTuple):
+    """A machine in the space that the landmarks span, and what it takes to improve it."""
+
+    marks: tuple[np.ndarray, np.ndarray, np.ndarray]  #: landmark, triple and weight of each triple in a landmark
+    whiten: np.ndarray  #: from products with the landmarks to coordinates
+    curvature: np.ndarray
+    solution: np.ndarray  #: weight of each coordinate, and the constant
+
+    def triples(self, solution: np.ndarray) -> np.ndarray:
+        """A solution as one weight per triple."""
+        mark, triple, weight = self.marks
+        return np.bincount(triple, weight * (self.whiten @ solution[:-1])[mark], _SYMBOLS**3)
+
+
 class Model(NamedTuple):
     triples: np.ndarray  #: weight of each triple of symbols
     bias: float
@@ -103,28 +122,31 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, triple, weight / np.sqrt(np.maximum(np.bincount(word, weight * weight, len(starts)), 1e-9))[word]
 
 
-def _support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton steps; the last column is the constant.
+def _ridge(size: int) -> np.ndarray:
+    return np.append(np.full(size - 1, RIDGE), 1e-6)
+
+
+def _support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A linear machine with squared hinge loss, by Newton steps, and its curvature; the last column is the constant.
 
     Each row counts ``toxic`` times as an example of its class and ``clean`` times as one of the other.
     """
     x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.full(x.shape[1], RIDGE)
-    ridge[-1] = 1e-6
     solution, wrong = np.zeros(x.shape[1]), np.ones((2, len(x)), bool)
     for _ in range(20):
         pull, push = toxic * wrong[0], clean * wrong[1]
-        solution = np.linalg.solve((x * (pull + push)[:, None]).T @ x + np.diag(ridge), x.T @ (pull - push))
+        curvature = (x * (pull + push)[:, None]).T @ x + np.diag(_ridge(x.shape[1]))
+        solution = np.linalg.solve(curvature, x.T @ (pull - push))
         side = x @ solution
         now = np.stack([side < 1, -side < 1])
         if (now == wrong).all():
             break
         wrong = now
-    return solution
+    return solution, curvature
 
 
-def _train_words(found: pd.DataFrame) -> tuple[np.ndarray, float]:
-    """The weight of each triple, and the constant, from words with their toxic and clean texts."""
+def _train_words(found: pd.DataFrame) -> Machine:
+    """The first machine, from words with their toxic and clean texts."""
     words = split_words(pa.array(found["word"]))
     suspect = np.argsort(-found["lift"].to_numpy(), kind="stable")[: LANDMARKS // 2]
     other = np.random.default_rng(1).permutation(len(found))[: LANDMARKS // 2]
@@ -133,6 +155,7 @@ def _train_words(found: pd.DataFrame) -> tuple[np.ndarray, float]:
     used, place = np.unique(triple, return_inverse=True)
     compact = np.zeros((len(marks), len(used)))
     np.add.at(compact, (mark, place), weight)
+    in_marks = mark, triple, weight
     word, triple, weight = _features(words)
     place = np.minimum(np.searchsorted(used, triple), len(used) - 1)
     some = used[place] == triple
@@ -142,10 +165,53 @@ def _train_words(found: pd.DataFrame) -> tuple[np.ndarray, float]:
     some = values > 1e-6 * values[-1]
     whiten = vectors[:, some] / np.sqrt(values[some])
     mapped, share = kernel @ whiten, found["share"].to_numpy()
-    solution = _support_vectors(mapped, found["toxic"].to_numpy() * share, found["clean"].to_numpy() * share)
-    triples = np.zeros(_SYMBOLS**3)
-    triples[used] = (whiten @ solution[:-1]) @ compact
-    return triples, float(solution[-1])
+    solution, curvature = _support_vectors(mapped, found["toxic"].to_numpy() * share, found["clean"].to_numpy() * share)
+    return Machine(in_marks, whiten, curvature, solution)
+
+
+def _slope(words: Words, toxic: np.ndarray, clean: np.ndarray, triples: np.ndarray, bias: float) -> tuple[float, float, np.ndarray]:
+    """The words' loss, and how fast it falls with the constant and with each triple's weight."""
+    side = word_values(words, triples) + bias
+    short, over = np.maximum(1 - side, 0), np.maximum(1 + side, 0)
+    pull = toxic * short - clean * over
+    symbols, starts, _ = _symbols(words)
+    owner = owners(np.append(starts, len(symbols)))
+    norm = np.zeros(len(starts))
+    for first, _, weight in _triples(words):
+        norm += np.bincount(owner[first], minlength=len(starts)) * weight * weight
+    each, fall = pull / np.sqrt(np.maximum(norm, 1e-9)), np.zeros(_SYMBOLS**3)
+    for first, triple, weight in _triples(words):
+        fall += np.bincount(triple, weight * each[owner[first]], len(fall))
+    return float(toxic @ short**2 + clean @ over**2) / 2, float(pull.sum()), fall
+
+
+def _correct(machine: Machine, counts: DataFrame) -> np.ndarray:
+    """The machine's solution after PASSES over all words; a step that makes the loss worse is shortened."""
+    ridge, size = _ridge(len(machine.solution)), machine.whiten.shape[0]
+    best, solution, step, at = np.inf, machine.solution, np.zeros(len(machine.solution)), machine.solution
+    (mark, triple, weight), context = machine.marks, counts.sparkSession.sparkContext
+    for _ in range(PASSES):
+        shared = context.broadcast((machine.triples(at), float(at[-1])))
+
+        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + 2)
+            for batch in slices(batches, "word"):
+                words = split_words(batch.column("word"))
+                loss, constant, fall = _slope(words, batch.column("toxic").to_numpy(), batch.column("clean").to_numpy(), *shared.value)
+                total += np.concatenate([[loss, constant], np.bincount(mark, weight * fall[triple], size)])
+            yield pa.record_batch({"place": pa.array(np.arange(len(total))), "value": pa.array(total)})
+
+        sums = (counts.select("word", "toxic", "clean").mapInArrow(add, "place long, value double")
+                .groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy())
+        shared.unpersist()
+        loss = sums[0] + ridge @ at**2 / 2
+        if loss < best:
+            fall = np.append(machine.whiten.T @ sums[2:], sums[1]) - ridge * at
+            best, solution, step = loss, at, np.linalg.solve(machine.curvature, fall)
+        else:
+            step = step / 4
+        at = solution + step
+    return solution
 
 
 def text_values(texts: pa.Array, triples: np.ndarray, bias: float) -> np.ndarray:
@@ -189,12 +255,15 @@ def _platt(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Model:
     """Learn from the texts whose ``labels`` row says toxic 1 or 0.
 
-    Only TRAINING_TEXTS labelled keys are used, and of their words SUSPECT_WORDS
-    and OTHER_WORDS, so what the driver holds is bounded.  Null labels and texts are
-    left out.  When a class is missing, the model gives every text that class's rate.
+    At most TRAINING_TEXTS labelled keys are used, those with the smallest hashes, and of
+    their texts every word.  Null labels and texts are left out.  When a class is
+    missing, the model gives every text that class's rate.
     """
-    chosen = (labels.filter("toxic in (0, 1)").select(key, F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64(key), key).limit(TRAINING_TEXTS))
+    known = labels.filter("toxic in (0, 1)").select(key, F.col("toxic").cast("int").alias("toxic"))
+    share = 1.1 * TRAINING_TEXTS / max(known.count(), 1)
+    if share < 1:  # of many labels, only those that may be chosen are sorted
+        known = known.filter(F.xxhash64(key) < int(share * 2**64) - 2**63)
+    chosen = known.orderBy(F.xxhash64(key), key).limit(TRAINING_TEXTS)
     texts = docs.select(key, "text").filter("text is not null").join(F.broadcast(chosen), key).select("text", "toxic").cache()
     totals = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
@@ -203,16 +272,18 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Model:
         return Model(np.zeros(_SYMBOLS**3), 0.0, 0.0, float(np.log((bad + 0.5) / (good + 0.5))))
     expected = (F.col("toxic") + F.col("clean")) * (bad / (bad + good))
     counts = (texts.mapInArrow(_word_counts, "word string, toxic long, clean long")
-              .filter("length(word) <= 100")  # longer ones are no words
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .withColumn("lift", (F.col("toxic") - expected) / F.sqrt(expected + 1)).cache())
-    suspects = counts.orderBy(F.desc("lift"), "word").limit(SUSPECT_WORDS).toPandas()
-    others = counts.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS).toPandas()
+    usual = counts.filter("length(word) <= 100")  # the first machine's words pass through one process
+    suspects = usual.orderBy(F.desc("lift"), "word").limit(SUSPECT_WORDS).toPandas()
+    others = usual.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS).toPandas()
     others = others[~others["word"].isin(suspects["word"])]
     # The others stand for all words that are no suspects.
     stand_for = (counts.count() - len(suspects)) / max(len(others), 1)
+    machine = _train_words(pd.concat([suspects.assign(share=1.0), others.assign(share=stand_for)]))
+    solution = _correct(machine, counts)
     counts.unpersist()
-    triples, bias = _train_words(pd.concat([suspects.assign(share=1.0), others.assign(share=stand_for)]))
+    triples, bias = machine.triples(solution), float(solution[-1])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lendwise import session
 from lendwise.llm import contamination, language, likelihood, mixing, overlap, repeats, sharding, toxicity, vectors, warc
+from lendwise.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -155,7 +158,6 @@ def test_sharding(docs, empty):
 
 
 def test_smallest_capacity_is_optimal():
-    import numpy as np
 
     def fits(sizes, shards, capacity):
         used, room = 1, capacity
@@ -221,3 +223,16 @@ def test_pipeline_stages_keep_columns(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     out = corpus_pipeline.run(spark, base)
     assert out.columns[-1] == "shard" and 0 < out.count()
+
+
+def test_toxicity_gradient_equals_differences():
+    words = split_words(pa.array(["idiot lemon id-iot a über x"]))
+    pick = np.random.default_rng(3)
+    toxic, clean = pick.integers(0, 4, 6), pick.integers(0, 4, 6)
+    triples = pick.normal(0, 0.3, 64**3)
+    loss, constant, fall = toxicity._slope(words, toxic, clean, triples, 0.1)
+    assert (toxicity._slope(words, toxic, clean, triples, 0.1 + 1e-6)[0] - loss) / 1e-6 == pytest.approx(-constant, rel=1e-3)
+    for place in np.flatnonzero(fall)[:20]:
+        moved = triples.copy()
+        moved[place] += 1e-6
+        assert (toxicity._slope(words, toxic, clean, moved, 0.1)[0] - loss) / 1e-6 == pytest.approx(-fall[place], rel=1e-3, abs=1e-4)
