@@ -1,9 +1,11 @@
 """Corpus operators on small made-up tables, against brute force or exact round trips."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,14 @@ def test_contamination(spark, docs, texts, empty):
     assert contamination.measure(docs, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_phrase_index_is_written_in_small_parts(spark):
+    path = session.work_path(spark, "long-texts")
+    texts = spark.range(4, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a b "), 1_000_000).alias("text"))
+    assert contamination.build_index(texts, path).count() == 4
+    files = [Path(f.removeprefix("file://").removeprefix("file:")) for f in spark.read.parquet(path).inputFiles()]
+    assert sum(pq.ParquetFile(f).metadata.num_row_groups for f in files) >= 2  # a group is held in memory
+
+
 def test_phrases_in_proximity(spark):
     docs = spark.createDataFrame([(1, "red green blue"), (2, "red very green blue"), (3, "blue green red")], "doc_id long, text string")
     index = contamination.build_index(docs, session.work_path(spark, "near"))
