@@ -207,6 +207,7 @@ class RequestScoringJob:
     def merge(self, hours: set[int], batch_id: int) -> None:
         """Merge what batches up to ``batch_id`` wrote for these hours; repeated merges change nothing.
 
+        All hours of a table are merged in one job, so a backlog of many hours takes few jobs.
         Only folders that this job wrote are removed.  What an earlier process left behind
         is merged as well, and readers ignore it from then on.
         """
@@ -214,15 +215,20 @@ class RequestScoringJob:
         number = 2 * batch_id + 1
         for path, schema in ((self.paths.report, self.report_schema()), (self.paths.rejects, REJECTS_SCHEMA),
                              (self.paths.approvals, APPROVALS_SCHEMA)):
+            split, replaced = [], []
             for hour in sorted(hours):
                 folders = tables.subfolders(self.spark, f"{path}/{RUN_HOUR}={hour}")
                 last = max((int(f.rpartition("=")[2]) for f in folders), default=0)
                 if last % 2 == 0 and len(folders) > 1:
-                    rows = (self.spark.read.schema(_written_schema(schema)).option("basePath", path).parquet(f"{path}/{RUN_HOUR}={hour}"))
-                    self._write(_last_writes(rows).select(*schema.names).coalesce(1), path, [hour], number)
+                    split.append(hour)
                 elif last % 2 == 0:
                     continue
-                self._replaced += [f for f in folders if f in self._written and f != f"{path}/{RUN_HOUR}={hour}/{WRITE}={last | 1}"]
+                replaced += [f for f in folders if f in self._written and f != f"{path}/{RUN_HOUR}={hour}/{WRITE}={last | 1}"]
+            if split:
+                rows = (self.spark.read.schema(_written_schema(schema)).option("basePath", path)
+                        .parquet(*[f"{path}/{RUN_HOUR}={hour}" for hour in split]))
+                self._write(_last_writes(rows).select(*schema.names), path, split, number)
+            self._replaced += replaced
         self._unmerged -= hours
 
     def remove_replaced(self) -> None:

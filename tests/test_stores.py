@@ -146,6 +146,24 @@ def test_merged_hours_read_the_same(spark, base, scratch):
     assert all(r.written_at is not None for r in job.predictions().collect())
 
 
+def test_many_hours_are_merged_in_one_write_a_table(spark, base, scratch, monkeypatch):
+    loan = tables.served_loans(spark, base).dropna().limit(1).withColumn("id", F.lit(1).cast("long"))
+    weights = scoring.LinearWeights.from_table(tables.model_weights(spark, base))
+    job = RequestScoringJob(spark, lambda: loan, lambda: weights, scratch)
+    for number in range(2):
+        # Made-up requests for the one loan, in each of three hours.
+        rows = [(10 * number + h, 0, "loan_requests", dt.datetime(2026, 3, 2, h, 10 * number), b'{"id": 1}') for h in range(3)]
+        job.process_batch(spark.createDataFrame(rows, schemas.LOAN_REQUESTS), number)
+    before, written, write = _rows(job.predictions()), [], job._write
+    monkeypatch.setattr(job, "_write", lambda rows, path, *rest: (written.append(path), write(rows, path, *rest)))
+    job.merge(set(job._unmerged), 1)
+    assert len(before) == 6 and _rows(job.predictions()) == before
+    assert sorted(written) == sorted([job.paths.report, job.paths.rejects, job.paths.approvals])
+    job.remove_replaced()
+    assert _rows(job.predictions()) == before
+    assert all(len(tables.subfolders(spark, hour)) == 1 for hour in tables.subfolders(spark, job.paths.report))
+
+
 def test_whole_cycle_scores_what_it_published(spark, base):
     cycle = {(r.run_start, r.loan_data_id): r for r in jobs.publish_and_score_requests(spark, base).collect()}
     direct = {(r.run_start, r.loan_data_id): r for r in jobs.score_request_runs(spark, base).collect()}
