@@ -19,6 +19,7 @@ once; every published table and stage count is derived from that write.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ class SparseRule:
         return cls({r["column_name"]: r["null_fraction"] for r in df.collect()}, threshold, fills=known)
 
 
+#: Counts of one aggregation.
+COUNTS_AT_ONCE = 16
 FILL_COLUMNS = ("region", "__median_emp_length_int", "__mode_last_pymnt_d")
 FILLS_SCHEMA = "region string, __median_emp_length_int int, __mode_last_pymnt_d string"
 
@@ -93,24 +96,37 @@ def _finished() -> Column:
     return status.isNotNull() & ~status.isin(*domain.OPEN_STATUSES)
 
 
+def _count_all(rows: DataFrame, counts: list[tuple[str, Column]]) -> dict[str, int]:
+    """Many named counts over the same rows, in one job.
+
+    One aggregation of them all is too large to be compiled and takes many times as long.
+    Each small one reads only its own columns, so no column is read much more than once.
+    """
+    parts = []
+    for i in range(0, len(counts), COUNTS_AT_ONCE):
+        some = counts[i: i + COUNTS_AT_ONCE]
+        named = F.array(*[F.struct(F.lit(name).alias("name"), F.col(f"n{k}").alias("n")) for k, (name, _) in enumerate(some)])
+        parts.append(rows.agg(*[count.alias(f"n{k}") for k, (_, count) in enumerate(some)]).select(F.inline(named)))
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionAll, parts).collect()}
+
+
 def fit_sparse_rule(raw: DataFrame, threshold: float = domain.SPARSE_THRESHOLD,
                     with_cast_failures: bool = False) -> SparseRule:
-    """One aggregation over the raw rows: raw count, status-filtered count and NULL shares.
+    """Counts over the raw rows: raw count, status-filtered count and NULL shares.
 
     NULL shares are measured over the status-filtered rows only, so the rule
     sees exactly the rows the later stages see.  With ``with_cast_failures``
-    the same pass also counts, per converted column, the present raw values
-    and those the lenient conversion rejects, so the validation report costs
-    no extra scan.
+    the same job also counts, per converted column, the present raw values
+    and those the lenient conversion rejects.
     """
     finished = _finished()
-    aggs = [F.count(F.lit(1)).alias("__raw"), F.count_if(finished).alias("__filtered")]
-    aggs += [F.count_if(finished & F.col(cleaning._quoted(c)).isNull()).alias(c) for c in raw.columns]
+    aggs = [("__raw", F.count(F.lit(1))), ("__filtered", F.count_if(finished))]
+    aggs += [(c, F.count_if(finished & F.col(cleaning._quoted(c)).isNull())) for c in raw.columns]
     specs = cleaning.conversion_specs(raw.columns) if with_cast_failures else []
     for c, conv in specs:
-        aggs.append(F.count(F.col(c)).alias(f"__present_{c}"))
-        aggs.append(F.count_if(F.col(c).isNotNull() & conv.isNull()).alias(f"__failed_{c}"))
-    row = raw.agg(*aggs).collect()[0].asDict()
+        aggs.append((f"__present_{c}", F.count(F.col(c))))
+        aggs.append((f"__failed_{c}", F.count_if(F.col(c).isNotNull() & conv.isNull())))
+    row = _count_all(raw, aggs)
     raw_rows, filtered = row.pop("__raw"), row.pop("__filtered")
     failures = [(c, row.pop(f"__present_{c}"), row.pop(f"__failed_{c}")) for c, _ in specs] or None
     fractions = {c: (n / filtered if filtered else None) for c, n in row.items()}

@@ -93,3 +93,16 @@ def test_stored_rule_is_reused(spark, prepared):
     a = sorted(map(tuple, tables.read_parquet(spark, out.curated).collect()), key=repr)
     b = sorted(map(tuple, tables.read_parquet(spark, again.curated).collect()), key=repr)
     assert a == b
+
+
+def test_counts_of_many_columns_come_from_small_aggregations(spark, monkeypatch):
+    names = [f"c{i}" for i in range(40)]
+    values = [[None if row < i % 5 else "x" for i in range(40)] for row in range(4)]  # made up: 0 to 4 NULLs a column
+    rows = spark.createDataFrame([("Fully Paid", *v) for v in values] + [("Current", *[None] * 40)],
+                                 ", ".join(f"{c} string" for c in ["loan_status", *names]))
+    sizes, agg = [], type(rows).agg
+    monkeypatch.setattr(type(rows), "agg", lambda self, *counts: (sizes.append(len(counts)), agg(self, *counts))[1])
+    rule = prepare.fit_sparse_rule(rows)
+    assert (rule.raw_rows, rule.filtered_rows) == (5, 4)
+    assert rule.fractions == {"loan_status": 0.0} | {c: i % 5 / 4 for i, c in enumerate(names)}
+    assert sum(sizes) == 43 and max(sizes) <= 16
