@@ -23,14 +23,23 @@ def _stacked(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return rows.select(*keep, F.explode(pairs).alias("pair")).select(*keep, "pair.*").filter(parsing.present_number(F.col("value")))
 
 
-def quantile_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """For each column the exact quantiles that cut it into ten parts; equal ones count once.
+def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature, value, n, before_n``: how often each value of the columns occurs, and how many values are smaller.
 
     Values are counted before they are ranked, and ranked in ranges, so a column of any
-    length is sorted by many tasks.  Nine numbers a column reach the driver.
+    length is sorted by many tasks.
     """
     counts = _stacked(rows, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranking.totals_before(counts, ["feature"], "value", ["n"])
+    return ranking.totals_before(counts, ["feature"], "value", ["n"])
+
+
+def quantile_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """For each column the exact quantiles that cut it into ten parts; equal ones count once."""
+    return _edges(ranked_values(rows, columns), columns)
+
+
+def _edges(ranked: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """The quantile edges of ranked values; nine numbers a column reach the driver."""
     total = ranked.groupBy("feature").agg(F.sum("n").alias("total"))
     # A value is the k-th edge if the rows up to it reach k tenths of all and those before it don't.
     reached = [F.when((PARTS * F.col("before_n") < k * F.col("total")) & (PARTS * (F.col("before_n") + F.col("n")) >= k * F.col("total")), 1)
@@ -41,10 +50,9 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[fl
 
 def _bin_counts(pairs: DataFrame, edges: dict[str, list[float]], n: Column, *by: str) -> DataFrame:
     """How many values of each feature lie in each bin, as an array; a value's bin is the number of edges below it."""
-    place = F.lit(None).cast("int")
-    for feature, values in edges.items():
-        below = sum((F.when(F.col("value") > edge, 1).otherwise(0) for edge in values), F.lit(0))
-        place = F.when(F.col("feature") == feature, below).otherwise(place)
+    cuts = F.create_map(*[x for feature, values in edges.items()
+                          for x in (F.lit(feature), F.array(*map(F.lit, values)).cast("array<double>"))])
+    place = F.size(F.filter(cuts[F.col("feature")], lambda edge: edge < F.col("value")))
     counted = pairs.groupBy(*by, "feature", place.alias("bin")).agg(F.sum(n).alias("n"))
     bins = [F.sum(F.when(F.col("bin") == k, F.col("n")).otherwise(0)) for k in range(PARTS)]
     return counted.groupBy(*by, "feature").agg(F.array(*bins).alias("counts"), F.sum("n").alias("n"))
@@ -61,9 +69,11 @@ def feature_drift(baseline: DataFrame, live: DataFrame, by: str, columns: Sequen
     A row of ``live`` counts ``count`` times.  Every bin holds half a value more than it has,
     so empty ones have a share too.
     """
-    edges = quantile_edges(baseline, columns)
+    ranked = ranked_values(baseline, columns)
+    edges = _edges(ranked, columns)
     sizes = F.create_map(*[F.lit(x) for c in columns for x in (c, len(edges[c]) + 1)])
-    known = _bin_counts(_stacked(baseline, columns), edges, F.lit(1)).select(
+    # The counted values tell the bins too, so the baseline's rows are read once.
+    known = _bin_counts(ranked, edges, F.col("n")).select(
         "feature", F.col("counts").alias("base_counts"), F.col("n").alias("base_n"))
     seen = _bin_counts(_stacked(live, columns, by, count), edges, F.col(count), by).join(known, "feature").withColumn("bins", sizes[F.col("feature")])
     pairs = F.arrays_zip(_shares(F.col("counts"), F.col("n"), F.col("bins")).alias("live"),

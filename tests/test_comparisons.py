@@ -53,6 +53,19 @@ def test_drift_equals_plain_python(spark):
         assert row.psi == pytest.approx(sum((b - a) * math.log(b / a) for a, b in zip(*share, strict=True)), abs=1e-12)
 
 
+def test_drift_reads_the_baseline_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        read.add(1)
+        return x
+
+    baseline = spark.range(50).select(F.udf(seen, "double")(F.col("id").cast("double")).alias("x"))
+    live = spark.createDataFrame([(1, 2, 7.0), (1, 1, 90.0)], "day int, n_requests int, x double")
+    assert [r.n_live for r in drift.feature_drift(baseline, live, "day", ["x"]).collect()] == [3]
+    assert read.value == 50
+
+
 def test_segment_models_equal_separate_fits(spark, data_dir):
     loans = tables.served_loans(spark, f"{data_dir}/sf0.01").dropna()
     weights = segments.fit_segments(loans, "region")
