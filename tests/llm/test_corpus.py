@@ -155,6 +155,16 @@ def test_mixing(docs, texts, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_every_shard_of_a_mix_draws_by_the_targets(spark):
+    words = [128 * 60_000] * 8
+    slots = mixing.draw_blocks(spark, words, words)
+    counts = slots.groupBy("shard").pivot("source_no", list(range(8))).count().fillna(0).drop("shard").toPandas().to_numpy()
+    expected = counts.sum(axis=1, keepdims=True) / 8
+    assert abs(counts - expected).max() < 6 * (expected.max() * 7 / 8) ** 0.5  # six standard deviations of a random draw
+    assert len(set(map(tuple, counts))) > 100  # drawn, not dealt evenly
+    assert slots.distinct().count() == slots.select("source_no", "block").distinct().count() == 480_000
+
+
 def test_sharding(docs, empty):
     rows = sharding.number_slots(sharding.assign_shards(docs, 4)).collect()
     assert {r.shard for r in rows} <= {0, 1, 2, 3} and len(rows) == 30
