@@ -65,6 +65,12 @@ def fit(train: DataFrame, classifier, numeric: Sequence[str] = domain.NUMERIC_FE
     return pipeline.fit(features.scorable(train, numeric))
 
 
+def fit_encoders(train: DataFrame, numeric: Sequence[str] = domain.NUMERIC_FEATURES,
+                 term: str = domain.TERM_COLUMN) -> PipelineModel:
+    """The term encoding and assembler of :func:`fit` alone, to be shared by several classifiers."""
+    return Pipeline(stages=features.feature_stages(numeric, term)).fit(features.scorable(train, numeric))
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id",), threshold: float = 0.5) -> DataFrame:
     """``keep`` columns plus ``p_good`` (probability of label 1), ``prediction`` and ``score``.
 

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise import domain, schemas
+from lendwise import domain, schemas, session
 from lendwise.functions import parsing
 from lendwise.operators import cleaning
 from lendwise.sources import tables
@@ -252,8 +252,9 @@ def run_prepare(spark: SparkSession, export: str | DataFrame, out_dir: str, rule
 
     tables.write_parquet(rule.to_frame(spark).coalesce(1), paths["sparse_rule"], mode="overwrite")
     limits = cleaning.upper_bounds_condition()
-    tables.write_parquet(cl.complete.withColumn(WITHIN_LIMITS, F.coalesce(limits, F.lit(False))),
-                         paths["complete"], mode="overwrite")
+    with session.many_columns(spark):
+        tables.write_parquet(cl.complete.withColumn(WITHIN_LIMITS, F.coalesce(limits, F.lit(False))),
+                             paths["complete"], mode="overwrite")
 
     complete = tables.read_parquet(spark, paths["complete"])
     cleaned = complete.filter(F.col(WITHIN_LIMITS)).drop(WITHIN_LIMITS)

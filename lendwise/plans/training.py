@@ -7,6 +7,8 @@ plain projection of the fitted pipeline.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,15 +80,17 @@ def prepared(spark: SparkSession, base: str) -> prepare.PrepareOutputs:
 def compare_models(train: DataFrame, test: DataFrame, fitted: dict, names=models.MODEL_NAMES) -> list[tuple[str, float]]:
     """ROC AUC of each classifier's raw score on ``test``; the models go to ``fitted`` by name.
 
-    The split is cached while fitting.
+    The loans are encoded once for all classifiers, and the encoded split is cached while fitting.
     """
-    train = train.cache()
-    test = test.cache()
+    encoders = models.fit_encoders(train)
+    train, test = (encoders.transform(features.scorable(part)).select("features", domain.LABEL).cache()
+                   for part in (train, test))
     try:
         results = []
         for name in names:
-            fitted[name] = models.fit(train, models.estimator(name))
-            scored = models.predict(fitted[name], test, keep=(domain.LABEL,))
+            classifier = models.estimator(name).fit(train)
+            fitted[name] = PipelineModel([*encoders.stages, classifier])
+            scored = classifier.transform(test).select(domain.LABEL, vector_to_array("rawPrediction")[1].alias("score"))
             results.append((name, models.roc_auc(scored)))
         return results
     finally:

@@ -2,7 +2,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from lendwise.operators import predictions
+from lendwise import domain, session
+from lendwise.operators import features, models, predictions
 from lendwise.plans import served, training
 from lendwise.sources import tables
 
@@ -81,3 +82,22 @@ def test_coefficients_reproduce_model_probabilities(spark, data_dir, scratch):
     by_weights = {r.id: r.p_good for r in served.score_with_weights(history, weights).collect()}
     assert by_model.keys() == by_weights.keys()
     assert max(abs(by_model[i] - by_weights[i]) for i in by_model) < 1e-9
+
+
+def test_compared_models_share_one_encoding(spark, data_dir, monkeypatch):
+    train, test = tables.served_loans(spark, f"{data_dir}/sf0.001"), tables.served_loans(spark, f"{data_dir}/sf0.01")
+    train, test = (part.filter(F.col(domain.LABEL).isNotNull()) for part in (train, test))
+    fits, stages = [], features.feature_stages
+    monkeypatch.setattr(features, "feature_stages", lambda *args: fits.append(args) or stages(*args))
+    areas = dict(training.compare_models(train, test, fitted := {}, ("logistic_regression", "decision_tree")))
+    assert len(fits) == 1
+    for name, model in fitted.items():  # the models still take plain loans
+        assert math.isclose(models.roc_auc(models.predict(model, test, keep=(domain.LABEL,))), areas[name])
+
+
+def test_setting_for_many_columns_ends_with_its_block(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with session.many_columns(spark):
+        assert spark.conf.get(name) == "8000"
+    assert spark.conf.get(name) == before
